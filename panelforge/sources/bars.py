@@ -147,3 +147,107 @@ def rejected_bars(raw: DataFrame, calendar: DataFrame) -> DataFrame:
     failed = _checked_latest(raw, calendar).where(F.col("reason").isNotNull())
     by_rule = shape(failed, F.col("reason"))
     return bad_symbol.unionByName(superseded).unionByName(by_rule)
+
+
+# ---------------------------------------------------------------- merges into the store
+UPSERT_COLS = ["open", "high", "low", "close", "volume", "amount", "turnover_rate", "adj_close"]
+
+
+def merge_loads(rows: DataFrame) -> DataFrame:
+    """Cell-level merge of bar loads: per key, each column takes its latest non-null load.
+
+    One aggregate per key; the per-column ``max(struct(loaded_at, value))``
+    over non-null values is deterministic and combines map-side.
+    """
+    good = rows.where(is_six_digits("symbol"))
+    aggs = [
+        F.max(F.when(F.col(c).isNotNull(), F.struct(F.col("loaded_at"), F.col(c).alias("v")))).alias(c)
+        for c in UPSERT_COLS
+    ]
+    merged = good.groupBy("symbol", "trade_date").agg(*aggs, F.max("loaded_at").alias("loaded_at"))
+    out = []
+    for c in UPSERT_COLS:
+        v = F.col(f"{c}.v")
+        out.append((v.cast("long") if c == "volume" else v.cast("double")).alias(c))
+    return merged.select("symbol", "trade_date", *out, "loaded_at")
+
+
+def append_batch(rows: DataFrame, cutoff: str) -> DataFrame:
+    """Rows of the batch loaded at or after ``cutoff`` that extend each symbol's stored history.
+
+    Stored rows are those loaded before ``cutoff``.  A batch row is kept when
+    its date is later than the symbol's last stored date, or the symbol has
+    no stored row; one row per key, the newest load.
+    """
+    ts = F.lit(cutoff).cast("timestamp_ntz")
+    stored_end = (
+        rows.where(is_six_digits("symbol") & (F.col("loaded_at") < ts))
+        .groupBy("symbol")
+        .agg(F.max("trade_date").alias("stored_end"))
+    )
+    batch = latest_bars(rows.where(F.col("loaded_at") >= ts))
+    j = batch.join(stored_end, "symbol", "left")
+    keep = F.col("stored_end").isNull() | (F.col("trade_date") > F.col("stored_end"))
+    return j.where(keep).select(
+        "instrument", "trade_date", *[_dbl(c) for c in PRICES], F.col("volume").cast("long"), "loaded_at"
+    )
+
+
+def refresh_ranges(listings: DataFrame, rows: DataFrame, start: str, end: str) -> DataFrame:
+    """Per listed code, what remains to download for ``[start, end]`` given the stored bars."""
+    last = rows.groupBy("symbol").agg(F.max("trade_date").alias("last_date"))
+    j = listings.select("symbol").join(last, "symbol", "left")
+    s, e = F.lit(start).cast("date"), F.lit(end).cast("date")
+    ld = F.col("last_date")
+    null_date = F.lit(None).cast("date")
+    mode = (
+        F.when(ld.isNull(), F.lit("full"))
+        .when(ld >= e, F.lit("up_to_date"))
+        .when(ld < s, F.lit("gap_fill"))
+        .otherwise(F.lit("incremental"))
+    )
+    from_date = (
+        F.when(ld.isNull(), s).when(ld >= e, null_date).when(ld < s, s).otherwise(F.date_add(ld, 1))
+    )
+    to_date = F.when(ld.isNotNull() & (ld >= e), null_date).otherwise(e)
+    return j.select("symbol", ld.alias("last_date"), mode.alias("mode"), from_date.alias("from_date"), to_date.alias("to_date"))
+
+
+def splice_history(rows: DataFrame, cutoff: str) -> DataFrame:
+    """Rescale a new batch to agree with the last stored bar, then drop the overlap.
+
+    ``s = old close / new close`` on the last old date when both exist (and
+    the new close is not zero), else 1; prices are multiplied by ``s`` and
+    volume divided by it.
+    """
+    ts = F.lit(cutoff).cast("timestamp_ntz")
+    old = latest_bars(rows.where(F.col("loaded_at") < ts))
+    new = latest_bars(rows.where(F.col("loaded_at") >= ts))
+    anchor = old.groupBy("symbol").agg(F.max_by(F.struct("trade_date", "close"), "trade_date").alias("a")).select(
+        "symbol", F.col("a.trade_date").alias("d0"), F.col("a.close").cast("double").alias("old_close")
+    )
+    new_on_d0 = new.select("symbol", F.col("trade_date").alias("d0"), F.col("close").cast("double").alias("new_close"))
+    scale = anchor.join(new_on_d0, ["symbol", "d0"], "left").select(
+        "symbol",
+        "d0",
+        F.coalesce(F.try_divide(F.col("old_close"), F.when(F.col("new_close") != 0, F.col("new_close"))), F.lit(1.0)).alias(
+            "scale"
+        ),
+    )
+    j = new.join(scale, "symbol", "left")
+    kept = j.where(F.col("d0").isNull() | (F.col("trade_date") > F.col("d0")))
+    s = F.coalesce(F.col("scale"), F.lit(1.0))
+    return kept.select(
+        "symbol",
+        "trade_date",
+        *[(F.col(c).cast("double") * s).alias(c) for c in PRICES],
+        (F.col("volume").cast("double") / s).alias("volume"),
+        s.alias("scale"),
+    )
+
+
+def instrument_spans(clean: DataFrame) -> DataFrame:
+    """First and last date and row count of each instrument in the clean table."""
+    return clean.groupBy("instrument").agg(
+        F.min("trade_date").alias("first_date"), F.max("trade_date").alias("last_date"), F.count(F.lit(1)).alias("n_rows")
+    )
