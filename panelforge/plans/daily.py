@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from panelforge.operators import cleaning, cross_section, factors, indicators, labels
 from panelforge.operators.common import calendar_index
+from panelforge.operators.universe import join_membership
 from panelforge.sources import bars as bar_source
 from panelforge.sources.tables import read_table
 
@@ -196,5 +197,34 @@ def norm_fit_transform(
     return cross_section.apply_zscore(feats, stats, FEATURES, KEYS)
 
 
-def close_column(df: DataFrame) -> DataFrame:
-    return df.select(*KEYS, F.col("adj_close"))
+
+# ---------------------------------------------------------------- the central feature query
+# Rows of history the default formulas look back (the longest window).
+FEATURE_LOOKBACK = 20
+
+
+def features(
+    spark: SparkSession,
+    data_dir: str,
+    start: str = "2024-01-01",
+    end: str = "2024-12-31",
+    index: str = "IDX300",
+    formulas=None,
+    lookback: int = FEATURE_LOOKBACK,
+) -> DataFrame:
+    """Named time-series formulas over an index universe and a closed date range.
+
+    The read is widened by the formulas' look-back before the windows run
+    (so windows see rows before ``start``), the results are trimmed to
+    ``[start, end]``, and only then is index membership applied - the
+    universe never shortens a time series.
+    """
+    cal = calendar(spark, data_dir)
+    lo_t = cal.where(F.col("trade_date") >= F.lit(start).cast("date")).agg(F.min("t")).first()[0]
+    p = panel(spark, data_dir)
+    if lo_t is not None:
+        p = p.where(F.col("t") >= lo_t - lookback)
+    feats = factors.compute_features(p, formulas)
+    narrow = feats.where(F.col("trade_date").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
+    members = join_membership(narrow, read_table(spark, data_dir, "index_spans"), index)
+    return members.drop("t")
