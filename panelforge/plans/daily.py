@@ -228,3 +228,154 @@ def features(
     narrow = feats.where(F.col("trade_date").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
     members = join_membership(narrow, read_table(spark, data_dir, "index_spans"), index)
     return members.drop("t")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Independent statements of what the jobs above return, written against the
+# raw feeds registered as views under their table names.  Tests compare each
+# job with its statement.
+
+# Trading calendar with 0-based positions.
+CALENDAR_CTE = """
+cal AS (
+  SELECT trade_date, CAST(row_number() OVER (ORDER BY trade_date) - 1 AS INTEGER) AS t
+  FROM (SELECT DISTINCT trade_date FROM trade_days WHERE trade_date IS NOT NULL)
+)"""
+
+# Newest load per (symbol, trade_date) of six-digit codes, with the prefixed instrument.
+# Loads with equal loaded_at are ordered by their values (greatest first, NULL last).
+LATEST_BARS_CTE = """
+latest AS (
+  SELECT CASE WHEN substr(symbol, 1, 1) = '6' THEN 'SH'
+              WHEN substr(symbol, 1, 1) IN ('0', '3') THEN 'SZ'
+              WHEN substr(symbol, 1, 1) IN ('4', '8') THEN 'BJ' END || symbol AS instrument,
+         * EXCLUDE (rn)
+  FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY symbol, trade_date
+      ORDER BY loaded_at DESC, open DESC NULLS LAST, high DESC NULLS LAST, low DESC NULLS LAST,
+               close DESC NULLS LAST, volume DESC NULLS LAST, amount DESC NULLS LAST, amplitude DESC NULLS LAST,
+               change_percent DESC NULLS LAST, change_amount DESC NULLS LAST, turnover_rate DESC NULLS LAST,
+               adj_close DESC NULLS LAST) AS rn
+    FROM daily_bars WHERE regexp_full_match(symbol, '[0-9]{6}')
+  ) WHERE rn = 1
+)"""
+
+# Clean bars: valid newest loads on trading days, factor carried forward.
+CLEAN_BARS_CTE = (
+    CALENDAR_CTE
+    + ","
+    + LATEST_BARS_CTE
+    + """,
+valid AS (
+  SELECT l.instrument, l.trade_date, c.t,
+         CAST(open AS DOUBLE) AS open, CAST(high AS DOUBLE) AS high, CAST(low AS DOUBLE) AS low,
+         CAST(close AS DOUBLE) AS close, CAST(volume AS DOUBLE) AS volume, CAST(amount AS DOUBLE) AS amount,
+         CAST(turnover_rate AS DOUBLE) AS turnover_rate,
+         CASE WHEN close <> 0 THEN adj_close / CAST(close AS DOUBLE) END AS raw_factor
+  FROM latest l JOIN cal c ON c.trade_date = l.trade_date
+  WHERE open IS NOT NULL AND high IS NOT NULL AND low IS NOT NULL AND close IS NOT NULL AND volume IS NOT NULL
+    AND open > 0 AND high > 0 AND low > 0 AND close > 0
+    AND high >= open AND high >= close AND high >= low AND low <= open AND low <= close
+    AND coalesce(amplitude, 0) <= 50
+),
+clean AS (
+  SELECT * EXCLUDE (raw_factor),
+         last_value(raw_factor IGNORE NULLS) OVER (
+           PARTITION BY instrument ORDER BY trade_date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS factor
+  FROM valid
+)"""
+)
+
+# Calendar-aligned rows and the adjusted panel.
+PANEL_CTE = (
+    CLEAN_BARS_CTE
+    + """,
+bounds AS (SELECT instrument, min(t) AS lo, max(t) AS hi FROM clean GROUP BY instrument),
+aligned AS (
+  SELECT b.instrument, c.trade_date, c.t, k.open, k.high, k.low, k.close, k.volume, k.amount, k.factor,
+         k.instrument IS NULL AS filled
+  FROM bounds b JOIN cal c ON c.t BETWEEN b.lo AND b.hi
+  LEFT JOIN clean k ON k.instrument = b.instrument AND k.t = c.t
+),
+adj AS (
+  SELECT *, last_value(factor IGNORE NULLS) OVER (
+    PARTITION BY instrument ORDER BY t ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS f
+  FROM aligned
+),
+panel AS (
+  SELECT instrument, trade_date, t, open * f AS adj_open, high * f AS adj_high, low * f AS adj_low,
+         close * f AS adj_close,
+         CASE WHEN f = 0 AND volume = 0 THEN NULL ELSE volume / f END AS adj_volume,
+         CASE WHEN volume > 0 THEN amount / volume * f END AS vwap, f
+  FROM adj
+)"""
+)
+
+FIRST_LOADED_BARS_SQL = """
+SELECT symbol, trade_date, CAST(open AS DOUBLE) AS open, CAST(high AS DOUBLE) AS high, CAST(low AS DOUBLE) AS low,
+       CAST(close AS DOUBLE) AS close, volume, loaded_at
+FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY symbol, trade_date
+    ORDER BY loaded_at, open NULLS FIRST, high NULLS FIRST, low NULLS FIRST, close NULLS FIRST, volume NULLS FIRST) AS rn
+  FROM daily_bars)
+WHERE rn = 1
+"""
+
+CLEAN_BARS_SQL = (
+    "WITH"
+    + CLEAN_BARS_CTE
+    + """
+SELECT instrument, trade_date, open, high, low, close, volume, amount, turnover_rate, factor FROM clean
+"""
+)
+
+ALIGNED_BARS_SQL = "WITH" + PANEL_CTE + "\nSELECT instrument, trade_date, t, open, high, low, close, volume, amount, factor, filled FROM aligned\n"
+
+ADJUSTED_PANEL_SQL = "WITH" + PANEL_CTE + "\nSELECT * FROM panel\n"
+
+DAILY_CHANGE_SQL = (
+    "WITH"
+    + PANEL_CTE
+    + """,
+carried AS (
+  SELECT instrument, trade_date, t, last_value(adj_close IGNORE NULLS) OVER (
+    PARTITION BY instrument ORDER BY t ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cf
+  FROM panel
+)
+SELECT instrument, trade_date, cf / lag(cf) OVER (PARTITION BY instrument ORDER BY t) - 1 AS change FROM carried
+"""
+)
+
+FORWARD_RETURN_LABEL_SQL = (
+    "WITH"
+    + PANEL_CTE
+    + """
+SELECT instrument, trade_date,
+       lead(adj_close, 2) OVER (PARTITION BY instrument ORDER BY t)
+         / lead(adj_close, 1) OVER (PARTITION BY instrument ORDER BY t) - 1 AS label
+FROM panel
+"""
+)
+
+# Default feature formulas over the IDX300 universe in 2024.
+INDEX_FEATURES_SQL = (
+    "WITH"
+    + PANEL_CTE
+    + """,
+feats AS (
+  SELECT instrument, trade_date,
+    avg(adj_close) OVER (PARTITION BY instrument ORDER BY t ROWS BETWEEN 4 PRECEDING AND CURRENT ROW) / adj_close AS ma5,
+    stddev_samp(adj_close) OVER (PARTITION BY instrument ORDER BY t ROWS BETWEEN 19 PRECEDING AND CURRENT ROW) / adj_close AS std20,
+    lag(adj_close, 10) OVER (PARTITION BY instrument ORDER BY t) / adj_close AS roc10,
+    avg(adj_volume) OVER (PARTITION BY instrument ORDER BY t ROWS BETWEEN 4 PRECEDING AND CURRENT ROW)
+      / (adj_volume + 1e-12) AS vma5
+  FROM panel
+)
+SELECT * FROM feats
+WHERE trade_date BETWEEN DATE '2024-01-01' AND DATE '2024-12-31'
+  AND EXISTS (SELECT 1 FROM index_spans s WHERE s.index_code = 'IDX300' AND s.instrument = feats.instrument
+              AND feats.trade_date BETWEEN s.start_date AND s.end_date)
+"""
+)
