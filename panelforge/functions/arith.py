@@ -26,12 +26,8 @@ def _c(x) -> Column:
 
 def div(a, b) -> Column:
     """``a / b`` with ``x/0`` = +-inf by the sign of ``x``; ``0/0`` and NULL inputs give NULL."""
-    a, b = _c(a), _c(b)
-    return (
-        F.when(b.isNull() | a.isNull(), F.lit(None).cast("double"))
-        .when(b == 0, F.when(a > 0, F.lit(INF)).when(a < 0, F.lit(-INF)))
-        .otherwise(a.cast("double") / b.cast("double"))
-    )
+    a, b = _c(a).cast("double"), _c(b).cast("double")
+    return F.when(b != 0, a / b).when(b == 0, F.when(a > 0, F.lit(INF)).when(a < 0, F.lit(-INF)))
 
 
 def safe_ratio(a, b) -> Column:

@@ -48,6 +48,21 @@ def expand_counts(df: DataFrame, n_col: str, chunk: int = 1 << 16) -> DataFrame:
     return spread.withColumn("__i", F.explode(F.sequence(F.lit(1).cast("long"), F.col("__size")))).select(*cols)
 
 
+def spread_by_key(df: DataFrame, *keys: str) -> DataFrame:
+    """Hash-partition ``df`` by ``keys`` over every core of the cluster.
+
+    Per-key window work is CPU-bound while its input is small in bytes, so
+    adaptive execution would coalesce the shuffle into a few partitions and
+    run the windows on a few cores.  An explicit partition count (the larger
+    of the default parallelism and ``spark.sql.shuffle.partitions``) keeps
+    one task per core; later windows on the same keys reuse this
+    partitioning without another exchange.
+    """
+    spark = df.sparkSession
+    n = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
+    return df.repartition(n, *keys)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Checkpoint ``df`` into ``spark.checkpoint.dir`` to cut its lineage.
 

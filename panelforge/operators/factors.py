@@ -227,60 +227,245 @@ def compute_features(panel: DataFrame, formulas: dict[str, Column] | None = None
 
 
 # ---------------------------------------------------------------- 158 factors
-def factor_158_columns(windows=WINDOWS_158) -> dict[str, Column]:
-    """The 158-column library: 9 candle, 4 price and 29 rolling families per window."""
-    c, v = F.col("adj_close"), F.col("adj_volume")
-    out: dict[str, Column] = {k.upper(): col for k, col in candle_columns().items()}
-    for name, src in (("OPEN0", "adj_open"), ("HIGH0", "adj_high"), ("LOW0", "adj_low"), ("VWAP0", "vwap")):
-        out[name] = div(F.col(src), c)
-    abs_ret_vol = F.abs(div(c, F.col("prev_close")) - 1) * v
-    for n in windows:
-        w = _w(n)
-        tr = trend_columns(n)
-        rg = range_columns(n)
-        pv = price_volume_columns(n)
-        ud = up_down_columns(n)
-        vud = up_down_columns(n, "adj_volume", "prev_volume", prefix="v")
-        imax = _argext_position("adj_high", n, True)
-        imin = _argext_position("adj_low", n, False)
+class _Rolling:
+    """Window statistics of one query, each computed once and named.
+
+    Sums, means and counts come from running (prefix) sums: a running frame
+    is evaluated incrementally, and a window total is ``S(t) - S(t - n)``.
+    Infinite inputs are counted apart so a window that holds one still gives
+    the IEEE result, and integer sums (counts, positions) are exact.
+    Variances and covariances use Spark's stable sliding aggregates, since a
+    difference of power sums would lose a flat window's zero variance.
+    """
+
+    def __init__(self) -> None:
+        self.prefix: dict[str, Column] = {}
+        self.windowed: dict[str, Column] = {}
+        self.levels: list[dict[str, Column]] = [{}, {}]
+        self.keys: set[str] = set()
+
+    def stage(self, name: str, expr: Column, level: int = 0) -> Column:
+        """Materialise ``expr`` as a named column of projection ``level`` (0 after the windows)."""
+        if name not in self.levels[level]:
+            self.levels[level][name] = expr
+        return F.col(name)
+
+    def _prefix(self, key: str, expr: Column) -> None:
+        if key not in self.keys:
+            self.keys.add(key)
+            x = expr.cast("double")
+            self.prefix[f"ps_{key}"] = F.when(finite(x), x).otherwise(F.lit(0.0))
+            self.prefix[f"pn_{key}"] = F.when(finite(x), 1).otherwise(0)
+            self.prefix[f"pp_{key}"] = F.when(x == F.lit(float("inf")), 1).otherwise(0)
+            self.prefix[f"pm_{key}"] = F.when(x == F.lit(float("-inf")), 1).otherwise(0)
+
+    def _diff(self, name: str, n: int) -> Column:
+        key = f"{name}_{n}"
+        if key not in self.windowed:
+            w = ordered(INST, "t")
+            self.windowed[key] = F.col(name) - F.coalesce(F.lag(name, n).over(w), F.lit(0))
+        return F.col(key)
+
+    def total(self, key: str, expr: Column, n: int) -> tuple[Column, Column]:
+        """(sum, count) of the non-null values of ``expr`` in the window; the sum follows IEEE for infinities."""
+        self._prefix(key, expr)
+        s = self._diff(f"ps_{key}", n)
+        cnt = self._diff(f"pn_{key}", n)
+        pinf = self._diff(f"pp_{key}", n)
+        minf = self._diff(f"pm_{key}", n)
+        inf = float("inf")
+        ieee = (
+            F.when((pinf > 0) & (minf > 0), F.lit(None).cast("double"))
+            .when(pinf > 0, F.lit(inf))
+            .when(minf > 0, F.lit(-inf))
+            .otherwise(s)
+        )
+        tot = self.stage(f"sum_{key}_{n}", ieee)
+        num = self.stage(f"cnt_{key}_{n}", cnt + pinf + minf)
+        return tot, num
+
+    def mean(self, key: str, expr: Column, n: int) -> Column:
+        s, cnt = self.total(key, expr, n)
+        return self.stage(f"mean_{key}_{n}", F.when(cnt > 0, s / cnt), level=1)
+
+    def sliding(self, key: str, agg: Column, n: int) -> Column:
+        name = f"sw_{key}_{n}"
+        if name not in self.windowed:
+            self.windowed[name] = agg.over(_w(n))
+        return F.col(name)
+
+    def apply(self, df: DataFrame, outputs: dict[str, Column], keys: list[str]) -> DataFrame:
+        run = running_frame()
+        prefixed = df.select("*", *[F.sum(e).over(run).alias(k) for k, e in self.prefix.items()])
+        staged = prefixed.select("*", *[e.alias(k) for k, e in self.windowed.items()])
+        for level in self.levels:
+            if level:
+                staged = staged.select("*", *[e.alias(k) for k, e in level.items()])
+        return staged.select(*keys, *[v.alias(k) for k, v in outputs.items()])
+
+
+def running_frame():
+    from panelforge.functions.windows import running
+
+    return running(INST, "t")
+
+
+def _rows_in_frame(n: int) -> Column:
+    return F.least(F.col("_rn"), F.lit(n)).cast("double")
+
+
+def _inputs(panel: DataFrame) -> DataFrame:
+    w = ordered(INST, "t")
+    return panel.select(
+        "*",
+        F.row_number().over(w).alias("_rn"),
+        F.lag("adj_close").over(w).alias("prev_close"),
+        F.lag("adj_volume").over(w).alias("prev_volume"),
+    )
+
+
+def _family_columns(r: _Rolling, n: int, families: set[str]) -> dict[str, Column]:
+    c, h, lo, v = F.col("adj_close"), F.col("adj_high"), F.col("adj_low"), F.col("adj_volume")
+    t = F.col("t").cast("double")
+    out: dict[str, Column] = {}
+    if families & {"trend"}:
+        has = c.isNotNull()
+        pos = F.when(has, t)
+        mean_c = r.mean("c", c, n)
+        mean_t = r.mean("t", pos, n)
+        s_t, n_t = r.total("t", pos, n)
+        s_t2, _ = r.total("t2", pos * pos, n)
+        var_t = r.stage(f"var_t_{n}", F.when(n_t > 1, (s_t2 - s_t * s_t / n_t) / (n_t - 1)), level=1)
+        std_c = r.sliding("std_c", F.stddev_samp(c), n)
+        cov = r.sliding("cov_ct", F.covar_samp(c, pos), n)
+        slope = F.try_divide(cov, F.when(var_t > 0, var_t))
+        fitted = mean_c + slope * (t - mean_t)
+        r2 = F.try_divide(cov * cov, var_t * std_c * std_c)
+        out.update(
+            {
+                "roc": div(F.lag("adj_close", n).over(ordered(INST, "t")), c),
+                "ma": div(mean_c, c),
+                "std": div(std_c, c),
+                "beta": div(slope, c),
+                "rsqr": F.when(std_c > FLAT_STD, r2),
+                "resi": div(c - fitted, c),
+            }
+        )
+    if families & {"range"}:
+        hh = r.sliding("max_h", F.max(h), n)
+        ll = r.sliding("min_l", F.min(lo), n)
+        q = r.sliding("pct_c", F.percentile(c, F.array(F.lit(0.2), F.lit(0.8))), n)
+        vals = r.sliding("list_c", F.collect_list(c), n)
+        below = F.size(F.filter(vals, lambda x: x < c))
+        equal = F.size(F.filter(vals, lambda x: x == c))
+        best_h = r.sliding("argmax_h", F.max(F.when(h.isNotNull(), F.struct(h.alias("v"), (-F.col("t")).alias("k")))), n)
+        best_l = r.sliding("argmin_l", F.min(F.when(lo.isNotNull(), F.struct(lo.alias("v"), F.col("t").alias("k")))), n)
+        start = F.col("t") - _rows_in_frame(n) + 1
         out.update(
             {
-                f"ROC{n}": tr["roc"],
-                f"MA{n}": tr["ma"],
-                f"STD{n}": tr["std"],
-                f"BETA{n}": tr["beta"],
-                f"RSQR{n}": tr["rsqr"],
-                f"RESI{n}": tr["resi"],
-                f"MAX{n}": rg["max"],
-                f"MIN{n}": rg["low"],
-                f"QTLU{n}": rg["qtlu"],
-                f"QTLD{n}": rg["qtld"],
-                f"RANK{n}": rg["rank"],
-                f"RSV{n}": rg["rsv"],
-                f"IMAX{n}": imax / n,
-                f"IMIN{n}": imin / n,
-                f"IMXD{n}": (imax - imin) / n,
-                f"CORR{n}": pv["corr"],
-                f"CORD{n}": pv["cord"],
-                f"CNTP{n}": ud["cntp"],
-                f"CNTN{n}": ud["cntn"],
-                f"CNTD{n}": ud["cntd"],
-                f"SUMP{n}": ud["sump"],
-                f"SUMN{n}": ud["sumn"],
-                f"SUMD{n}": ud["sumd"],
-                f"VMA{n}": div(F.avg(v).over(w), v + EPS),
-                f"VSTD{n}": div(F.stddev_samp(v).over(w), v + EPS),
-                f"WVMA{n}": div(F.stddev_samp(abs_ret_vol).over(w), F.avg(abs_ret_vol).over(w) + EPS),
-                f"VSUMP{n}": vud["vsump"],
-                f"VSUMN{n}": vud["vsumn"],
-                f"VSUMD{n}": vud["vsumd"],
+                "max": div(hh, c),
+                "low": div(ll, c),
+                "qtlu": div(q.getItem(1), c),
+                "qtld": div(q.getItem(0), c),
+                "rank": F.when(c.isNotNull(), (below + (equal + 1) / 2.0) / F.size(vals)),
+                "rsv": div(c - ll, hh - ll + EPS),
+                "imax": (-best_h["k"] - start + 1).cast("double"),
+                "imin": (best_l["k"] - start + 1).cast("double"),
+            }
+        )
+    if families & {"pv"}:
+        log_v = F.when(v + 1 > 0, F.log(v + 1))
+        c_ratio = div(c, F.col("prev_close"))
+        v_ratio = div(v, F.col("prev_volume"))
+        log_vr = F.when(v_ratio + 1 > 0, F.log(v_ratio + 1))
+        out.update({"corr": _sliding_corr(r, "cv", c, log_v, n), "cord": _sliding_corr(r, "cdv", c_ratio, log_vr, n)})
+    if families & {"updown"}:
+        out.update(_up_down(r, n, "adj_close", "prev_close", ""))
+    if families & {"vupdown"}:
+        out.update(_up_down(r, n, "adj_volume", "prev_volume", "v"))
+    if families & {"volume"}:
+        mean_v = r.mean("v", v, n)
+        arv = F.abs(div(c, F.col("prev_close")) - 1) * v
+        out.update(
+            {
+                "vma": div(mean_v, v + EPS),
+                "vstd": div(r.sliding("std_v", F.stddev_samp(v), n), v + EPS),
+                "wvma": div(r.sliding("std_arv", F.stddev_samp(arv), n), r.mean("arv", arv, n) + EPS),
             }
         )
     return out
 
 
+def _sliding_corr(r: _Rolling, key: str, x: Column, y: Column, n: int) -> Column:
+    px, py = _pair(x, y)
+    sx = r.sliding(f"sx_{key}", F.stddev_samp(px), n)
+    sy = r.sliding(f"sy_{key}", F.stddev_samp(py), n)
+    cov = r.sliding(f"cov_{key}", F.covar_samp(px, py), n)
+    return F.when((sx > FLAT_STD) & (sy > FLAT_STD), F.try_divide(cov, sx * sy))
+
+
+def _up_down(r: _Rolling, n: int, x: str, prev: str, prefix: str) -> dict[str, Column]:
+    d = F.col(x) - F.col(prev)
+    rows = _rows_in_frame(n)
+    up, _ = r.total(f"up_{x}", F.when(d > 0, 1).otherwise(0), n)
+    down, _ = r.total(f"dn_{x}", F.when(d < 0, 1).otherwise(0), n)
+    gains, n_g = r.total(f"gain_{x}", _pos(d), n)
+    losses, _ = r.total(f"loss_{x}", _pos(-d), n)
+    total = gains + losses + EPS
+    sump = F.when(n_g > 0, gains / total)
+    sumn = F.when(n_g > 0, losses / total)
+    out = {"sump": sump, "sumn": sumn, "sumd": sump - sumn}
+    if not prefix:
+        out = {"cntp": up / rows, "cntn": down / rows, "cntd": (up - down) / rows, **out}
+    return {f"{prefix}{k}": val for k, val in out.items()}
+
+
+def _rolling_select(panel: DataFrame, windows, families: set[str], rename) -> DataFrame:
+    staged = _inputs(panel)
+    r = _Rolling()
+    outputs: dict[str, Column] = {}
+    for n in windows:
+        for k, col in _family_columns(r, n, families).items():
+            name = rename(k, n)
+            if name is not None:
+                outputs[name] = col
+    return r.apply(staged, outputs, [INST, "trade_date"])
+
+
+def factor_158_select(panel: DataFrame, windows=WINDOWS_158) -> DataFrame:
+    """The 158-factor projection: candles and price ratios, then 29 rolling families per window."""
+    staged = _inputs(panel)
+    r = _Rolling()
+    c = F.col("adj_close")
+    outputs: dict[str, Column] = {k.upper(): col for k, col in candle_columns().items()}
+    for name, src in (("OPEN0", "adj_open"), ("HIGH0", "adj_high"), ("LOW0", "adj_low"), ("VWAP0", "vwap")):
+        outputs[name] = div(F.col(src), c)
+    fams = {"trend", "range", "pv", "updown", "vupdown", "volume"}
+    names = {
+        "roc": "ROC", "ma": "MA", "std": "STD", "beta": "BETA", "rsqr": "RSQR", "resi": "RESI",
+        "max": "MAX", "low": "MIN", "qtlu": "QTLU", "qtld": "QTLD", "rank": "RANK", "rsv": "RSV",
+        "corr": "CORR", "cord": "CORD", "cntp": "CNTP", "cntn": "CNTN", "cntd": "CNTD",
+        "sump": "SUMP", "sumn": "SUMN", "sumd": "SUMD", "vma": "VMA", "vstd": "VSTD", "wvma": "WVMA",
+        "vsump": "VSUMP", "vsumn": "VSUMN", "vsumd": "VSUMD",
+    }
+    for n in windows:
+        cols = _family_columns(r, n, fams)
+        for k, col in cols.items():
+            if k in names:
+                outputs[f"{names[k]}{n}"] = col
+        outputs[f"IMAX{n}"] = cols["imax"] / n
+        outputs[f"IMIN{n}"] = cols["imin"] / n
+        outputs[f"IMXD{n}"] = (cols["imax"] - cols["imin"]) / n
+    order = list(candle_columns().keys())
+    ordered_names = [k.upper() for k in order] + ["OPEN0", "HIGH0", "LOW0", "VWAP0"]
+    fam_order = ["ROC", "MA", "STD", "BETA", "RSQR", "RESI", "MAX", "MIN", "QTLU", "QTLD", "RANK", "RSV",
+                 "IMAX", "IMIN", "IMXD", "CORR", "CORD", "CNTP", "CNTN", "CNTD", "SUMP", "SUMN", "SUMD",
+                 "VMA", "VSTD", "WVMA", "VSUMP", "VSUMN", "VSUMD"]
+    for n in windows:
+        ordered_names += [f"{f}{n}" for f in fam_order]
+    return r.apply(staged, {k: outputs[k] for k in ordered_names}, [INST, "trade_date"])
+
+
 def factors_158(panel: DataFrame, windows=WINDOWS_158) -> DataFrame:
-    """All 158 factors in one projection over one instrument partitioning."""
-    staged = with_prev(panel)
-    cols = factor_158_columns(windows)
-    return staged.select(INST, "trade_date", *[col.alias(k) for k, col in cols.items()])
+    """All 158 factors over one instrument partitioning, each window statistic computed once."""
+    return factor_158_select(panel, windows)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from panelforge.functions.symbols import instrument_of, is_six_digits
 from panelforge.functions.windows import ffill
-from panelforge.operators.common import broadcast_if_small, expand_counts
+from panelforge.operators.common import broadcast_if_small, expand_counts, spread_by_key
 
 PRICES = ["open", "high", "low", "close"]
 VALUE_COLS = [
@@ -98,7 +98,7 @@ def clean_bars(raw: DataFrame, calendar: DataFrame) -> DataFrame:
     ``factor`` is ``adj_close / close``, carried forward from the instrument's
     last earlier clean bar where missing.
     """
-    ok = _checked_latest(raw, calendar).where(F.col("reason").isNull())
+    ok = spread_by_key(_checked_latest(raw, calendar).where(F.col("reason").isNull()), "instrument")
     raw_factor = F.try_divide(F.col("adj_close"), F.col("close").cast("double"))
     return ok.select(
         "instrument",
@@ -114,8 +114,6 @@ def clean_bars(raw: DataFrame, calendar: DataFrame) -> DataFrame:
 
 def rejected_bars(raw: DataFrame, calendar: DataFrame) -> DataFrame:
     """Every staged row that does not reach the clean table, with the first failed rule."""
-    out_cols = ["symbol", "trade_date", "loaded_at", *PRICES, "volume", "amplitude"]
-
     def shape(df: DataFrame, reason: Column) -> DataFrame:
         return df.select(
             "symbol",
