@@ -125,32 +125,68 @@ def _ceil_second(ts: Column) -> Column:
 
 
 def book_forward_return(events: DataFrame, horizon_s: int = 60) -> DataFrame:
-    """Mid-price return ``horizon_s`` seconds ahead on a one-second grid, averaged per minute.
-
-    Quotes are first reduced to the last one per (instrument, grid second);
-    the dense grid per (instrument, day) is exploded between the day's first
-    and last quote, forward-filled, and shifted with ``lead`` - every second
-    is a row, so ``lead(horizon_s)`` is exactly ``horizon_s`` seconds later.
+    """Mean mid-price return ``horizon_s`` seconds ahead over a one-second grid, per minute.
+
+    Per instrument and day the grid runs over every whole second from the
+    first to the last quote; each grid point takes the mid of the latest quote
+    at or before it.  The mid is a step function, so the average of
+    ``mid(g + h) / mid(g) - 1`` over the grid points of a minute is computed
+    exactly from pieces on which both ``mid(g)`` and ``mid(g + h)`` are
+    constant: piece boundaries are the quote seconds, the same seconds moved
+    back by ``h``, the minute starts and the end of the valid range.  Each
+    piece is weighted by its number of grid points, so no dense per-second
+    grid is materialised - the work is proportional to quotes plus minutes.
     """
     q = events.where(F.col("bid1").isNotNull() & F.col("ask1").isNotNull()).select(
         INST, "ts", "tick_id", ((F.col("bid1") + F.col("ask1")) / 2).alias("mid")
     )
-    q = q.withColumn("day", F.to_date("ts")).withColumn("g", _ceil_second(F.col("ts")))
-    per_second = q.groupBy(INST, "day", "g").agg(F.max(F.struct("ts", "tick_id", "mid"))["mid"].alias("mid"))
-    bounds = q.groupBy(INST, "day").agg(
-        _ceil_second(F.min("ts")).alias("g0"), trunc("SECOND", F.max("ts")).alias("g1")
-    )
-    grid = bounds.where(F.col("g0") <= F.col("g1")).select(
-        INST, "day", F.explode(F.sequence("g0", "g1", F.expr("INTERVAL 1 SECOND"))).alias("g")
-    )
-    filled = grid.join(per_second, [INST, "day", "g"], "left")
-    w = Window.partitionBy(INST, "day").orderBy("g")
-    staged = filled.select(
-        INST, "day", "g", F.last("mid", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("m")
+    day_start = trunc("DAY", F.col("ts"))
+    q = q.select(
+        INST,
+        F.to_date("ts").alias("day"),
+        F.timestamp_diff("SECOND", day_start, _ceil_second(F.col("ts"))).alias("g"),
+        F.timestamp_diff("SECOND", day_start, trunc("SECOND", F.col("ts"))).alias("g_floor"),
+        "ts",
+        "tick_id",
+        "mid",
     )
-    fwd = F.try_divide(F.lead("m", horizon_s).over(w), F.col("m")) - 1
-    rets = staged.select(INST, trunc("MINUTE", F.col("g")).alias("minute"), fwd.alias("fwd"))
-    return rets.groupBy(INST, "minute").agg(F.avg("fwd").alias("fwd_ret"))
+    # Last quote per grid second, and the day's grid bounds (seconds since midnight).
+    steps = q.groupBy(INST, "day", "g").agg(F.max(F.struct("ts", "tick_id", "mid"))["mid"].alias("mid"))
+    bounds = q.groupBy(INST, "day").agg(F.min("g").alias("g0"), F.max("g_floor").alias("g1"))
+    bounds = bounds.where(F.col("g0") <= F.col("g1"))
+    h = horizon_s
+    null_d = F.lit(None).cast("double")
+    now = steps.select(INST, "day", F.col("g").alias("pos"), F.col("mid").alias("a"), null_d.alias("b"))
+    ahead = steps.select(INST, "day", (F.col("g") - h).alias("pos"), null_d.alias("a"), F.col("mid").alias("b"))
+    marks = bounds.select(
+        INST,
+        "day",
+        F.explode(
+            F.array_union(
+                F.array(F.col("g0"), F.col("g1") - h + 1, F.col("g1") + 1),
+                F.sequence((F.floor(F.col("g0") / 60) + 1) * 60, F.greatest(F.col("g1"), (F.floor(F.col("g0") / 60) + 1) * 60), F.lit(60).cast("long")),
+            )
+        ).alias("pos"),
+    ).select(INST, "day", "pos", null_d.alias("a"), null_d.alias("b"))
+    ev = now.unionByName(ahead).unionByName(marks)
+    ev = ev.groupBy(INST, "day", "pos").agg(F.max("a").alias("a"), F.max("b").alias("b"))
+    w = Window.partitionBy(INST, "day").orderBy("pos")
+    run = w.rowsBetween(Window.unboundedPreceding, 0)
+    pieces = ev.select(
+        INST,
+        "day",
+        "pos",
+        F.last("a", ignorenulls=True).over(run).alias("m_now"),
+        F.last("b", ignorenulls=True).over(run).alias("m_ahead"),
+        F.lead("pos").over(w).alias("next_pos"),
+    ).join(bounds, [INST, "day"])
+    inside = pieces.where((F.col("pos") >= F.col("g0")) & (F.col("pos") <= F.col("g1")))
+    ratio = F.try_divide(F.col("m_ahead"), F.col("m_now")) - 1
+    valid = (F.col("pos") <= F.col("g1") - h) & ratio.isNotNull()
+    weight = (F.col("next_pos") - F.col("pos")).cast("double")
+    minute = F.col("day").cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), (F.floor(F.col("pos") / 60) * 60).cast("double"))
+    staged = inside.select(INST, minute.alias("minute"), F.when(valid, weight).alias("wt"), F.when(valid, weight * ratio).alias("wr"))
+    return staged.groupBy(INST, "minute").agg(F.try_divide(F.sum("wr"), F.sum("wt")).alias("fwd_ret"))
 
 
 def event_intensity(events: DataFrame, width: str = "60 seconds", slide: str = "10 seconds") -> DataFrame:

@@ -85,3 +85,39 @@ def test_stream_intensity_equals_batch(spark, sf0001):
     batch = tick_jobs.event_intensity(spark, sf0001)
     stream = tick_jobs.stream_intensity(spark, sf0001).select(*batch.columns)
     assert stream.exceptAll(batch).count() == 0 and batch.exceptAll(stream).count() == 0
+
+
+def _dense_forward_return(events, horizon_s=60):
+    """Brute force: materialise every grid second, carry the mid forward, shift by the horizon."""
+    from pyspark.sql import Window
+
+    q = events.where(F.col("bid1").isNotNull() & F.col("ask1").isNotNull()).select(
+        "instrument", "ts", "tick_id", ((F.col("bid1") + F.col("ask1")) / 2).alias("mid")
+    )
+    q = q.withColumn("day", F.to_date("ts")).withColumn("g", ticks._ceil_second(F.col("ts")))
+    per_second = q.groupBy("instrument", "day", "g").agg(F.max(F.struct("ts", "tick_id", "mid"))["mid"].alias("mid"))
+    bounds = q.groupBy("instrument", "day").agg(
+        ticks._ceil_second(F.min("ts")).alias("g0"), ticks.trunc("SECOND", F.max("ts")).alias("g1")
+    )
+    grid = bounds.where(F.col("g0") <= F.col("g1")).select(
+        "instrument", "day", F.explode(F.sequence("g0", "g1", F.expr("INTERVAL 1 SECOND"))).alias("g")
+    )
+    filled = grid.join(per_second, ["instrument", "day", "g"], "left")
+    w = Window.partitionBy("instrument", "day").orderBy("g")
+    staged = filled.select(
+        "instrument", "g", F.last("mid", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("m"), "day"
+    )
+    fwd = F.try_divide(F.lead("m", horizon_s).over(w), F.col("m")) - 1
+    rets = staged.select("instrument", ticks.trunc("MINUTE", F.col("g")).alias("minute"), fwd.alias("fwd"))
+    return rets.groupBy("instrument", "minute").agg(F.avg("fwd").alias("fwd_ret"))
+
+
+def test_piecewise_forward_return_equals_dense_grid(spark, sf0001):
+    events = ticks.ingest_ticks(read_table(spark, sf0001, "ticks"))
+    got = ticks.book_forward_return(events).toPandas()
+    want = _dense_forward_return(events).toPandas()
+    m = got.merge(want, on=["instrument", "minute"], how="outer", suffixes=("", "_d"), indicator=True)
+    assert (m._merge == "both").all()
+    assert (m.fwd_ret.isna() == m.fwd_ret_d.isna()).all()
+    ok = m.fwd_ret.notna()
+    assert np.allclose(m.fwd_ret[ok], m.fwd_ret_d[ok], rtol=1e-9, atol=1e-12)
