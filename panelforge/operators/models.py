@@ -143,3 +143,34 @@ def feature_importance(model, names: list[str], top_n: int | None = None) -> lis
     if top_n is not None:
         ranked = ranked[:top_n]
     return [(n, float(v), i + 1) for i, (n, v) in enumerate(ranked)]
+
+
+def compare_regressors(train: DataFrame, valid: DataFrame, names: list[str], seed: int = 7) -> DataFrame:
+    """Fit linear, random-forest and boosted-tree regressors; rank them on the validation rows.
+
+    Each candidate is an MLlib estimator fitted on the training rows.  On the
+    validation rows it is scored by mean squared error and by its mean daily
+    rank correlation with the label (computed with Spark aggregates);
+    ``rank`` orders candidates by that correlation, then by error.
+    """
+    from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
+
+    from panelforge.operators.signals import rank_ic
+
+    candidates = {
+        "linear": LinearRegression(featuresCol="features", labelCol="label", fitIntercept=False, standardization=False),
+        "forest": RandomForestRegressor(featuresCol="features", labelCol="label", numTrees=30, maxDepth=5, seed=seed),
+        "gbt": GBTRegressor(featuresCol="features", labelCol="label", maxIter=40, maxDepth=4, stepSize=0.1, seed=seed),
+    }
+    tr = _assemble(train, names)
+    va = _assemble(valid.where(all_finite(names)), names)
+    results = []
+    for name, est in candidates.items():
+        scored = est.fit(tr).transform(va).withColumnRenamed("prediction", "score").withColumn("model", F.lit(name))
+        mse = scored.agg(F.avg((F.col("score") - F.col("label")) ** 2)).first()[0]
+        ric = rank_ic(scored.select("model", "trade_date", INST, "score", "label")).agg(F.avg("rank_ic")).first()[0]
+        results.append((name, float(mse) if mse is not None else None, float(ric) if ric is not None else None))
+    spark = train.sparkSession
+    out = spark.createDataFrame(results, "model string, valid_mse double, valid_rank_ic double")
+    w = Window.orderBy(F.col("valid_rank_ic").desc_nulls_last(), F.col("valid_mse").asc_nulls_last(), "model")
+    return out.withColumn("rank", F.row_number().over(w).cast("int"))

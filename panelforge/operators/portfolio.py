@@ -142,3 +142,29 @@ def order_capacity(
         "order_id", cap.alias("cap"), F.when(blocked, F.lit(0.0)).otherwise(dealt.cast("double")).alias("dealt"), blocked.alias("blocked")
     )
 
+
+
+def rebalance_orders(targets: DataFrame, holdings: DataFrame, prices: DataFrame, capital: DataFrame, unit: int = LOT) -> DataFrame:
+    """Lot-rounded orders that move current holdings toward target weights.
+
+    ``targets``: (portfolio, trade_date, instrument, weight); ``holdings``:
+    (portfolio, instrument, trade_date, position) as carried by the ledger;
+    ``prices``: (instrument, trade_date, close); ``capital``: (portfolio,
+    trade_date, total).  The target share count is the target value over the
+    price rounded down to whole lots; the order is the difference to the held
+    position (sells of names no longer targeted included), direction 1 buys
+    and 0 sells.
+    """
+    keys = ["portfolio", "trade_date", INST]
+    t = targets.join(capital, ["portfolio", "trade_date"]).join(prices, [INST, "trade_date"], "left")
+    target_shares = F.when(
+        F.col("close") > 0, F.floor(F.col("weight") * F.col("total") / F.col("close") / unit) * unit
+    ).otherwise(F.lit(0.0))
+    tgt = t.select(*keys, target_shares.alias("target"))
+    held = holdings.select(*keys, F.col("position").alias("held"))
+    j = tgt.join(held, keys, "full")
+    delta = F.coalesce(F.col("target"), F.lit(0.0)) - F.coalesce(F.col("held"), F.lit(0.0))
+    out = j.select(*keys, F.coalesce("target", F.lit(0.0)).alias("target"), F.coalesce("held", F.lit(0.0)).alias("held"), delta.alias("delta"))
+    return out.where(F.col("delta") != 0).select(
+        *keys, "target", "held", F.abs("delta").alias("amount"), F.when(F.col("delta") > 0, 1).otherwise(0).alias("direction")
+    )

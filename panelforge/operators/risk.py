@@ -112,3 +112,144 @@ def ledoit_wolf(pairs: DataFrame, centred: DataFrame, window: int = DEFAULT_WIND
     j = pairs.join(params, "asof")
     shrunk = (1 - F.col("alpha")) * F.col("cov") + F.when(F.col("i") == F.col("j"), F.col("alpha") * F.col("mu")).otherwise(0.0)
     return j.select("asof", "i", "j", shrunk.alias("cov"), "alpha")
+
+
+# ---------------------------------------------------------------- principal-component risk model
+def _block_gram(pdf: pd.DataFrame, window: int) -> pd.DataFrame:
+    x = pdf.pivot_table(index="k", columns=INST, values="x", aggfunc="first").reindex(range(window)).fillna(0.0).to_numpy()
+    g = x @ x.T
+    s, t = np.meshgrid(np.arange(window), np.arange(window), indexing="ij")
+    return pd.DataFrame({"asof": pdf["asof"].iloc[0], "s": s.ravel(), "t": t.ravel(), "g": g.ravel()})
+
+
+def _top_eigen(pdf: pd.DataFrame, window: int, n_factors: int) -> pd.DataFrame:
+    k = np.zeros((window, window))
+    k[pdf["s"].to_numpy(), pdf["t"].to_numpy()] = pdf["g"].to_numpy() / window
+    vals, vecs = np.linalg.eigh(k)
+    order = np.argsort(vals)[::-1][:n_factors]
+    rows = []
+    for j, idx in enumerate(order):
+        lam = float(max(vals[idx], 0.0))
+        for t in range(window):
+            rows.append((pdf["asof"].iloc[0], j, t, float(vecs[t, idx]), lam))
+    return pd.DataFrame(rows, columns=["asof", "factor", "k", "u", "factor_var"])
+
+
+def pca_risk_model(centred: DataFrame, window: int = DEFAULT_WINDOW, n_factors: int = 5, block_size: int = BLOCK_SIZE) -> DataFrame:
+    """Principal-component risk model per estimation date: exposures, factor and specific variance.
+
+    The eigenproblem is solved in its dual, T x T form: ``X X' / T`` is a sum
+    over instrument blocks (each block a bounded group), so its size depends
+    on the window length, never on the universe.  Exposures are then
+    ``X' u_j / sqrt(T lambda_j)`` - a join of every return row with the
+    (small, broadcast) eigenvectors and an aggregate per instrument - and the
+    specific variance is each instrument's variance minus what the factors
+    explain.
+    """
+    n_max = centred.groupBy("asof").agg(F.countDistinct(INST).alias("n")).agg(F.max("n")).first()[0] or 0
+    n_blocks = max(1, math.ceil(n_max / block_size))
+    blocks = centred.withColumn("blk", F.pmod(F.xxhash64(INST), F.lit(n_blocks)).cast("int"))
+    gram = blocks.groupBy("asof", "blk").applyInPandas(
+        lambda pdf: _block_gram(pdf, window), "asof date, s int, t int, g double"
+    ).groupBy("asof", "s", "t").agg(F.sum("g").alias("g"))
+    eig = gram.groupBy("asof").applyInPandas(
+        lambda pdf: _top_eigen(pdf, window, n_factors), "asof date, factor int, k int, u double, factor_var double"
+    )
+    eig = broadcast_if_small(eig)
+    loads = centred.join(eig, ["asof", "k"]).groupBy("asof", INST, "factor").agg(
+        F.sum(F.col("x") * F.col("u")).alias("xu"), F.first("factor_var").alias("factor_var")
+    )
+    expo = loads.select(
+        "asof", INST, "factor", F.try_divide(F.col("xu"), F.sqrt(F.col("factor_var") * window)).alias("exposure"), "factor_var"
+    )
+    total = centred.groupBy("asof", INST).agg((F.sum(F.col("x") ** 2) / window).alias("var"))
+    explained = expo.groupBy("asof", INST).agg(F.sum(F.col("exposure") ** 2 * F.col("factor_var")).alias("expl"))
+    spec = total.join(explained, ["asof", INST], "left").select(
+        "asof", INST, (F.col("var") - F.coalesce(F.col("expl"), F.lit(0.0))).alias("specific_var")
+    )
+    return expo.join(spec, ["asof", INST]).select("asof", INST, "factor", "exposure", "factor_var", "specific_var")
+
+
+# ---------------------------------------------------------------- long-only portfolio weights
+def _project_simplex(v: np.ndarray) -> np.ndarray:
+    """Euclidean projection onto {w >= 0, sum w = 1} (sort-based)."""
+    u = np.sort(v)[::-1]
+    css = np.cumsum(u)
+    idx = np.arange(1, len(v) + 1)
+    rho = np.nonzero(u * idx > (css - 1))[0][-1]
+    theta = (css[rho] - 1) / (rho + 1.0)
+    return np.maximum(v - theta, 0.0)
+
+
+def _long_only(cov: np.ndarray, mu: np.ndarray, risk_aversion: float, iters: int = 500) -> np.ndarray:
+    """Projected-gradient minimum of ``w'Cw - (2/risk_aversion) mu'w`` on the simplex (mu = 0: minimum variance)."""
+    n = len(mu)
+    w = np.full(n, 1.0 / n)
+    step = 1.0 / (2 * np.linalg.eigvalsh(cov).max() + 1e-12)
+    for _ in range(iters):
+        grad = 2 * cov @ w - (2.0 / risk_aversion) * mu
+        w_new = _project_simplex(w - step * grad)
+        if np.abs(w_new - w).sum() < 1e-12:
+            w = w_new
+            break
+        w = w_new
+    return w
+
+
+def _risk_parity(cov: np.ndarray, iters: int = 1000) -> np.ndarray:
+    """Equal risk contributions ``w_i (C w)_i``: cyclical coordinate descent on the log-barrier form.
+
+    Minimises ``w'Cw / 2 - sum(log w_i) / n`` (convex for positive-definite C),
+    whose minimiser has equal contributions; each coordinate update is the
+    positive root of a quadratic.  The result is scaled to sum to one.
+    """
+    n = cov.shape[0]
+    b = 1.0 / n
+    w = np.full(n, 1.0 / np.sqrt(np.trace(cov)))
+    for _ in range(iters):
+        prev = w.copy()
+        for i in range(n):
+            rest = cov[i] @ w - cov[i, i] * w[i]
+            w[i] = (-rest + np.sqrt(rest * rest + 4 * cov[i, i] * b)) / (2 * cov[i, i])
+        if np.abs(w - prev).max() < 1e-14 * max(1.0, np.abs(w).max()):
+            break
+    return w / w.sum()
+
+
+def _weights_group(pdf: pd.DataFrame, window: int, risk_aversion: float, ridge: float) -> pd.DataFrame:
+    m = pdf.pivot_table(index="k", columns=INST, values="r", aggfunc="first").reindex(range(window))
+    m = m.loc[:, m.notna().sum() == window]
+    names = list(m.columns)
+    if not names:
+        return pd.DataFrame(columns=["model", "trade_date", INST, "method", "weight"])
+    x = m.to_numpy()
+    cov = np.cov(x, rowvar=False, bias=False).reshape(len(names), len(names)) + ridge * np.eye(len(names))
+    mu = x.mean(axis=0)
+    plans = {
+        "min_variance": _long_only(cov, np.zeros(len(names)), risk_aversion),
+        "mean_variance": _long_only(cov, mu, risk_aversion),
+        "risk_parity": _risk_parity(cov),
+    }
+    rows = []
+    for method, w in plans.items():
+        for name, wi in zip(names, w):
+            rows.append((pdf["model"].iloc[0], pdf["trade_date"].iloc[0], name, method, float(wi)))
+    return pd.DataFrame(rows, columns=["model", "trade_date", INST, "method", "weight"])
+
+
+def optimal_weights(
+    picks: DataFrame, returns: DataFrame, window: int = 60, risk_aversion: float = 1.0, ridge: float = 1e-8
+) -> DataFrame:
+    """Long-only minimum-variance, mean-variance and risk-parity weights per (model, date).
+
+    ``picks`` holds (model, trade_date, t, instrument) - a bounded set of names
+    per day; each pick is joined to its own trailing ``window`` returns, and
+    one grouped Arrow UDF per (model, date) solves the three small problems.
+    """
+    r = returns.where(finite("change")).select(INST, F.col("t").alias("rt"), F.col("change").alias("r"))
+    span = picks.select("model", "trade_date", INST, F.explode(F.sequence(F.col("t") - window + 1, F.col("t"))).alias("rt"), "t")
+    rows = span.join(r, [INST, "rt"]).select("model", "trade_date", INST, (F.col("t") - F.col("rt")).alias("k"), "r")
+    schema = "model string, trade_date date, instrument string, method string, weight double"
+    return rows.groupBy("model", "trade_date").applyInPandas(
+        lambda pdf: _weights_group(pdf, window, risk_aversion, ridge), schema
+    )

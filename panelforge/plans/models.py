@@ -106,3 +106,14 @@ def cov_shrink(spark: SparkSession, data_dir: str, year: int = 2024, window: int
     return risk.ledoit_wolf(risk.pair_covariance(centred, window), centred, window)
 
 
+
+
+def model_compare(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Linear, forest and boosted-tree candidates ranked on the validation segment."""
+    rows = _complete(spark, data_dir)
+    return models.compare_regressors(_segment(rows, "train"), _segment(rows, "valid"), FEATURES)
+
+
+def cov_factor(spark: SparkSession, data_dir: str, year: int = 2024, window: int = risk.DEFAULT_WINDOW, n_factors: int = 5) -> DataFrame:
+    """Principal-component risk model at month ends: exposures, factor variance, specific variance."""
+    return risk.pca_risk_model(_centred(spark, data_dir, year, window), window, n_factors)

@@ -132,3 +132,42 @@ def order_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 
+
+
+def batch_optimal_weights(spark: SparkSession, data_dir: str, k: int = 30, window: int = 60) -> DataFrame:
+    """Long-only optimal weights among each model's top ``k`` names per day."""
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from panelforge.operators import cleaning, risk
+
+    cal = calendar(spark, data_dir)
+    s = signals.valid_scores(_scores(spark, data_dir)).join(cal, "trade_date")
+    w = Window.partitionBy("model", "trade_date").orderBy(F.col("score").desc(), F.col("instrument"))
+    picks = s.withColumn("rn", F.row_number().over(w)).where(F.col("rn") <= k).select("model", "trade_date", "t", "instrument")
+    returns = cleaning.daily_change(panel(spark, data_dir))
+    return risk.optimal_weights(picks, returns, window)
+
+
+def rebalance_orders(spark: SparkSession, data_dir: str, k: int = 50) -> DataFrame:
+    """Orders moving each portfolio from its ledger holdings to inverse-volatility target weights.
+
+    Targets come from the ``gbt_alpha`` model's inverse-volatility picks on the
+    days each portfolio trades; capital is the portfolio's total value that day.
+    """
+    from pyspark.sql import functions as F
+
+    from panelforge.operators.pit import spread_to_days
+
+    cal = calendar(spark, data_dir)
+    hold = holdings_from_fills(spark, data_dir)
+    value = portfolio.portfolio_value(hold, clean_bars(spark, data_dir), cal)
+    days = hold.select("portfolio", "trade_date").distinct()
+    weights = inverse_vol_weights(spark, data_dir, k).where(F.col("model") == "gbt_alpha").drop("model")
+    targets = days.join(weights, "trade_date")
+    capital = value.select("portfolio", "trade_date", F.greatest(F.col("total"), F.lit(0.0)).alias("total"))
+    pos = spread_to_days(
+        hold.select("portfolio", "instrument", F.col("trade_date").alias("d"), "position"), ["portfolio", "instrument"], cal, "d"
+    ).join(days, ["portfolio", "trade_date"], "left_semi")
+    prices = clean_bars(spark, data_dir).select("instrument", "trade_date", "close")
+    return portfolio.rebalance_orders(targets, pos, prices, capital)

@@ -102,3 +102,45 @@ def test_least_squares_recovers_planted_coefficients(spark):
     coef = models.fit_least_squares(spark.createDataFrame(pdf), ["a", "b", "c"]).toPandas().set_index("feature")
     assert np.allclose(coef.coef[["a", "b", "c"]], [0.5, -1.25, 2.0], atol=1e-5)
     assert (coef.n_train == 500).all()
+
+
+def test_pca_risk_model_matches_numpy_eigenvectors(spark):
+    df, x = _returns(spark, n_inst=6, window=25)
+    t, n = x.shape
+    s = x.T @ x / t
+    vals, vecs = np.linalg.eigh(s)
+    order = np.argsort(vals)[::-1][:2]
+    got = risk.pca_risk_model(df, window=t, n_factors=2, block_size=4).toPandas()
+    for j, idx in enumerate(order):
+        part = got[got.factor == j].assign(i=lambda d: d.instrument.str[1:].astype(int)).sort_values("i")
+        v = vecs[:, idx]
+        sign = np.sign(v @ part.exposure.to_numpy())
+        assert np.allclose(part.exposure.to_numpy(), sign * v, atol=1e-8)
+        assert np.allclose(part.factor_var, vals[idx])
+    spec = got.groupby("instrument").specific_var.first()
+    expl = got.assign(e=got.exposure**2 * got.factor_var).groupby("instrument").e.sum()
+    for name in spec.index:
+        i = int(name[1:])
+        assert abs(spec[name] - (s[i, i] - expl[name])) < 1e-12
+
+
+def test_long_only_weights_respect_constraints(spark):
+    rng = np.random.default_rng(9)
+    rows = []
+    window = 40
+    rets = rng.normal(0, [0.01, 0.02, 0.03, 0.015], size=(window, 4))
+    for k in range(window):
+        for j in range(4):
+            rows.append(("m", D(2024, 2, 1), f"N{j}", k, float(rets[k, j])))
+    grp = pd.DataFrame(rows, columns=["model", "trade_date", "instrument", "k", "r"])
+    out = risk._weights_group(grp, window, 1.0, 0.0)
+    cov = np.cov(rets, rowvar=False)
+    for method, part in out.groupby("method"):
+        w = part.sort_values("instrument").weight.to_numpy()
+        assert (w >= -1e-12).all() and abs(w.sum() - 1) < 1e-9
+        if method == "min_variance":
+            eq = np.full(4, 0.25)
+            assert w @ cov @ w <= eq @ cov @ eq + 1e-15
+        if method == "risk_parity":
+            rc = w * (cov @ w)
+            assert np.allclose(rc, rc.mean(), rtol=1e-6)
