@@ -253,3 +253,93 @@ def optimal_weights(
     return rows.groupBy("model", "trade_date").applyInPandas(
         lambda pdf: _weights_group(pdf, window, risk_aversion, ridge), schema
     )
+
+
+# ---------------------------------------------------------------- rolling statistical risk model
+ROLLING_SCHEMA = "trade_date date, kind string, instrument string, i int, j int, value double"
+
+
+def _pca_decompose(x: np.ndarray, n_factors: int):
+    """Exposures ``F`` (n x k), factor returns ``B`` (T x k) and residuals of a centred T x n matrix."""
+    u, s, vt = np.linalg.svd(x, full_matrices=False)
+    k = min(n_factors, vt.shape[0])
+    comp = vt[:k]
+    # Fix each component's sign: its largest loading is positive.
+    flip = np.sign(comp[np.arange(k), np.abs(comp).argmax(axis=1)])
+    flip[flip == 0] = 1.0
+    comp = comp * flip[:, None]
+    b = x @ comp.T
+    return comp.T, b, x - b @ comp
+
+
+def _risk_window(r: np.ndarray, n_factors: int, lower: float, upper: float):
+    """Clip each column to its own quantiles, scale to percent, fill gaps with 0, centre, decompose."""
+    with np.errstate(all="ignore"):
+        lo = np.nanquantile(r, lower, axis=0)
+        hi = np.nanquantile(r, upper, axis=0)
+    x = np.clip(r, lo, hi) * 100.0
+    x = np.nan_to_num(x, nan=0.0, posinf=0.0, neginf=0.0)
+    x = x - x.mean(axis=0)
+    f, b, resid = _pca_decompose(x, n_factors)
+    cov_b = np.atleast_2d(np.cov(b.T)) if b.shape[0] > 1 else np.zeros((b.shape[1], b.shape[1]))
+    return f, cov_b, resid.var(axis=0)
+
+
+def _rolling_chunk(rets: pd.DataFrame, members: pd.DataFrame, window: int, n_factors: int, lower: float, upper: float):
+    out = []
+    if members.empty:
+        return pd.DataFrame(columns=["trade_date", "kind", INST, "i", "j", "value"])
+    grid = rets.pivot_table(index="t", columns=INST, values="r", aggfunc="first") if not rets.empty else pd.DataFrame()
+    for (d, t), m in members.groupby(["trade_date", "t"]):
+        names = sorted(m[INST].unique())
+        # Prices of slots t-window+1 .. t give window-1 returns; the first row has none.
+        rows = range(int(t) - window + 1, int(t) + 1)
+        r = grid.reindex(index=rows, columns=names).to_numpy(dtype="float64")
+        r[0, :] = np.nan
+        with np.errstate(all="ignore"):
+            f, cov_b, var_u = _risk_window(r, n_factors, lower, upper)
+        for a, name in enumerate(names):
+            for k in range(f.shape[1]):
+                out.append((d, "exposure", name, k, None, float(f[a, k])))
+            out.append((d, "specific_risk", name, None, None, float(np.sqrt(var_u[a]))))
+        for a in range(cov_b.shape[0]):
+            for b in range(cov_b.shape[1]):
+                out.append((d, "factor_cov", None, a, b, float(cov_b[a, b])))
+    res = pd.DataFrame(out, columns=["trade_date", "kind", INST, "i", "j", "value"])
+    return res.astype({"i": "Int32", "j": "Int32"})
+
+
+def rolling_factor_risk(
+    returns: DataFrame,
+    members: DataFrame,
+    window: int = DEFAULT_WINDOW,
+    n_factors: int = 10,
+    lower: float = 0.025,
+    upper: float = 0.975,
+    chunk: int = 20,
+) -> DataFrame:
+    """A statistical (principal-component) risk model for every date of the membership table.
+
+    ``returns`` are (instrument, t, change) daily returns and ``members`` the
+    (instrument, trade_date, t) rows of the universe.  For a date at slot ``t``
+    the window is the members' returns over slots ``t - window + 2 .. t`` (the
+    first of the ``window`` price slots has no return); each member's returns
+    are clipped to its own ``lower``/``upper`` quantiles, scaled to percent,
+    gaps filled with 0 and centred.  The output is a long table: ``exposure``
+    rows (instrument, factor ``i``), ``factor_cov`` rows (``i``, ``j``) and
+    ``specific_risk`` rows (residual volatility per instrument).
+
+    Dates are grouped into runs of ``chunk`` consecutive slots; a return row is
+    sent to every run whose windows cover it, so it is copied about
+    ``window / chunk`` times instead of ``window`` times, and a group holds one
+    run's members over ``window + chunk`` slots - bounded by the index size.
+    """
+    m = members.where(F.col("t") >= window - 1).select(INST, "trade_date", "t", (F.col("t") / chunk).cast("int").alias("g"))
+    span = F.sequence((F.col("t") / chunk).cast("int"), ((F.col("t") + window - 2) / chunk).cast("int"))
+    r = returns.where(finite("change")).select(INST, "t", F.col("change").alias("r"), F.explode(span).alias("g"))
+    r = r.join(m.select(INST, "g").distinct(), [INST, "g"], "left_semi")
+    return (
+        r.groupBy("g")
+        .cogroup(m.groupBy("g"))
+        .applyInPandas(lambda a, b: _rolling_chunk(a, b, window, n_factors, lower, upper), ROLLING_SCHEMA)
+    )

@@ -8,7 +8,11 @@ from pyspark.sql import functions as F
 from panelforge.operators import cleaning, datasets, labels, models, risk
 from panelforge.operators.calendars import rolling_folds as fold_table
 from panelforge.operators.signals import SEGMENTS
-from panelforge.plans.daily import FEATURES, calendar, norm_fit_transform, panel
+from panelforge.operators.universe import expand_spans
+from panelforge.operators.strategy import new_folder
+from panelforge.plans.daily import FEATURES, calendar, norm_fit_transform, norm_stats, panel
+from panelforge.streaming import scores as score_streaming
+from panelforge.sources.tables import read_table
 
 INST = "instrument"
 KEYS = [INST, "trade_date"]
@@ -106,8 +110,6 @@ def cov_shrink(spark: SparkSession, data_dir: str, year: int = 2024, window: int
     return risk.ledoit_wolf(risk.pair_covariance(centred, window), centred, window)
 
 
-
-
 def model_compare(spark: SparkSession, data_dir: str) -> DataFrame:
     """Linear, forest and boosted-tree candidates ranked on the validation segment."""
     rows = _complete(spark, data_dir)
@@ -117,3 +119,34 @@ def model_compare(spark: SparkSession, data_dir: str) -> DataFrame:
 def cov_factor(spark: SparkSession, data_dir: str, year: int = 2024, window: int = risk.DEFAULT_WINDOW, n_factors: int = 5) -> DataFrame:
     """Principal-component risk model at month ends: exposures, factor variance, specific variance."""
     return risk.pca_risk_model(_centred(spark, data_dir, year, window), window, n_factors)
+
+
+def rolling_risk_model(
+    spark: SparkSession, data_dir: str, index: str = "IDX300", window: int = risk.DEFAULT_WINDOW, n_factors: int = 10
+) -> DataFrame:
+    """Principal-component risk model of the index members for every trading date with a full window.
+
+    Returns are clipped per member to their 2.5% and 97.5% window quantiles;
+    the output holds exposures, the factor covariance and specific risk.
+    """
+    cal = calendar(spark, data_dir)
+    spans = read_table(spark, data_dir, "index_spans").where(F.col("index_code") == index)
+    members = expand_spans(spans, cal).select(INST, "trade_date", "t")
+    chg = cleaning.daily_change(panel(spark, data_dir))
+    return risk.rolling_factor_risk(chg, members, window, n_factors)
+
+
+def stream_scores(spark: SparkSession, data_dir: str, files_per_period: int = 4) -> DataFrame:
+    """Features and linear-model scores emitted by the streaming scorer as the bar history arrives year by year.
+
+    The stored linear model and normalisation statistics (a few numbers per
+    feature) are fitted in batch; the adjusted bars are landed one year at a
+    time and the scorer keeps each instrument's recent bars as state.
+    """
+    coefs = {r["feature"]: r["coef"] for r in model_linear(spark, data_dir).collect()}
+    stats = {r["feature"]: (r["mean"], r["std"]) for r in norm_stats(spark, data_dir).collect()}
+    root = new_folder(spark, "stream-scores")
+    bars = panel(spark, data_dir).select(INST, "trade_date", "t", "adj_close", "adj_volume")
+    landing = f"{root}/landing"
+    score_streaming.replay_by_period(bars, landing, files_per_period)
+    return score_streaming.stream_scores(spark, landing, root, stats, coefs, files_per_period)

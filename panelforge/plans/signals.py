@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from panelforge.operators import indicators, labels, portfolio, signals
+from panelforge.operators import cleaning, indicators, labels, portfolio, risk, signals, strategy
+from panelforge.operators.pit import spread_to_days
 from panelforge.plans.daily import calendar, clean_bars, panel
 from panelforge.plans.universe import tradability_flags
 from panelforge.sources.tables import read_table
@@ -131,16 +133,8 @@ def order_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
     return portfolio.order_capacity(_orders(spark, data_dir), panel(spark, data_dir), flags)
 
 
-
-
-
 def batch_optimal_weights(spark: SparkSession, data_dir: str, k: int = 30, window: int = 60) -> DataFrame:
     """Long-only optimal weights among each model's top ``k`` names per day."""
-    from pyspark.sql import Window
-    from pyspark.sql import functions as F
-
-    from panelforge.operators import cleaning, risk
-
     cal = calendar(spark, data_dir)
     s = signals.valid_scores(_scores(spark, data_dir)).join(cal, "trade_date")
     w = Window.partitionBy("model", "trade_date").orderBy(F.col("score").desc(), F.col("instrument"))
@@ -171,3 +165,10 @@ def rebalance_orders(spark: SparkSession, data_dir: str, k: int = 50) -> DataFra
     ).join(days, ["portfolio", "trade_date"], "left_semi")
     prices = clean_bars(spark, data_dir).select("instrument", "trade_date", "close")
     return portfolio.rebalance_orders(targets, pos, prices, capital)
+
+
+def topk_dropout_trades(spark: SparkSession, data_dir: str, topk: int = 50, n_drop: int = 5) -> DataFrame:
+    """Daily sell and buy lists of a top-``topk`` portfolio per model that replaces at most ``n_drop`` names a day."""
+    folder = strategy.new_folder(spark, "topk-dropout")
+    scores = signals.valid_scores(_scores(spark, data_dir))
+    return strategy.topk_dropout_trades(scores, calendar(spark, data_dir), folder, topk, n_drop)
