@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelforge.operators import cleaning, datasets, labels, models, risk
+from panelforge.operators import cleaning, datasets, ensemble, labels, models, risk
 from panelforge.operators.calendars import rolling_folds as fold_table
 from panelforge.operators.signals import SEGMENTS
 from panelforge.operators.universe import expand_spans
@@ -150,3 +150,12 @@ def stream_scores(spark: SparkSession, data_dir: str, files_per_period: int = 4)
     landing = f"{root}/landing"
     score_streaming.replay_by_period(bars, landing, files_per_period)
     return score_streaming.stream_scores(spark, landing, root, stats, coefs, files_per_period)
+
+
+def model_double_ensemble(spark: SparkSession, data_dir: str, num_models: int = 6) -> DataFrame:
+    """Double ensemble of boosted trees trained on the train segment; averaged scores for the test segment."""
+    rows = _complete(spark, data_dir)
+    subs, subsets = ensemble.fit_double_ensemble(_segment(rows, "train"), FEATURES, num_models=num_models)
+    feats = norm_fit_transform(spark, data_dir).join(_labels(spark, data_dir).select(*KEYS, "label"), KEYS, "left")
+    test = _segment(feats, "test").where(models.all_finite(FEATURES))
+    return ensemble.score_double_ensemble(subs, subsets, test).select(INST, "trade_date", "score", "label")
