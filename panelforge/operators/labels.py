@@ -29,3 +29,25 @@ def label_excess_binary(labels: DataFrame) -> DataFrame:
     ok = labels.where(finite("label"))
     m = F.avg("label").over(Window.partitionBy("trade_date"))
     return ok.select(INST, "trade_date", F.when(F.col("label") >= m, 1).otherwise(0).cast("int").alias("y"))
+
+
+def label_variants(panel: DataFrame, h: int = 5) -> DataFrame:
+    """Other training targets over ``h`` rows: the return from ``t`` to ``t + h``, its direction, forward volatility.
+
+    ``direction`` is 1 for a positive return and 0 otherwise (missing with the
+    return); ``fwd_vol`` is the sample standard deviation of the daily returns
+    of rows ``t + 1 .. t + h``.
+    """
+    w = ordered(INST, "t")
+    ret = div(F.lead("adj_close", h).over(w), F.col("adj_close")) - 1
+    daily = div(F.col("adj_close"), F.lag("adj_close").over(w)) - 1
+    ahead = ordered(INST, "t").rowsBetween(1, h)
+    staged = panel.withColumn("__r", F.when(finite(daily), daily))
+    return staged.select(
+        INST,
+        "trade_date",
+        "t",
+        ret.alias("fwd_return"),
+        F.when(finite(ret), F.when(ret > 0, 1).otherwise(0)).cast("int").alias("direction"),
+        F.stddev_samp("__r").over(ahead).alias("fwd_vol"),
+    )
