@@ -343,3 +343,71 @@ def rolling_factor_risk(
         .cogroup(m.groupBy("g"))
         .applyInPandas(lambda a, b: _rolling_chunk(a, b, window, n_factors, lower, upper), ROLLING_SCHEMA)
     )
+
+
+def oas(pairs: DataFrame, window: int = DEFAULT_WINDOW, published: bool = False) -> DataFrame:
+    """Oracle-approximating shrinkage of the sample covariance toward ``mu * I``.
+
+    With ``p`` instruments, ``n = window`` observations, ``tr(S)^2`` and
+    ``tr(S^2)`` (both sums over the pair table), the default intensity is
+    ``(1 - 2/p)(tr(S^2) + tr(S)^2) / ((n + 1 - 2/p)(tr(S^2) + tr(S)^2 / p))``,
+    not clipped - the form the source platform uses.  ``published=True`` uses
+    the form of Chen et al. (2010): ``((1 - 2/p) tr(S^2) + tr(S)^2) /
+    ((n + 1 - 2/p)(tr(S^2) - tr(S)^2 / p))``, clipped to at most 1.
+    """
+    diag = F.col("i") == F.col("j")
+    stats = pairs.groupBy("asof").agg(
+        F.count_if(diag).alias("p"),
+        F.sum(F.when(diag, F.col("cov"))).alias("trace"),
+        F.sum(F.when(diag, F.col("cov") ** 2).otherwise(2 * F.col("cov") ** 2)).alias("tr_s2"),
+    )
+    p, tr, tr_s2 = F.col("p").cast("double"), F.col("trace"), F.col("tr_s2")
+    tr2 = tr * tr
+    if published:
+        alpha = F.least(F.lit(1.0), F.try_divide((1 - 2 / p) * tr_s2 + tr2, (window + 1 - 2 / p) * (tr_s2 - tr2 / p)))
+    else:
+        alpha = F.try_divide((1 - 2 / p) * (tr_s2 + tr2), (window + 1 - 2 / p) * (tr_s2 + tr2 / p))
+    params = broadcast_if_small(stats.select("asof", (tr / p).alias("mu"), F.coalesce(alpha, F.lit(0.0)).alias("alpha")))
+    j = pairs.join(params, "asof")
+    shrunk = (1 - F.col("alpha")) * F.col("cov") + F.when(diag, F.col("alpha") * F.col("mu")).otherwise(0.0)
+    return j.select("asof", "i", "j", shrunk.alias("cov"), "alpha")
+
+
+def active_risk(weights: DataFrame, bench: DataFrame, exposures: DataFrame, scores: DataFrame | None = None) -> DataFrame:
+    """Active weight, factor exposure, expected excess return and tracking variance for given weights.
+
+    ``weights`` and ``bench`` are (trade_date, instrument, weight); the risk
+    model is the long table of ``rolling_factor_risk`` (exposure, factor_cov
+    and specific_risk rows).  Tracking variance is ``x' F C F' x +
+    sum(d_i^2 x_i^2)`` for the active weights ``x``, computed as joins and
+    sums: first the active factor exposure ``F' x`` per factor, then the
+    quadratic form over the (small) factor covariance.
+    """
+    w = weights.select("trade_date", INST, F.col("weight").alias("w"))
+    b = bench.select("trade_date", INST, F.col("weight").alias("wb"))
+    act = w.join(b, ["trade_date", INST], "full").select(
+        "trade_date", INST, (F.coalesce("w", F.lit(0.0)) - F.coalesce("wb", F.lit(0.0))).alias("active")
+    )
+    expo = exposures.where(F.col("kind") == "exposure").select("trade_date", INST, F.col("i").alias("factor"), F.col("value").alias("e"))
+    fexp = act.join(expo, ["trade_date", INST]).groupBy("trade_date", "factor").agg(F.sum(F.col("active") * F.col("e")).alias("fx"))
+    cov = exposures.where(F.col("kind") == "factor_cov").select("trade_date", F.col("i").alias("factor"), F.col("j").alias("other"), F.col("value").alias("c"))
+    quad = (
+        fexp.join(cov, ["trade_date", "factor"])
+        .join(fexp.select("trade_date", F.col("factor").alias("other"), F.col("fx").alias("fy")), ["trade_date", "other"])
+        .groupBy("trade_date")
+        .agg(F.sum(F.col("fx") * F.col("c") * F.col("fy")).alias("factor_var"))
+    )
+    spec = exposures.where(F.col("kind") == "specific_risk").select("trade_date", INST, F.col("value").alias("d"))
+    sv = act.join(spec, ["trade_date", INST]).groupBy("trade_date").agg(
+        F.sum((F.col("d") * F.col("active")) ** 2).alias("specific_var")
+    )
+    out = act.groupBy("trade_date").agg(F.sum(F.abs("active")).alias("gross_active")).join(quad, "trade_date", "left").join(
+        sv, "trade_date", "left"
+    )
+    if scores is not None:
+        er = act.join(scores.select("trade_date", INST, "score"), ["trade_date", INST]).groupBy("trade_date").agg(
+            F.sum(F.col("active") * F.col("score")).alias("expected_excess")
+        )
+        out = out.join(er, "trade_date", "left")
+    tv = F.coalesce(F.col("factor_var"), F.lit(0.0)) + F.coalesce(F.col("specific_var"), F.lit(0.0))
+    return out.withColumn("tracking_var", tv)

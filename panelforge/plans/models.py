@@ -94,19 +94,19 @@ def update_labels(spark: SparkSession, data_dir: str, from_date: str = "2024-06-
     )
 
 
-def _centred(spark: SparkSession, data_dir: str, year: int, window: int) -> DataFrame:
+def centred_returns(spark: SparkSession, data_dir: str, year: int, window: int) -> DataFrame:
     chg = cleaning.daily_change(panel(spark, data_dir))
     return risk.window_returns(chg, risk.month_end_dates(calendar(spark, data_dir), year), window)
 
 
 def cov_sample(spark: SparkSession, data_dir: str, year: int = 2024, window: int = risk.DEFAULT_WINDOW) -> DataFrame:
     """Population covariance of daily returns over trailing windows at month ends."""
-    return risk.pair_covariance(_centred(spark, data_dir, year, window), window)
+    return risk.pair_covariance(centred_returns(spark, data_dir, year, window), window)
 
 
 def cov_shrink(spark: SparkSession, data_dir: str, year: int = 2024, window: int = risk.DEFAULT_WINDOW) -> DataFrame:
     """Ledoit-Wolf shrunk covariance toward a constant-variance target."""
-    centred = _centred(spark, data_dir, year, window)
+    centred = centred_returns(spark, data_dir, year, window)
     return risk.ledoit_wolf(risk.pair_covariance(centred, window), centred, window)
 
 
@@ -118,7 +118,7 @@ def model_compare(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cov_factor(spark: SparkSession, data_dir: str, year: int = 2024, window: int = risk.DEFAULT_WINDOW, n_factors: int = 5) -> DataFrame:
     """Principal-component risk model at month ends: exposures, factor variance, specific variance."""
-    return risk.pca_risk_model(_centred(spark, data_dir, year, window), window, n_factors)
+    return risk.pca_risk_model(centred_returns(spark, data_dir, year, window), window, n_factors)
 
 
 def rolling_risk_model(
