@@ -21,6 +21,8 @@ VOLUME_JUMP = 3.0
 MAX_GAP_DAYS = 7
 # Relative and absolute tolerance for matching a stored value to its source.
 RTOL, ATOL = 1e-5, 1e-8
+# Relative rank error of sketched quantiles is about 1 / QUANTILE_ACCURACY.
+QUANTILE_ACCURACY = 10_000
 
 
 def _unpivot(df: DataFrame, keys: list[str], cols: list[str], name: str = "field", value: str = "value") -> DataFrame:
@@ -162,3 +164,85 @@ def reconcile_tables(source: DataFrame, stored: DataFrame) -> DataFrame:
         F.count_if(F.col("in_a").isNull()).alias("only_stored"),
         F.sum(mism).cast("long").alias("mismatched"),
     )
+
+
+def check_columns(bars: DataFrame, key: str = "symbol") -> DataFrame:
+    """Per code, the OHLCV columns that are entirely missing and whether the adjustment is absent.
+
+    A column counts as missing for a code when none of its rows has a value;
+    the adjustment (``adj_close``) likewise.  Only codes with a finding are
+    returned, with the missing columns listed in order.
+    """
+    cols = ["open", "high", "low", "close", "volume"]
+    counts = bars.groupBy(key).agg(*[F.count(c).alias(f"n_{c}") for c in [*cols, "adj_close"]])
+    missing = F.filter(
+        F.array(*[F.when(F.col(f"n_{c}") == 0, F.lit(c)) for c in cols]), lambda x: x.isNotNull()
+    )
+    no_factor = F.col("n_adj_close") == 0
+    return counts.select(key, missing.alias("missing_columns"), no_factor.alias("factor_missing")).where(
+        (F.size("missing_columns") > 0) | F.col("factor_missing")
+    )
+
+
+def profile_distinct(df: DataFrame, cols: list[str], date: str = "trade_date") -> DataFrame:
+    """Distinct values per date and field, counting a missing value (NULL or NaN) as one more value.
+
+    Fields are unpivoted first, so each (date, field, value) is deduplicated
+    map-side before the count; no per-column distinct aggregate is expanded.
+    """
+    long = _unpivot(df, [date], cols).withColumn("value", F.nanvl(F.col("value"), F.lit(None).cast("double")))
+    distinct = long.select(date, "field", "value").distinct()
+    return distinct.groupBy(date, "field").agg(
+        F.count("value").alias("n_values"),
+        F.max(F.col("value").isNull().cast("int")).cast("boolean").alias("has_missing"),
+    ).select(date, "field", (F.col("n_values") + F.col("has_missing").cast("int")).alias("n_distinct"), "has_missing")
+
+
+def profile_histogram(df: DataFrame, cols: list[str], bins: int = 20) -> DataFrame:
+    """Equal-width histogram of each field's finite values over its own [min, max].
+
+    Two aggregates: the per-field range (one row per field, broadcast) and
+    the per-(field, bin) counts.  A field with a single value puts all rows
+    in bin 1.  Output: field, bin, lower, upper, count.
+    """
+    long = _unpivot(df, [], cols).where(finite(F.col("value")))
+    ranges = long.groupBy("field").agg(F.min("value").alias("lo"), F.max("value").alias("hi"))
+    width = (F.col("hi") - F.col("lo")) / bins
+    b = F.when(F.col("hi") > F.col("lo"), F.least(F.width_bucket("value", "lo", "hi", F.lit(bins)), F.lit(bins))).otherwise(1)
+    counted = long.join(F.broadcast(ranges), "field").groupBy("field", "lo", "hi", b.alias("bin")).agg(F.count(F.lit(1)).alias("count"))
+    return counted.select(
+        "field",
+        F.col("bin").cast("int").alias("bin"),
+        (F.col("lo") + (F.col("bin") - 1) * width).alias("lower"),
+        (F.col("lo") + F.col("bin") * width).alias("upper"),
+        "count",
+    )
+
+
+def prediction_profile(scores: DataFrame, value: str = "score", keys=("model",)) -> DataFrame:
+    """Score moments and quartiles overall, per date and per instrument, in one grouping-sets pass.
+
+    ``level`` says which grouping a row belongs to (``all``, ``date`` or
+    ``instrument``); the other grouping column is NULL there.
+    """
+    v = F.col(value)
+    ok = scores.where(finite(v))
+    aggs = [
+        F.count(v).alias("n"),
+        F.avg(v).alias("mean"),
+        F.stddev_samp(v).alias("std"),
+        F.skewness(v).alias("skew"),
+        F.kurtosis(v).alias("kurt"),
+        F.min(v).alias("min"),
+        F.percentile_approx(v, [0.25, 0.5, 0.75], QUANTILE_ACCURACY).alias("q"),
+        F.max(v).alias("max"),
+    ]
+    cols = [*keys, "trade_date", INST]
+    # Quartiles come from a mergeable sketch: the overall level spans every
+    # row of a model, which an exact percentile would buffer in one task.
+    g = ok.groupingSets([list(keys), [*keys, "trade_date"], [*keys, INST]], *cols).agg(*aggs, F.grouping_id().alias("gid"))
+    # grouping_id bits: trade_date is 2, instrument is 1 (set when aggregated away).
+    level = F.when(F.col("gid") == 3, "all").when(F.col("gid") == 1, "date").otherwise("instrument")
+    return g.select(level.alias("level"), *cols, "n", "mean", "std", "skew", "kurt", "min",
+        F.col("q")[0].alias("q25"), F.col("q")[1].alias("median"), F.col("q")[2].alias("q75"), "max",
+    )
