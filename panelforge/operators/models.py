@@ -72,12 +72,13 @@ def all_finite(names: list[str]) -> Column:
     return ok
 
 
-def walk_forward_linear(rows: DataFrame, folds: DataFrame, names: list[str]) -> DataFrame:
-    """Fit one least-squares model per fold on its training dates and score its test dates.
+def fold_coefficients(rows: DataFrame, folds: DataFrame, names: list[str]) -> DataFrame:
+    """Least-squares coefficients of each fold, fitted on its (expanding) training dates.
 
     Per-date Gram matrices are summed cumulatively over dates; each fold's
-    fit is the running sum at its training end.  The fold table (a handful of
-    rows) is broadcast to score test rows by date range.
+    fit is the running sum at its training end, so no training row is copied
+    once per fold.  The running sum is over one row per date (a calendar-sized
+    table).  Returns ``(fold, train_end, b_<feature>...)``.
     """
     train_rows = rows.where(finite("label") & all_finite(names))
     per_date = train_rows.groupBy("trade_date").agg(*_gram_aggs(names))
@@ -87,23 +88,74 @@ def walk_forward_linear(rows: DataFrame, folds: DataFrame, names: list[str]) ->
     train_ends = folds.where(F.col("segment") == "train").select("fold", F.col("end_date").alias("train_end"))
     at_end = cum.join(
         train_ends, cum["trade_date"] <= train_ends["train_end"]
-    ).groupBy("fold").agg(F.max(F.struct("trade_date", *stat_cols)).alias("s"))
-    fitted = at_end.select("fold", "s.*").collect()
-    spark = rows.sparkSession
-    coef_rows = []
-    for r in fitted:
-        sol = _solve(r, names)
-        coef_rows.append((int(r["fold"]), *[float(x) for x in sol]))
-    coefs = spark.createDataFrame(coef_rows, "fold int, " + ", ".join(f"b_{n} double" for n in names))
+    ).groupBy("fold", "train_end").agg(F.max(F.struct("trade_date", *stat_cols)).alias("s"))
+    fitted = at_end.select("fold", "train_end", "s.*").collect()
+    coef_rows = [(int(r["fold"]), r["train_end"], *[float(x) for x in _solve(r, names)]) for r in fitted]
+    schema = "fold int, train_end date, " + ", ".join(f"b_{n} double" for n in names)
+    return rows.sparkSession.createDataFrame(coef_rows, schema)
+
+
+def fold_score(names: list[str]) -> Column:
+    """Linear score from the ``b_<feature>`` columns of a joined coefficient row."""
+    score = F.lit(0.0)
+    for n in names:
+        score = score + F.col(n) * F.col(f"b_{n}")
+    return score
+
+
+def walk_forward_linear(rows: DataFrame, folds: DataFrame, names: list[str]) -> DataFrame:
+    """Fit one least-squares model per fold on its training dates and score its test dates.
+
+    The fold table (a handful of rows) is broadcast to score test rows by
+    date range.
+    """
+    coefs = fold_coefficients(rows, folds, names).drop("train_end")
     tests = folds.where(F.col("segment") == "test").select("fold", "start_date", "end_date").join(coefs, "fold")
     tests = broadcast_if_small(tests)
     scored = rows.where(all_finite(names)).join(
         tests, F.col("trade_date").between(F.col("start_date"), F.col("end_date"))
     )
-    score = F.lit(0.0)
-    for n in names:
-        score = score + F.col(n) * F.col(f"b_{n}")
-    return scored.select("fold", INST, "trade_date", score.alias("score"))
+    return scored.select("fold", INST, "trade_date", fold_score(names).alias("score"))
+
+
+def nnls_from_gram(xtx: np.ndarray, xty: np.ndarray, iters: int = 100_000, tol: float = 1e-13) -> np.ndarray:
+    """Non-negative least squares from the normal equations, by cyclic coordinate descent.
+
+    Minimises ``b'Gb/2 - c'b`` over ``b >= 0``; each step solves one
+    coordinate exactly and clips it at 0, which converges for a positive
+    semi-definite ``G``.  Columns with a zero diagonal get 0.
+    """
+    k = len(xty)
+    b = np.zeros(k)
+    for _ in range(iters):
+        change = 0.0
+        for j in range(k):
+            if xtx[j, j] <= 0:
+                continue
+            new = max(0.0, b[j] - (xtx[j] @ b - xty[j]) / xtx[j, j])
+            change = max(change, abs(new - b[j]))
+            b[j] = new
+        if change <= tol * max(1.0, float(np.abs(b).max())):
+            break
+    return b
+
+
+def fit_nnls(rows: DataFrame, names: list[str], label: str = "label") -> DataFrame:
+    """No-intercept least squares with non-negative coefficients.
+
+    The Gram matrix is one Spark aggregate; the k x k problem is solved on
+    the driver.  Returns ``(feature, coef, n_train)``.
+    """
+    g = rows.agg(*_gram_aggs(names, label)).first()
+    k = len(names)
+    xtx, xty = np.zeros((k, k)), np.zeros(k)
+    for i, a in enumerate(names):
+        for j in range(i, k):
+            xtx[i, j] = xtx[j, i] = g[f"xx_{a}__{names[j]}"] or 0.0
+        xty[i] = g[f"xy_{a}"] or 0.0
+    coef = nnls_from_gram(xtx, xty) if g["n"] else np.full(k, np.nan)
+    data = [(n, float(c), int(g["n"])) for n, c in zip(names, coef)]
+    return rows.sparkSession.createDataFrame(data, "feature string, coef double, n_train bigint")
 
 
 def _assemble(df: DataFrame, names: list[str]) -> DataFrame:

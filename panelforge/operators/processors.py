@@ -13,6 +13,8 @@ universe; per-instrument ones by instrument, a group bounded by the calendar.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -302,3 +304,52 @@ def feature_matrix(df: DataFrame, features: list[str], out: str = "features") ->
 
     clean = df.withColumns({f: F.when(finite(f), F.col(f)).otherwise(F.lit(0.0)) for f in features})
     return VectorAssembler(inputCols=features, outputCol=out).transform(clean)
+
+
+# ---------------------------------------------------------------- family transforms and pipelines
+FAMILY_TRANSFORMS = {
+    "root": lambda c: F.signum(c) * F.sqrt(F.abs(c)),
+    "log": lambda c: F.signum(c) * F.log1p(F.abs(c)),
+    "exp": lambda c: F.expm1(c),
+}
+# Robust z-scores beyond +-SQUEEZE_FROM are squeezed into SQUEEZE_FROM..SQUEEZE_TO.
+SQUEEZE_FROM, SQUEEZE_TO = 3.0, 3.5
+
+
+def cs_family_norm(df: DataFrame, families: dict[str, list[str]], keys: list[str], date: str = DATE) -> DataFrame:
+    """Per-family transform (signed root, signed log, exp), then a per-date robust z-score with squeezed tails.
+
+    Within each date, values beyond +-3 are mapped linearly from (3, max]
+    onto (3, 3.5] (and likewise below -3), so extremes keep their order but
+    cannot dominate.  Median, MAD, max and min are window aggregates over the
+    date's cross-section.
+    """
+    features = [f for cols in families.values() for f in cols]
+    transformed = df.select(*keys, *[FAMILY_TRANSFORMS[fam](_finite_or_null(f)).alias(f) for fam, cols in families.items() for f in cols])
+    z = cs_robust_zscore(transformed, features, keys, clip=False, date=date)
+    day = Window.partitionBy(date)
+    out = []
+    for f in features:
+        c = F.col(f)
+        hi, lo = F.max(c).over(day), F.min(c).over(day)
+        span = SQUEEZE_TO - SQUEEZE_FROM
+        up = SQUEEZE_FROM + span * F.try_divide(c - SQUEEZE_FROM, hi - SQUEEZE_FROM)
+        down = -SQUEEZE_FROM - span * F.try_divide(-SQUEEZE_FROM - c, -SQUEEZE_FROM - lo)
+        out.append(F.when(c > SQUEEZE_FROM, up).when(c < -SQUEEZE_FROM, down).otherwise(c).alias(f))
+    return z.select(*keys, *out)
+
+
+def processor_pipeline(raw: DataFrame, infer_steps: list, learn_steps: list, mode: str = "append") -> dict[str, DataFrame]:
+    """Raw, inference and learning views of a dataset.
+
+    Each step is a ``DataFrame -> DataFrame`` function (the processors of
+    this module with their arguments bound).  The inference view applies
+    ``infer_steps`` to the raw rows; the learning view applies
+    ``learn_steps`` after them (``mode='append'``) or to the raw rows alone
+    (``mode='independent'``).  Steps are lazy transforms, so shared prefixes
+    are planned once per action.
+    """
+    infer = reduce(lambda df, step: step(df), infer_steps, raw)
+    start = infer if mode == "append" else raw
+    learn = reduce(lambda df, step: step(df), learn_steps, start)
+    return {"raw": raw, "infer": infer, "learn": learn}
