@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelforge.functions.arith import null_if_not_finite
 from panelforge.operators.calendars import minute_calendar
 from panelforge.operators.ticks import US, micros_of_day, session_bucket, trunc
 
@@ -316,3 +317,41 @@ def factors_intraday(grid: DataFrame, daily: DataFrame, volume_days: int = 30) -
     pw = Window.partitionBy(INST, "idx").orderBy("trade_date")
     yday = F.try_divide(F.lag("close").over(pw), F.col("close_2")).alias("close_1d")
     return staged.select(*DAY, "idx", "open_0", "high_0", "low_0", "close_0", "volume_0", yday)
+
+
+QUOTE_FIELDS = ["bid1", "ask1", "bid_size1", "ask_size1"]
+
+
+def quote_minutes(events: DataFrame) -> DataFrame:
+    """Top of book at the end of each minute: the quote of the minute's last event (by ts, tick_id)."""
+    last = F.max_by(F.struct(*QUOTE_FIELDS), F.struct("ts", "tick_id"))
+    g = events.where(F.col("bid1").isNotNull() | F.col("ask1").isNotNull()).groupBy(INST, trunc("MINUTE", F.col("ts")).alias("bucket"))
+    return g.agg(last.alias("q")).select(INST, "bucket", "q.*")
+
+
+def factors_quotes(grid: DataFrame, quotes: DataFrame, daily: DataFrame, volume_days: int = 30) -> DataFrame:
+    """The minute price and volume features plus bid, ask and depth features, with infinity guards.
+
+    Quotes are forward-filled within the day; bid and ask are scaled by the
+    previous daily close like the prices, depth sizes by the mean minute
+    traded volume of the previous ``volume_days`` days.  Any infinite or NaN
+    ratio (a zero close or zero mean volume) becomes NULL.
+    """
+    q = with_day(quotes, "bucket").withColumnRenamed("bucket", "minute_ts")
+    g = grid.join(q, [*DAY, "minute_ts"], "left")
+    filled = g.withColumns({c: _ffill(c) for c in QUOTE_FIELDS})
+    base = factors_intraday(filled, daily, volume_days)
+    dw = Window.partitionBy(INST).orderBy("trade_date")
+    d = daily.select(*DAY, F.lag("adj_close", 1).over(dw).alias("close_1"))
+    vol_day = filled.groupBy(*DAY).agg(F.sum(F.coalesce("volume", F.lit(0))).alias("vs"), F.count(F.lit(1)).alias("vn"))
+    vw = Window.partitionBy(INST).orderBy("trade_date").rowsBetween(-volume_days, -1)
+    vmean = vol_day.select(*DAY, F.try_divide(F.sum("vs").over(vw), F.sum("vn").over(vw)).alias("vol_mean"))
+    qf = filled.join(d, DAY, "left").join(vmean, DAY, "left").select(
+        *DAY, "idx",
+        null_if_not_finite(F.try_divide(F.col("bid1"), F.col("close_1"))).alias("bid_0"),
+        null_if_not_finite(F.try_divide(F.col("ask1"), F.col("close_1"))).alias("ask_0"),
+        null_if_not_finite(F.try_divide(F.col("bid_size1"), F.col("vol_mean"))).alias("bid_size_0"),
+        null_if_not_finite(F.try_divide(F.col("ask_size1"), F.col("vol_mean"))).alias("ask_size_0"),
+    )
+    guarded = base.select(*DAY, "idx", *[null_if_not_finite(F.col(c)).alias(c) for c in base.columns if c not in (*DAY, "idx")])
+    return guarded.join(qf, [*DAY, "idx"])

@@ -79,3 +79,9 @@ def day_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def factors_intraday(spark: SparkSession, data_dir: str) -> DataFrame:
     return intraday.factors_intraday(_grid(spark, data_dir), panel(spark, data_dir))
+
+
+def factors_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    events = ticks.ingest_ticks(read_table(spark, data_dir, "ticks"), with_sizes=True)
+    grid = intraday.minute_grid(ticks.minute_bars(events), calendar(spark, data_dir))
+    return intraday.factors_quotes(grid, intraday.quote_minutes(events), panel(spark, data_dir))

@@ -7,6 +7,7 @@ import math
 
 import numpy as np
 import pandas as pd
+from pyspark.sql import functions as F
 
 from panelforge.operators import intraday
 
@@ -122,3 +123,26 @@ def test_day_vectors_shape_and_previous_day(spark):
     assert len(v) == 12 and all(len(x) == 240 for x in v)
     assert v[3][5] == 1.0 + 5 and v[9][5] == 2.0 + 5
     assert out[dt.date(2024, 12, 19)][0] is None
+
+
+def test_factors_quotes_fill_and_guard(spark):
+    d0, d1 = dt.date(2024, 12, 19), DAY
+    cal = _calendar(spark)
+    bars = _bars(spark, [("A", 0, 10.0, 100), ("A", 3, 11.0, 50)]).unionByName(
+        spark.createDataFrame(
+            [("A", dt.datetime(2024, 12, 19, 9, 30), 9.0, 9.0, 9.0, 9.0, 9.0, 10, 1)],
+            "instrument string, bucket timestamp_ntz, open double, high double, low double, close double, vwap double, volume long, n_trades long",
+        )
+    )
+    grid = intraday.minute_grid(bars, cal)
+    quotes = spark.createDataFrame(
+        [("A", T0, 9.9, 10.1, 300, 200), ("A", T0 + dt.timedelta(minutes=2), 10.9, 11.1, 0, 400)],
+        "instrument string, bucket timestamp_ntz, bid1 double, ask1 double, bid_size1 long, ask_size1 long",
+    )
+    # The previous close of DAY is 0: every ratio to it must come out missing, not infinite.
+    daily = spark.createDataFrame([("A", d0, 0.0, 10.0), ("A", d1, 11.0, 150.0)], "instrument string, trade_date date, adj_close double, adj_volume double")
+    out = intraday.factors_quotes(grid, quotes, daily).where(F.col("trade_date") == d1).orderBy("idx").toPandas()
+    assert out.bid_0.isna().all() and out.close_0.isna().all()
+    # Depth is forward-filled: minute 1 still shows the 09:30 quote; the mean minute volume of the day before is 10 / 240.
+    assert math.isclose(out.bid_size_0.iloc[1], 300 / (10 / 240))
+    assert out.bid_size_0.iloc[2] == 0.0 and math.isclose(out.ask_size_0.iloc[5], 400 / (10 / 240))
