@@ -176,3 +176,36 @@ def drop_invalid_bars(bars: DataFrame, max_amplitude: float = MAX_AMPLITUDE) ->
     amp = F.col("amplitude").cast("double")
     sane = amp.isNull() | (F.abs(amp) <= max_amplitude)
     return bars.where(present & positive & consistent & sane)
+
+
+# Columns of a per-instrument bar file, as written by a vendor export.
+BAR_FILE_SCHEMA = (
+    "trade_date date, open double, high double, low double, close double, volume long, amount double, adj_close double"
+)
+# Default: the symbol is the file name without its extension.
+FILE_SYMBOL_PATTERN = r"([^/]+?)(?:\.[A-Za-z0-9]+)?$"
+
+
+def scan_bar_files(
+    spark,
+    path: str,
+    fmt: str = "csv",
+    schema: str = BAR_FILE_SCHEMA,
+    symbol_pattern: str = FILE_SYMBOL_PATTERN,
+    include: list[str] | None = None,
+    exclude: list[str] | None = None,
+) -> DataFrame:
+    """Read a folder of per-instrument bar files; the symbol comes from each file's path.
+
+    Files are found recursively (no partition inference), read with the
+    declared schema, and the symbol is the first group of ``symbol_pattern``
+    matched against the file path (``_metadata.file_path``).  ``include``
+    keeps only the named fields, ``exclude`` drops them.
+    """
+    reader = spark.read.schema(schema).option("recursiveFileLookup", "true")
+    if fmt == "csv":
+        reader = reader.option("header", "true")
+    raw = reader.format(fmt).load(path)
+    symbol = F.regexp_extract(F.col("_metadata.file_path"), symbol_pattern, 1)
+    fields = [c for c in raw.columns if (include is None or c in include) and c not in (exclude or [])]
+    return raw.select(symbol.alias("symbol"), *fields)

@@ -218,3 +218,15 @@ def test_check_columns_reports_all_null_columns(spark):
     df = df.withColumn("low", F.col("open")).withColumn("close", F.col("open")).withColumn("volume", F.lit(1))
     out = quality.check_columns(df).collect()
     assert [(r.symbol, r.missing_columns, r.factor_missing) for r in out] == [("600001", ["high"], False)]
+
+
+def test_scan_bar_files_symbol_from_file_name(spark, tmp_path):
+    # Two made-up vendor files, one per code, plus a nested folder.
+    (tmp_path / "600017.csv").write_text("trade_date,open,high,low,close,volume,amount,adj_close\n2024-01-02,1,2,0.5,1.5,100,150,3.0\n")
+    (tmp_path / "sub").mkdir()
+    (tmp_path / "sub" / "000001.csv").write_text("trade_date,open,high,low,close,volume,amount,adj_close\n2024-01-02,5,5,5,5,0,,\n2024-01-03,x,6,4,5,10,50,5\n")
+    df = scans.scan_bar_files(spark, str(tmp_path), exclude=["amount"])
+    got = sorted((r.symbol, r.trade_date, r.open, r.volume) for r in df.collect())
+    assert got == [("000001", D(2024, 1, 2), 5.0, 0), ("000001", D(2024, 1, 3), None, 10), ("600017", D(2024, 1, 2), 1.0, 100)]
+    assert "amount" not in df.columns
+    assert scans.scan_bar_files(spark, str(tmp_path), include=["close"]).columns == ["symbol", "close"]
