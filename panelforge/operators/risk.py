@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelforge.functions.arith import finite
-from panelforge.operators.common import broadcast_if_small
+from panelforge.operators.common import broadcast_if_small, materialize
 
 INST = "instrument"
 DEFAULT_WINDOW = 240
@@ -114,6 +114,103 @@ def ledoit_wolf(pairs: DataFrame, centred: DataFrame, window: int = DEFAULT_WIND
     return j.select("asof", "i", "j", shrunk.alias("cov"), "alpha")
 
 
+# ---------------------------------------------------------------- Ledoit-Wolf toward constant correlation
+MOMENT_SCHEMA = "asof date, i string, j string, cov double, m4 double, ti double, tj double"
+
+
+def _moment_block(pdf: pd.DataFrame, window: int) -> pd.DataFrame:
+    """Covariance and fourth-moment sums of every pair of two instrument blocks (i <= j).
+
+    With centred returns A (T x a) and B (T x b): ``cov = A'B / T``,
+    ``m4 = (A^2)'(B^2) / T``, ``ti = (A^3)'B / T`` and ``tj = A'(B^3) / T``;
+    ``ti`` always belongs to the pair's first instrument ``i``.
+    """
+    asof = pdf["asof"].iloc[0]
+    ba, bb = int(pdf["ba"].iloc[0]), int(pdf["bb"].iloc[0])
+    mats = {}
+    for side in (ba, bb):
+        part = pdf[pdf["blk"] == side]
+        mats[side] = part.pivot_table(index="k", columns=INST, values="x", aggfunc="first").reindex(range(window))
+    a, b = mats[ba], mats[bb]
+    xa, xb = a.to_numpy(), b.to_numpy()
+    cov = xa.T @ xb / window
+    m4 = (xa**2).T @ (xb**2) / window
+    ti = (xa**3).T @ xb / window
+    tj = xa.T @ (xb**3) / window
+    ia, ib = np.asarray(a.columns, dtype=object), np.asarray(b.columns, dtype=object)
+    ii, jj = np.meshgrid(np.arange(len(ia)), np.arange(len(ib)), indexing="ij")
+    left, right = ia[ii.ravel()], ib[jj.ravel()]
+    c, m, t1, t2 = cov.ravel(), m4.ravel(), ti.ravel(), tj.ravel()
+    if ba == bb:
+        keep = left <= right
+        left, right, c, m, t1, t2 = left[keep], right[keep], c[keep], m[keep], t1[keep], t2[keep]
+    swap = left > right
+    return pd.DataFrame({
+        "asof": asof, "i": np.where(swap, right, left), "j": np.where(swap, left, right), "cov": c, "m4": m,
+        "ti": np.where(swap, t2, t1), "tj": np.where(swap, t1, t2),
+    })
+
+
+def pair_moments(centred: DataFrame, window: int = DEFAULT_WINDOW, block_size: int = BLOCK_SIZE) -> DataFrame:
+    """Per estimation date and pair (i <= j): covariance and the fourth-moment sums shrinkage needs.
+
+    Same block layout as ``pair_covariance``: groups are (date, block, block),
+    bounded by the block size.
+    """
+    n_max = centred.groupBy("asof").agg(F.countDistinct(INST).alias("n")).agg(F.max("n")).first()[0] or 0
+    n_blocks = max(1, math.ceil(n_max / block_size))
+    tagged = centred.withColumn("blk", F.pmod(F.xxhash64(INST), F.lit(n_blocks)).cast("int"))
+    spread = tagged.select("*", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))).alias("other")).select(
+        "asof", INST, "k", "x", "blk", F.least("blk", "other").alias("ba"), F.greatest("blk", "other").alias("bb")
+    )
+    return spread.groupBy("asof", "ba", "bb").applyInPandas(lambda pdf: _moment_block(pdf, window), MOMENT_SCHEMA)
+
+
+def ledoit_wolf_constant_correlation(moments: DataFrame, window: int = DEFAULT_WINDOW) -> DataFrame:
+    """Shrink the sample covariance toward the constant-correlation target (Ledoit and Wolf, 2004).
+
+    The target keeps the variances and sets every correlation to the mean
+    sample correlation ``r``.  The intensity ``(pi - rho) / gamma / T``,
+    clipped to [0, 1], comes from per-pair fourth moments: ``pi`` sums the
+    variances of the products ``x_i x_j``, ``rho`` their covariance with the
+    target, ``gamma`` is the squared distance to the target.  Every sum is a
+    per-date aggregate over the pair table; the per-date scalars are joined
+    back (one row per date).
+    """
+    # The pair table feeds three branches (variances, mean correlation,
+    # sums); it is written once so the block products are not recomputed.
+    moments = materialize(moments)
+    d = moments.where(F.col("i") == F.col("j")).select("asof", F.col("i").alias("k"), F.col("cov").alias("var"))
+    pairs = moments.join(d.withColumnsRenamed({"k": "i", "var": "var_i"}), ["asof", "i"]).join(
+        d.withColumnsRenamed({"k": "j", "var": "var_j"}), ["asof", "j"]
+    )
+    off = F.col("i") != F.col("j")
+    scale = F.sqrt(F.col("var_i") * F.col("var_j"))
+    rbar = pairs.groupBy("asof").agg(F.avg(F.when(off, F.try_divide(F.col("cov"), scale))).alias("rbar"))
+    # One row per estimation date: a proven small side.
+    pj = pairs.join(F.broadcast(rbar), "asof")
+    s = F.col("cov")
+    pi = F.col("m4") - s * s
+    theta_i = F.col("ti") - F.col("var_i") * s
+    theta_j = F.col("tj") - F.col("var_j") * s
+    rho_off = F.col("rbar") * (
+        F.try_divide(F.sqrt(F.col("var_j")), F.sqrt(F.col("var_i"))) * theta_i
+        + F.try_divide(F.sqrt(F.col("var_i")), F.sqrt(F.col("var_j"))) * theta_j
+    )
+    target = F.when(off, F.col("rbar") * scale).otherwise(s)
+    sums = pj.groupBy("asof").agg(
+        F.sum(F.when(off, 2 * pi).otherwise(pi)).alias("pi"),
+        F.sum(F.when(off, rho_off).otherwise(pi)).alias("rho"),
+        F.sum(F.when(off, 2 * (target - s) ** 2).otherwise(0.0)).alias("gamma"),
+    )
+    kappa = F.try_divide(F.col("pi") - F.col("rho"), F.col("gamma"))
+    delta = F.greatest(F.lit(0.0), F.least(F.lit(1.0), kappa / window))
+    params = sums.select("asof", F.coalesce(delta, F.lit(0.0)).alias("alpha"))
+    out = pj.join(F.broadcast(params), "asof")
+    shrunk = F.col("alpha") * target + (1 - F.col("alpha")) * s
+    return out.select("asof", "i", "j", shrunk.alias("cov"), "alpha")
+
+
 # ---------------------------------------------------------------- principal-component risk model
 def _block_gram(pdf: pd.DataFrame, window: int) -> pd.DataFrame:
     x = pdf.pivot_table(index="k", columns=INST, values="x", aggfunc="first").reindex(range(window)).fillna(0.0).to_numpy()

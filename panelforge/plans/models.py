@@ -110,6 +110,12 @@ def cov_shrink(spark: SparkSession, data_dir: str, year: int = 2024, window: int
     return risk.ledoit_wolf(risk.pair_covariance(centred, window), centred, window)
 
 
+def cov_ledoit_wolf(spark: SparkSession, data_dir: str, year: int = 2024, window: int = risk.DEFAULT_WINDOW) -> DataFrame:
+    """Ledoit-Wolf shrunk covariance toward the constant-correlation target, intensity from fourth moments."""
+    centred = centred_returns(spark, data_dir, year, window)
+    return risk.ledoit_wolf_constant_correlation(risk.pair_moments(centred, window), window)
+
+
 def model_compare(spark: SparkSession, data_dir: str) -> DataFrame:
     """Linear, forest and boosted-tree candidates ranked on the validation segment."""
     rows = _complete(spark, data_dir)

@@ -144,3 +144,39 @@ def test_long_only_weights_respect_constraints(spark):
         if method == "risk_parity":
             rc = w * (cov @ w)
             assert np.allclose(rc, rc.mean(), rtol=1e-6)
+
+
+def _lw_constant_correlation(x: np.ndarray):
+    """Direct full-matrix form of the constant-correlation shrinkage (ordered pairs, no blocking)."""
+    t, n = x.shape
+    s = x.T @ x / t
+    var = np.diag(s)
+    sd = np.sqrt(var)
+    r = s / np.outer(sd, sd)
+    rbar = (r.sum() - n) / (n * (n - 1))
+    f = rbar * np.outer(sd, sd)
+    np.fill_diagonal(f, var)
+    pi_mat = (x**2).T @ (x**2) / t - s**2
+    theta = (x**3).T @ x / t - var[:, None] * s
+    off = ~np.eye(n, dtype=bool)
+    rho = np.trace(pi_mat) + rbar * (np.sqrt(np.outer(1 / var, var)) * theta)[off].sum()
+    gamma = ((f - s) ** 2).sum()
+    delta = min(max((pi_mat.sum() - rho) / gamma / t, 0.0), 1.0)
+    return delta, delta * f + (1 - delta) * s
+
+
+def test_constant_correlation_shrinkage_matches_direct_formula(spark):
+    _, x = _returns(spark, window=30)
+    # A common factor with different loadings, so correlations differ from pair to pair.
+    rng = np.random.default_rng(5)
+    x = x + np.outer(rng.normal(0, 0.02, size=x.shape[0]), [-1.0, -0.5, 0.0, 0.5, 1.0, 2.0, 3.0])
+    x -= x.mean(axis=0)
+    rows = [(D(2024, 1, 31), f"I{j}", k, float(x[k, j])) for k in range(x.shape[0]) for j in range(x.shape[1])]
+    df = spark.createDataFrame(rows, "asof date, instrument string, k int, x double")
+    delta, want = _lw_constant_correlation(x)
+    for block in (2, 100):
+        got = risk.ledoit_wolf_constant_correlation(risk.pair_moments(df, window=x.shape[0], block_size=block), window=x.shape[0]).toPandas()
+        assert len(got) == x.shape[1] * (x.shape[1] + 1) // 2
+        assert abs(got.alpha.iloc[0] - delta) < 1e-10 and 0.0 < delta < 1.0
+        for r in got.itertuples():
+            assert abs(r.cov - want[int(r.i[1:]), int(r.j[1:])]) < 1e-12
