@@ -267,6 +267,63 @@ def pca_risk_model(centred: DataFrame, window: int = DEFAULT_WINDOW, n_factors:
     return expo.join(spec, ["asof", INST]).select("asof", INST, "factor", "exposure", "factor_var", "specific_var")
 
 
+# ---------------------------------------------------------------- POET: low rank plus thresholded residuals
+# SCAD thresholding constant (Fan and Li, 2001).
+SCAD_A = 3.7
+
+
+def _threshold(r, tau, method: str):
+    """Soft, hard or SCAD thresholding of a correlation ``r`` at ``tau``."""
+    a = F.abs(r)
+    soft = F.signum(r) * F.greatest(a - tau, F.lit(0.0))
+    if method == "soft":
+        return soft
+    if method == "hard":
+        return F.when(a > tau, r).otherwise(0.0)
+    mid = ((SCAD_A - 1) * r - F.signum(r) * SCAD_A * tau) / (SCAD_A - 2)
+    return F.when(a <= 2 * tau, soft).when(a <= SCAD_A * tau, mid).otherwise(r)
+
+
+def poet(centred: DataFrame, window: int = DEFAULT_WINDOW, n_factors: int = 3, thresh: float = 1.0, method: str = "soft",
+         block_size: int = BLOCK_SIZE) -> DataFrame:
+    """POET covariance (Fan, Liao and Mincheva, 2013): principal-component part plus thresholded residual covariance.
+
+    The top ``n_factors`` components come from ``pca_risk_model`` (dual, T x T
+    eigenproblem).  Residual returns subtract each instrument's rank-K fit
+    (a join with the broadcast eigenvectors, K rows per return); their pair
+    covariance uses the blocked product of ``pair_covariance``.  Residual
+    correlations off the diagonal are thresholded at
+    ``thresh * (1/sqrt(p) + sqrt(log(p) / T))`` and scaled back.
+    """
+    model = pca_risk_model(centred, window, n_factors, block_size)
+    # Exposures feed three branches; writing them once avoids re-solving the eigenproblem.
+    expo = materialize(model.select("asof", INST, "factor", "exposure", "factor_var"))
+    # Factor series: sqrt(T * lambda_j) * u_j[k], rebuilt from the exposures (one row per date, factor and k).
+    xu = centred.join(expo, ["asof", INST]).groupBy("asof", "factor", "k").agg(F.sum(F.col("x") * F.col("exposure")).alias("f"))
+    fit = expo.join(xu, ["asof", "factor"]).groupBy("asof", INST, "k").agg(F.sum(F.col("exposure") * F.col("f")).alias("fit"))
+    resid = centred.join(fit, ["asof", INST, "k"], "left").select(
+        "asof", INST, "k", (F.col("x") - F.coalesce(F.col("fit"), F.lit(0.0))).alias("x")
+    )
+    su = pair_covariance(resid, window, block_size)
+    loads = expo.groupBy("asof", INST).agg(
+        F.sort_array(F.collect_list(F.struct("factor", (F.col("exposure") * F.sqrt("factor_var")).alias("l")))).alias("ls")
+    ).select("asof", INST, F.col("ls")["l"].alias("l"))
+    diag = su.where(F.col("i") == F.col("j")).select("asof", F.col("i").alias(INST), F.col("cov").alias("su"))
+    per_inst = diag.join(loads, ["asof", INST], "left")
+    p = diag.groupBy("asof").agg(F.count(F.lit(1)).alias("p"))
+    left = per_inst.select("asof", F.col(INST).alias("i"), F.col("su").alias("su_i"), F.col("l").alias("l_i"))
+    right = per_inst.select("asof", F.col(INST).alias("j"), F.col("su").alias("su_j"), F.col("l").alias("l_j"))
+    pairs = su.join(left, ["asof", "i"]).join(right, ["asof", "j"]).join(F.broadcast(p), "asof")
+    low = F.aggregate(F.zip_with("l_i", "l_j", lambda a, b: a * b), F.lit(0.0), lambda acc, v: acc + v)
+    low = F.coalesce(low, F.lit(0.0))
+    tau = thresh * (1 / F.sqrt(F.col("p")) + F.sqrt(F.log(F.col("p")) / window))
+    scale = F.sqrt(F.col("su_i") * F.col("su_j"))
+    r = F.try_divide(F.col("cov"), scale)
+    off = F.coalesce(_threshold(r, tau, method), F.lit(0.0)) * scale
+    cov = low + F.when(F.col("i") == F.col("j"), F.col("cov")).otherwise(off)
+    return pairs.select("asof", "i", "j", cov.alias("cov"))
+
+
 # ---------------------------------------------------------------- long-only portfolio weights
 def _project_simplex(v: np.ndarray) -> np.ndarray:
     """Euclidean projection onto {w >= 0, sum w = 1} (sort-based)."""

@@ -116,6 +116,11 @@ def cov_ledoit_wolf(spark: SparkSession, data_dir: str, year: int = 2024, window
     return risk.ledoit_wolf_constant_correlation(risk.pair_moments(centred, window), window)
 
 
+def cov_poet(spark: SparkSession, data_dir: str, year: int = 2024, window: int = risk.DEFAULT_WINDOW, n_factors: int = 3) -> DataFrame:
+    """POET covariance at month ends: principal-component part plus soft-thresholded residual covariance."""
+    return risk.poet(centred_returns(spark, data_dir, year, window), window, n_factors)
+
+
 def model_compare(spark: SparkSession, data_dir: str) -> DataFrame:
     """Linear, forest and boosted-tree candidates ranked on the validation segment."""
     rows = _complete(spark, data_dir)

@@ -180,3 +180,36 @@ def test_constant_correlation_shrinkage_matches_direct_formula(spark):
         assert abs(got.alpha.iloc[0] - delta) < 1e-10 and 0.0 < delta < 1.0
         for r in got.itertuples():
             assert abs(r.cov - want[int(r.i[1:]), int(r.j[1:])]) < 1e-12
+
+
+def _poet_direct(x: np.ndarray, k: int, thresh: float, method: str) -> np.ndarray:
+    """Full-matrix POET from the SVD of the centred returns."""
+    t, n = x.shape
+    a, d, bt = np.linalg.svd(x, full_matrices=False)
+    low = (bt[:k].T * (d[:k] ** 2 / t)) @ bt[:k]
+    u = x - (a[:, :k] * d[:k]) @ bt[:k]
+    su = u.T @ u / t
+    sd = np.sqrt(np.diag(su))
+    r = su / np.outer(sd, sd)
+    tau = thresh * (1 / np.sqrt(n) + np.sqrt(np.log(n) / t))
+    if method == "soft":
+        m = np.sign(r) * np.maximum(np.abs(r) - tau, 0.0)
+    else:
+        m = np.where(np.abs(r) > tau, r, 0.0)
+    np.fill_diagonal(m, 1.0)
+    return low + m * np.outer(sd, sd)
+
+
+def test_poet_matches_direct_formula(spark):
+    _, x = _returns(spark, n_inst=9, window=40)
+    rng = np.random.default_rng(6)
+    x = x + np.outer(rng.normal(0, 0.02, size=x.shape[0]), np.linspace(-1, 2, x.shape[1]))
+    x -= x.mean(axis=0)
+    rows = [(D(2024, 1, 31), f"I{j}", k, float(x[k, j])) for k in range(x.shape[0]) for j in range(x.shape[1])]
+    df = spark.createDataFrame(rows, "asof date, instrument string, k int, x double")
+    for method, thresh in (("soft", 0.5), ("hard", 0.3)):
+        want = _poet_direct(x, 2, thresh, method)
+        got = risk.poet(df, window=x.shape[0], n_factors=2, thresh=thresh, method=method, block_size=4).toPandas()
+        assert len(got) == x.shape[1] * (x.shape[1] + 1) // 2
+        for r in got.itertuples():
+            assert abs(r.cov - want[int(r.i[1:]), int(r.j[1:])]) < 1e-10
