@@ -90,21 +90,39 @@ def resample_session(events: DataFrame, n: int = 5) -> DataFrame:
 
 
 # ---------------------------------------------------------------- rolling time and day windows
-def ts_rolling_time(events: DataFrame, seconds: int = 3) -> DataFrame:
+# Rolling-time windows run per chunk of this many seconds of one instrument's day.
+CHUNK_SECONDS = 60
+
+
+def ts_rolling_time(events: DataFrame, seconds: int = 3, chunk_seconds: int = CHUNK_SECONDS) -> DataFrame:
     """Mean trade price and traded size over the trailing ``seconds`` of each trade, per instrument and day.
 
     The frame is ``(now - d, now]`` in microseconds; trades sharing a
-    timestamp all see each other (a range frame includes peers).
+    timestamp all see each other (a range frame includes peers).  A hot
+    instrument's day can hold a large share of all events, so the window does
+    not partition by (instrument, day) alone: the day is cut into
+    ``chunk_seconds`` chunks, and each chunk also receives a copy of the
+    previous chunk's last ``seconds`` of trades (a halo), enough for every
+    frame of its own rows.  Windows run per (instrument, day, chunk) and the
+    halo copies are dropped afterwards, so results equal one window over the
+    whole day.
     """
+    if seconds > chunk_seconds:
+        raise ValueError("the trailing duration must not exceed the chunk length")
     trades = with_day(events.where((F.col("kind") == "T") & F.col("price").isNotNull()), "ts")
     us = F.unix_micros(F.col("ts").cast("timestamp"))
-    w = Window.partitionBy(*DAY).orderBy("us").rangeBetween(-(seconds * US - 1), 0)
-    staged = trades.withColumn("us", us)
-    return staged.select(
-        "tick_id", *DAY, "ts",
+    chunk_us = chunk_seconds * US
+    staged = trades.select("tick_id", *DAY, "ts", "price", "size", us.alias("us")).withColumn("chunk", F.floor(F.col("us") / chunk_us))
+    in_halo = (F.col("us") - F.col("chunk") * chunk_us) >= chunk_us - seconds * US
+    copies = F.when(in_halo, F.array(F.lit(False), F.lit(True))).otherwise(F.array(F.lit(False)))
+    spread = staged.withColumn("halo", F.explode(copies)).withColumn("chunk", F.col("chunk") + F.col("halo").cast("long"))
+    w = Window.partitionBy(*DAY, "chunk").orderBy("us").rangeBetween(-(seconds * US - 1), 0)
+    out = spread.select(
+        "tick_id", *DAY, "ts", "halo",
         F.avg("price").over(w).alias(f"price_mean_{seconds}s"),
         F.sum("size").over(w).alias(f"size_sum_{seconds}s"),
     )
+    return out.where(~F.col("halo")).drop("halo")
 
 
 def day_last(grid: DataFrame, value: str = "close") -> DataFrame:

@@ -73,7 +73,11 @@ def test_ts_rolling_time_matches_brute_force(spark):
     rows = [(k, "A", T0 + dt.timedelta(microseconds=int(o)), "T", float(rng.normal(10, 1)), int(rng.integers(1, 100))) for k, o in enumerate(offs)]
     ev = spark.createDataFrame(rows, "tick_id long, instrument string, ts timestamp_ntz, kind string, price double, size long")
     got = intraday.ts_rolling_time(ev, 3).toPandas().set_index("tick_id")
+    # Chunks of 5 s: most frames straddle a chunk border and need the halo.
+    small = intraday.ts_rolling_time(ev, 3, chunk_seconds=5).toPandas().set_index("tick_id")
+    assert len(got) == len(small) == len(rows)
     for k, o in enumerate(offs):
+        assert math.isclose(small.loc[k, "price_mean_3s"], got.loc[k, "price_mean_3s"], rel_tol=1e-12)
         inside = [r for r in rows if o - 3_000_000 < offs[r[0]] <= o]
         assert math.isclose(got.loc[k, "price_mean_3s"], np.mean([r[4] for r in inside]), rel_tol=1e-12)
         assert got.loc[k, "size_sum_3s"] == sum(r[5] for r in inside)
