@@ -64,15 +64,23 @@ def shift_trading_date(calendar: DataFrame, start: str, end: str, n: int) -> Dat
     return out.select("day", "left_day", "right_day", "shifted")
 
 
-def minute_calendar(calendar: DataFrame) -> DataFrame:
-    """Trading days expanded into their 240 session minutes."""
-    idx = F.explode(F.sequence(F.lit(0), F.lit(2 * SESSION_HALF_MINUTES - 1))).alias("idx")
-    staged = calendar.select("trade_date", idx)
+def with_session_minutes(df: DataFrame) -> DataFrame:
+    """Each row (with a ``trade_date``) repeated for the day's 240 session minutes: ``idx`` and ``minute_ts``.
+
+    A narrow expansion (``explode(sequence)``), so it needs no join and no
+    shuffle: the minutes of one row stay in that row's task.
+    """
+    staged = df.select("*", F.explode(F.sequence(F.lit(0), F.lit(2 * SESSION_HALF_MINUTES - 1))).alias("idx"))
     minute_of_day = F.when(
         F.col("idx") < SESSION_HALF_MINUTES, F.col("idx") + MORNING_START_MIN
     ).otherwise(F.col("idx") - SESSION_HALF_MINUTES + AFTERNOON_START_MIN)
     ts = F.col("trade_date").cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.lit(0), minute_of_day)
-    return staged.select(ts.alias("minute_ts"), "trade_date", F.col("idx").cast("int").alias("idx"))
+    return staged.withColumn("minute_ts", ts).withColumn("idx", F.col("idx").cast("int"))
+
+
+def minute_calendar(calendar: DataFrame) -> DataFrame:
+    """Trading days expanded into their 240 session minutes."""
+    return with_session_minutes(calendar.select("trade_date")).select("minute_ts", "trade_date", "idx")
 
 
 def rolling_folds(

@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelforge.functions.arith import null_if_not_finite
-from panelforge.operators.calendars import minute_calendar
+from panelforge.operators.calendars import with_session_minutes
+from panelforge.operators.common import broadcast_if_small
 from panelforge.operators.ticks import US, micros_of_day, session_bucket, trunc
 
 INST = "instrument"
@@ -46,8 +47,10 @@ def minute_grid(bars: DataFrame, calendar: DataFrame) -> DataFrame:
     bars fall outside the grid and are dropped.
     """
     b = with_day(bars, "bucket")
-    days = b.select(*DAY).distinct()
-    grid = days.join(minute_calendar(calendar.join(days.select("trade_date").distinct(), "trade_date", "left_semi")), "trade_date")
+    days = b.select(*DAY).distinct().join(broadcast_if_small(calendar.select("trade_date")), "trade_date", "left_semi")
+    # Minutes are generated per (instrument, day) row, not joined on the date:
+    # a date key would put every instrument's grid for that day in one task.
+    grid = with_session_minutes(days)
     return grid.join(b.withColumnRenamed("bucket", "minute_ts"), [*DAY, "minute_ts"], "left")
 
 
@@ -166,8 +169,8 @@ def fill_missing_intraday(daily: DataFrame, minute_days: DataFrame, calendar: Da
     hi = minute_days.select(F.max("trade_date")).scalar()
     inside = daily.select(*DAY).where(F.col("trade_date").between(lo, hi))
     missing = inside.join(minute_days.select(*DAY).distinct(), DAY, "left_anti")
-    cal = minute_calendar(calendar.join(missing.select("trade_date").distinct(), "trade_date", "left_semi"))
-    return missing.join(cal, "trade_date").select(
+    days = missing.join(broadcast_if_small(calendar.select("trade_date")), "trade_date", "left_semi")
+    return with_session_minutes(days).select(
         *DAY, "minute_ts", "idx", *[F.lit(None).cast("double").alias(c) for c in PRICE_FIELDS], F.lit(None).cast("long").alias("volume")
     )
 
