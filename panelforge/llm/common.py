@@ -22,7 +22,7 @@ WHITE = b" \t\n\x0b\x0c\r"
 IS_WHITE = np.zeros(256, dtype=bool)
 IS_WHITE[list(WHITE)] = True
 # Text bytes handled at once inside a task.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 19
 
 _BASE = 0x9E3779B97F4A7C15
 _powers = [np.ones(1, dtype=np.uint64), np.ones(1, dtype=np.uint64)]
