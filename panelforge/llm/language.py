@@ -36,9 +36,13 @@ class Profiles:
 
 
 def _cells(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The cell of every group of three bytes, and the range of each text's groups."""
+    """The cell of every group of three bytes, and the range of each text's groups.
+
+    Groups with digits or signs say nothing about a language; their cell is the extra one, ``CELLS``.
+    """
     x = lower_ascii(data).astype(np.int64)
-    cells = ((x[:-2] * 251 + x[1:-1]) * 251 + x[2:]) % CELLS if len(x) > 2 else np.zeros(0, np.int64)
+    wordy = ((x >= 97) & (x <= 122)) | (x >= 128) | (x == 32)
+    cells = np.where(wordy[:-2] & wordy[1:-1] & wordy[2:], ((x[:-2] * 251 + x[1:-1]) * 251 + x[2:]) % CELLS, CELLS) if len(x) > 2 else np.zeros(0, np.int64)
     return cells, np.stack([np.minimum(offsets[:-1], len(cells)), np.clip(offsets[1:] - 2, offsets[:-1], max(len(cells), 0)).clip(max=len(cells))], axis=1)
 
 
@@ -53,7 +57,7 @@ def fit_profiles(labelled: DataFrame, sample: int = 4_000, seed: int = 7) -> Pro
             cells, ranges = _cells(*text_buffer(batch.column("text")))
             langs = np.array(batch.column("lang").to_pylist())
             for lang in np.unique(langs):
-                n = np.bincount(np.concatenate([cells[a:b] for a, b in ranges[langs == lang]]), minlength=CELLS)
+                n = np.bincount(np.concatenate([cells[a:b] for a, b in ranges[langs == lang]]), minlength=CELLS)[:CELLS]
                 at = np.flatnonzero(n)
                 yield pa.RecordBatch.from_arrays([pa.array([str(lang)] * len(at), pa.string()), pa.array(at), pa.array(n[at])], ["lang", "cell", "n"])
 
@@ -70,7 +74,7 @@ def text_evidence(texts: DataFrame, profiles: Profiles) -> DataFrame:
 
     Neighbouring groups share two of their three characters, so each counts a third.
     """
-    table = profiles.log_share.astype(np.float32)
+    table = np.concatenate([profiles.log_share, np.zeros((1, profiles.log_share.shape[1]))])
 
     def weigh(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):

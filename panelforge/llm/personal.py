@@ -36,12 +36,12 @@ PROPOSALS = {
 # Characters before a span in which a word can announce it.
 CONTEXT = 40
 ANNOUNCES = r"(?i)(?:phone|call|tel|fax|mobile|contact|card|visa|credit|payment|account|e-?mail|mail|write to|reach)"
+# A leading plus is the phone rule's own condition, so it is no feature: the trees would only repeat the rule.
 FEATURES: dict[str, Callable[[Column, Column], Column]] = {
-    "length": lambda s, c: F.length(s),
+    "length": lambda s, c: F.length(F.replace(s, F.lit("+"), F.lit(""))),
     "digits": lambda s, c: F.length(F.regexp_replace(s, "[^0-9]", "")),
     "groups": lambda s, c: F.size(F.split(F.trim(F.regexp_replace(s, "[^0-9]+", " ")), " ")),
     "first_digit": lambda s, c: F.ascii(F.regexp_replace(s, "[^0-9]", "")),
-    "plus": lambda s, c: s.startswith("+"),
     "parentheses": lambda s, c: s.contains("("),
     "dots": lambda s, c: F.length(s) - F.length(F.replace(s, F.lit("."), F.lit(""))),
     "at_sign": lambda s, c: s.contains("@"),
@@ -98,11 +98,11 @@ def _features(x: Column) -> dict[str, Column]:
 
 
 def training_spans(docs: DataFrame) -> DataFrame:
-    """(label, features...) of every proposed span in ``docs`` (text)."""
+    """(doc_id, label, features...) of every proposed span in ``docs`` (doc_id, text)."""
     parts = []
     for kind, pattern in PROPOSALS.items():
-        found = docs.select(rule_spans(F.col("text"), kind).alias("rules"), F.explode(spans(F.col("text"), pattern)).alias("x"))
-        parts.append(found.select(_meets(F.col("x"), F.col("rules")).cast("double").alias("label"), *(v.alias(k) for k, v in _features(F.col("x")).items())))
+        found = docs.select("doc_id", rule_spans(F.col("text"), kind).alias("rules"), F.explode(spans(F.col("text"), pattern)).alias("x"))
+        parts.append(found.select("doc_id", _meets(F.col("x"), F.col("rules")).cast("double").alias("label"), *(v.alias(k) for k, v in _features(F.col("x")).items())))
     return reduce(DataFrame.union, parts)
 
 
@@ -122,15 +122,15 @@ def tree_score(model: GBTClassificationModel, values: dict[str, Column]) -> Colu
 def fit(docs: DataFrame, sample: int = 4_000, precision: float = 0.95, trees: int = 10, seed: int = 5) -> tuple[GBTClassificationModel, float] | None:
     """Fit the classifier on about ``sample`` documents and calibrate its threshold.
 
-    A fifth of the proposed spans is held out.  The threshold is the lowest
+    The proposed spans of a fifth of these documents are held out.  The threshold is the lowest
     margin from which on they reach ``precision``.  None if the sample holds no spans of
     either label.
     """
     total = docs.count()
     share = min(1.0, sample / max(total, 1))
-    chosen = docs.where(F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 20)) < int(share * (1 << 20))).select("text")
-    rows = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(training_spans(chosen.where("text is not null").repartition(8))).select("label", "features")
-    rows = rows.withColumn("held_out", F.pmod(F.xxhash64(vector_to_array("features")), F.lit(5)) == 0).cache()
+    chosen = docs.where(F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 20)) < int(share * (1 << 20))).select("doc_id", "text")
+    rows = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(training_spans(chosen.where("text is not null").repartition(8))).select("label", "features", "doc_id")
+    rows = rows.withColumn("held_out", F.pmod(F.xxhash64(F.lit(seed + 1), "doc_id"), F.lit(5)) == 0).cache()
     labels = {(r["label"], r["held_out"]) for r in rows.select("label", "held_out").distinct().collect()}
     if {(0.0, False), (1.0, False)} - labels:
         return None
