@@ -365,7 +365,9 @@ def ts_ema(x, n: float, part=INST, order: str = ORDER, tolerance: float = 1e-18)
     with ``a = ema_alpha(n)``, divided by the sum of the valid weights.  Rows
     whose weight falls below ``tolerance`` are left out, so the frame is
     bounded (about 400 rows for ``n = 20``) and the mean is folded over the
-    frame's values inside the JVM.  ``n = 0`` uses a span of the rows so far
+    frame's values inside the JVM.  In a long gap old
+    values leave the frame; where gaps occur, keep the mean of valid rows only
+    and carry it on with ``ts_ffill``, as missing rows don't change it.  ``n = 0`` uses a span of the rows so far
     over the whole history, counting missing values as 0.
     """
     v = F.struct(_c(x).alias("v"))

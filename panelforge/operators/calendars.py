@@ -41,13 +41,13 @@ def day_map(calendar: DataFrame, start: str, end: str) -> DataFrame:
 
 
 def shift_trading_date(calendar: DataFrame, start: str, end: str, n: int) -> DataFrame:
-    """Snap each day to trading days and move ``n`` trading days, clipped to the calendar."""
+    """Snap each day to trading days and move ``n`` trading days, clipped to the calendar; NULL where there is no day to start from."""
     dm = day_map(calendar, start, end)
     last_t = calendar.agg(F.max("t")).first()[0]
     if n > 0:
-        shifted_t = F.least(F.col("left_t") + n, F.lit(last_t))
+        shifted_t = F.when(F.col("left_t").isNotNull(), F.least(F.col("left_t") + n, F.lit(last_t)))
     elif n < 0:
-        shifted_t = F.greatest(F.col("right_t") + n, F.lit(0))
+        shifted_t = F.when(F.col("right_t").isNotNull(), F.greatest(F.col("right_t") + n, F.lit(0)))
     else:
         shifted_t = F.col("left_t")
     staged = dm.select("day", "left_t", "right_t", shifted_t.alias("shift_t"))

@@ -11,6 +11,9 @@
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -71,14 +74,14 @@ def materialize(df: DataFrame) -> DataFrame:
     """Checkpoint ``df`` into ``spark.checkpoint.dir`` to cut its lineage.
 
     The folder comes from the session's configuration, which on a cluster is
-    shared storage that survives the loss of an executor.  Without one the
-    frame is returned unchanged and keeps its lineage.
+    shared storage that survives the loss of an executor.  Callers rely on
+    stable rows, so a missing setting is an error.
     """
     sc = df.sparkSession.sparkContext
     if sc.getCheckpointDir() is None:
         conf_dir = df.sparkSession.conf.get("spark.checkpoint.dir", None)
         if not conf_dir:
-            return df
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         sc.setCheckpointDir(conf_dir)
     return df.checkpoint(eager=True)
 
@@ -93,3 +96,12 @@ def calendar_index(trade_days: DataFrame, date_col: str = "trade_date") -> DataF
     return trade_days.where(F.col(date_col).isNotNull()).select(
         F.col(date_col).alias("trade_date")
     ).distinct().select("trade_date", (F.row_number().over(w) - 1).cast("int").alias("t"))
+
+
+def new_folder(spark, name: str) -> str:
+    """A fresh folder for ``name`` under the session's ``spark.checkpoint.dir`` (shared storage on a cluster)."""
+    base = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not base:
+        raise RuntimeError("spark.checkpoint.dir is not set; this job stores its state there")
+    return os.path.join(base, f"{name}-{uuid.uuid4().hex}")
+

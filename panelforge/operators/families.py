@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelforge.functions.ranks import average_pct
 from panelforge.functions import expressions as X
 from panelforge.functions.arith import div, finite
 
@@ -108,7 +109,7 @@ def average_columns(windows=(5, 10, 20)) -> dict[str, Column]:
     for n in windows:
         sma = X.ts_mean(C, n)
         out[f"sma{n}"] = sma
-        out[f"ema{n}"] = X.ts_ema(C, n)
+        out[f"ema{n}"] = F.when(F.col(C).isNotNull(), X.ts_ema(C, n))  # the job carries it through gaps
         out[f"vwma{n}"] = div(X.ts_sum(F.col(C) * F.col(V), n), X.ts_sum(V, n))
         out[f"close_sma{n}"] = div(F.col(C), sma)
         out[f"sma_chg{n}"] = div(sma, F.lag(sma).over(X.series())) - 1
@@ -171,11 +172,11 @@ def fund_columns() -> dict[str, Column]:
 
 
 def cross_section_columns(df: DataFrame, value: str = C) -> DataFrame:
-    """Per date: percentile rank and z-score of the close, and the return minus the date's mean return."""
+    """Per date: average rank over the count and z-score of the close, and the return minus the date's mean return."""
     staged = df.select(INST, "trade_date", F.col(value).alias("x"), _ret().alias("r"))
     day = Window.partitionBy("trade_date")
     ok = finite("x")
-    rank = F.percent_rank().over(Window.partitionBy("trade_date", ok).orderBy("x"))
+    rank = average_pct("x", ["trade_date"], ok)
     z = F.try_divide(F.col("x") - F.avg("x").over(day), F.stddev_samp("x").over(day))
     return staged.select(
         INST,

@@ -13,6 +13,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelforge.functions.ranks import average_pct
 from panelforge.functions.arith import finite
 from panelforge.operators.ticks import in_session
 
@@ -210,10 +211,9 @@ def trade_side_returns(changes: DataFrame, labels: DataFrame, key: str = "model"
 
 
 def trade_side_ranks(changes: DataFrame, labels: DataFrame, key: str = "model") -> DataFrame:
-    """Mean descending percentile of the label (1 = best) of bought, held and sold names per day."""
+    """Mean descending rank of the label over the day's count (the best name is near 0) of bought, held and sold names."""
     lab = labels.where(finite("label")).select(INST, "trade_date", "label")
-    pct = F.percent_rank().over(Window.partitionBy("trade_date").orderBy(F.col("label").desc()))
-    ranked = lab.withColumn("pct", 1 - pct)
+    ranked = lab.withColumn("falling", -F.col("label")).withColumn("pct", average_pct("falling", ["trade_date"]))
     side = F.when(F.col("status") == 1, "bought").when(F.col("status") == 0, "held").otherwise("sold")
     return changes.join(ranked, [INST, "trade_date"]).groupBy(key, "trade_date", side.alias("side")).agg(
         F.avg("pct").alias("mean_pct"), F.count(F.lit(1)).alias("n")

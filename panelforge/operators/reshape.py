@@ -159,7 +159,7 @@ def trend_signal(panel: DataFrame, fast: int = 10, slow: int = 20) -> DataFrame:
     before, so no decision uses the day's own prices.
     """
     diff = X.ts_ema("adj_close", fast) - X.ts_ema("adj_close", slow)
-    staged = panel.select(*KEYS, "t", F.signum(diff).alias("sig"))
+    staged = panel.select(*KEYS, "t", F.when(F.col("adj_close").isNotNull(), diff).alias("diff")).withColumn("sig", F.signum(X.ts_ffill("diff", order="t")))
     return staged.select(*KEYS, F.lag("sig", 1).over(ordered(INST, "t")).cast("int").alias("signal"))
 
 

@@ -116,15 +116,10 @@ def ic_monthly(daily_ic: DataFrame, scores: DataFrame) -> DataFrame:
 
 
 def _order_ranks(df: DataFrame) -> DataFrame:
-    """Row numbers by score descending and ascending (instrument breaks ties) and the day's count."""
+    """Positions from the top and from the bottom of one order (score descending, then instrument) and the day's count."""
     desc = Window.partitionBy(*DAY).orderBy(F.col("score").desc(), F.col(INST).asc())
-    asc = Window.partitionBy(*DAY).orderBy(F.col("score").asc(), F.col(INST).asc())
-    return df.select(
-        "*",
-        F.row_number().over(desc).alias("rn_top"),
-        F.row_number().over(asc).alias("rn_bottom"),
-        F.count(F.lit(1)).over(Window.partitionBy(*DAY)).alias("n"),
-    )
+    n = F.count(F.lit(1)).over(Window.partitionBy(*DAY))
+    return df.select("*", F.row_number().over(desc).alias("rn_top"), n.alias("n")).withColumn("rn_bottom", F.col("n") + 1 - F.col("rn_top"))
 
 
 def long_short_return(pairs: DataFrame, q: float = 0.2) -> DataFrame:

@@ -78,7 +78,8 @@ def ts_wma(spark: SparkSession, data_dir: str, n: int = N) -> DataFrame:
     return evaluate(spark, data_dir, X.ts_wma(CLOSE, n))
 
 def ts_ema(spark: SparkSession, data_dir: str, n: int = N) -> DataFrame:
-    return evaluate(spark, data_dir, X.ts_ema(CLOSE, n))
+    mean = evaluate(spark, data_dir, F.when(F.col(CLOSE).isNotNull(), X.ts_ema(CLOSE, n)))
+    return mean.withColumn("value", X.ts_ffill("value", order="trade_date"))
 
 def ts_quantile(spark: SparkSession, data_dir: str, n: int = N, q: float = 0.8) -> DataFrame:
     return evaluate(spark, data_dir, X.ts_quantile(CLOSE, n, q))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from panelforge.functions import expressions as X
 from panelforge.operators import families
 from panelforge.plans.daily import panel
 
@@ -33,7 +34,8 @@ def ta_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ta_averages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return families.evaluate(panel(spark, data_dir), families.average_columns())
+    means = families.evaluate(panel(spark, data_dir), families.average_columns())
+    return means.withColumns({c: X.ts_ffill(c, order="trade_date") for c in means.columns if c.startswith("ema")})
 
 
 def ta_correlations(spark: SparkSession, data_dir: str) -> DataFrame:

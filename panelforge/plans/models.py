@@ -9,7 +9,7 @@ from panelforge.operators import cleaning, datasets, ensemble, labels, models, r
 from panelforge.operators.calendars import rolling_folds as fold_table
 from panelforge.operators.signals import SEGMENTS
 from panelforge.operators.universe import expand_spans
-from panelforge.operators.strategy import new_folder
+from panelforge.operators.common import new_folder
 from panelforge.plans.daily import FEATURES, calendar, norm_fit_transform, norm_stats, panel
 from panelforge.streaming import scores as score_streaming
 from panelforge.sources.tables import read_table

@@ -24,7 +24,6 @@ from panelforge.sources.tables import read_table
 
 KEYS = ["instrument", "trade_date"]
 PANEL_FIELDS = ["adj_open", "adj_high", "adj_low", "adj_close", "adj_volume"]
-MODELS = ["gbt_alpha", "linear_base", "gbt_fast"]
 
 
 # ---------------------------------------------------------------- readers
@@ -38,7 +37,7 @@ def scan_calendar(spark: SparkSession, data_dir: str, start: str = "2020-01-01",
     return scans.scan_calendar(calendar(spark, data_dir), start, end)
 
 
-def scan_universe(spark: SparkSession, data_dir: str, index: str = "IDX300", start: str = "2022-01-01", end: str = "2024-12-31", min_days: int = 20) -> DataFrame:
+def scan_universe(spark: SparkSession, data_dir: str, index: str = "IDX300", start: str = "2022-01-01", end: str = "2024-12-31", min_days: int | None = None) -> DataFrame:
     return scans.scan_universe(read_table(spark, data_dir, "index_spans"), index, start, end, min_days=min_days, calendar=calendar(spark, data_dir))
 
 
@@ -81,7 +80,7 @@ def sort_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_column_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Candle features and the models' latest scores (one column per model), fully outer-joined on the key."""
     candles = panel(spark, data_dir).select(*KEYS, *[v.alias(k) for k, v in candle_columns().items()])
-    wide = latest_scores(read_table(spark, data_dir, "model_scores")).groupBy(*KEYS).pivot("model", MODELS).agg(F.first("score"))
+    wide = latest_scores(read_table(spark, data_dir, "model_scores")).groupBy(*KEYS).pivot("model").agg(F.first("score"))
     return reshape.join_column_groups({"candle": candles, "score": wide})
 
 

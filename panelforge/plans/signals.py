@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from panelforge.operators import cleaning, indicators, labels, portfolio, risk, signals, strategy
+from panelforge.operators import cleaning, indicators, labels, portfolio, risk, signals
 from panelforge.operators.pit import spread_to_days
 from panelforge.plans.daily import calendar, clean_bars, panel
 from panelforge.plans.universe import tradability_flags
@@ -165,10 +165,3 @@ def rebalance_orders(spark: SparkSession, data_dir: str, k: int = 50) -> DataFra
     ).join(days, ["portfolio", "trade_date"], "left_semi")
     prices = clean_bars(spark, data_dir).select("instrument", "trade_date", "close")
     return portfolio.rebalance_orders(targets, pos, prices, capital)
-
-
-def topk_dropout_trades(spark: SparkSession, data_dir: str, topk: int = 50, n_drop: int = 5) -> DataFrame:
-    """Daily sell and buy lists of a top-``topk`` portfolio per model that replaces at most ``n_drop`` names a day."""
-    folder = strategy.new_folder(spark, "topk-dropout")
-    scores = signals.valid_scores(_scores(spark, data_dir))
-    return strategy.topk_dropout_trades(scores, calendar(spark, data_dir), folder, topk, n_drop)

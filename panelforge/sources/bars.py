@@ -214,8 +214,8 @@ def refresh_ranges(listings: DataFrame, rows: DataFrame, start: str, end: str) -
 def splice_history(rows: DataFrame, cutoff: str) -> DataFrame:
     """Rescale a new batch to agree with the last stored bar, then drop the overlap.
 
-    ``s = old close / new close`` on the last old date when both exist (and
-    the new close is not zero), else 1; prices are multiplied by ``s`` and
+    ``s = old close / new close`` on the last old date when both exist and are
+    not zero, else 1; prices are multiplied by ``s`` and
     volume divided by it.
     """
     ts = F.lit(cutoff).cast("timestamp_ntz")
@@ -228,7 +228,7 @@ def splice_history(rows: DataFrame, cutoff: str) -> DataFrame:
     scale = anchor.join(new_on_d0, ["symbol", "d0"], "left").select(
         "symbol",
         "d0",
-        F.coalesce(F.try_divide(F.col("old_close"), F.when(F.col("new_close") != 0, F.col("new_close"))), F.lit(1.0)).alias(
+        F.when((F.col("old_close") != 0) & (F.col("new_close") != 0), F.col("old_close") / F.col("new_close")).otherwise(1.0).alias(
             "scale"
         ),
     )

@@ -82,14 +82,17 @@ def scan_universe(
     if name_pattern is not None:
         s = s.where(F.col(INST).rlike(name_pattern))
     if min_days is not None and calendar is not None:
-        # Trading days per span: the calendar position difference, looked up
-        # by an equi-join on each end date (the calendar is small and bounded).
+        # Trading days per span: the difference of calendar positions. The
+        # requested range may begin or end on another day, so it is first
+        # narrowed to the trading days inside it.
         cal = broadcast_if_small(calendar.select("trade_date", "t"))
+        first, last = calendar.where(F.col("trade_date").between(F.lit(start).cast("date"), F.lit(end).cast("date"))).agg(F.min("trade_date"), F.max("trade_date")).first()
         s = (
-            s.join(cal.select(F.col("trade_date").alias("start_date"), F.col("t").alias("t0")), "start_date", "left")
-            .join(cal.select(F.col("trade_date").alias("end_date"), F.col("t").alias("t1")), "end_date", "left")
+            s.withColumns({"from": F.greatest("start_date", F.lit(first)), "to": F.least("end_date", F.lit(last))})
+            .join(cal.select(F.col("trade_date").alias("from"), F.col("t").alias("t0")), "from", "left")
+            .join(cal.select(F.col("trade_date").alias("to"), F.col("t").alias("t1")), "to", "left")
             .where((F.col("t1") - F.col("t0") + 1) >= min_days)
-            .drop("t0", "t1")
+            .drop("t0", "t1", "from", "to")
         )
     return s.select(INST, "start_date", "end_date")
 
@@ -209,48 +212,3 @@ def scan_bar_files(
     symbol = F.regexp_extract(F.col("_metadata.file_path"), symbol_pattern, 1)
     fields = [c for c in raw.columns if (include is None or c in include) and c not in (exclude or [])]
     return raw.select(symbol.alias("symbol"), *fields)
-
-
-# Per-field feature files: little-endian float32, the first value is the calendar
-# position of the first row, then one value per calendar slot.
-BINARY_ROW_SCHEMA = "instrument string, field string, t int, value double"
-# Path layout: <instrument>/<field>.<freq>.bin
-BINARY_PATH_PATTERN = r"/([^/]+)/([^/.]+)\.([^/.]+)\.bin$"
-
-
-def _decode_binary(batches):
-    import numpy as np
-    import pandas as pd
-
-    for pdf in batches:
-        out = []
-        for inst, field, content in zip(pdf["instrument"], pdf["field"], pdf["content"]):
-            arr = np.frombuffer(content, dtype="<f4")
-            if len(arr) < 2:
-                continue
-            start = int(arr[0])
-            vals = arr[1:].astype("float64")
-            frame = pd.DataFrame({"instrument": inst.upper(), "field": field, "t": np.arange(start, start + len(vals), dtype="int32"), "value": vals})
-            out.append(frame[~np.isnan(frame["value"])])
-        if out:
-            yield pd.concat(out, ignore_index=True)
-
-
-def import_binary_features(spark, path: str, calendar: DataFrame, fields: list[str], freq: str = "day") -> DataFrame:
-    """Migrate a tree of per-instrument, per-field float32 files into panel rows.
-
-    Each file (bounded: one field of one instrument's history) is one row of
-    the ``binaryFile`` source; ``mapInPandas`` decodes it into (instrument,
-    field, calendar position, value) rows, dropping NaN slots.  Positions are
-    joined to the calendar and the listed ``fields`` pivoted into columns.
-    """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", f"*.{freq}.bin").load(path)
-    parts = files.select(
-        F.regexp_extract("path", BINARY_PATH_PATTERN, 1).alias("instrument"),
-        F.regexp_extract("path", BINARY_PATH_PATTERN, 2).alias("field"),
-        "content",
-    ).where(F.col("field").isin(fields))
-    rows = parts.mapInPandas(_decode_binary, BINARY_ROW_SCHEMA)
-    cal = broadcast_if_small(calendar.select("t", "trade_date"))
-    wide = rows.join(cal, "t").groupBy("instrument", "trade_date").pivot("field", fields).agg(F.first("value"))
-    return wide

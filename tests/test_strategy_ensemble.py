@@ -1,4 +1,4 @@
-"""Top-k dropout trades, global ranks, the rolling risk model, the streaming scorer and the double ensemble.
+"""Global ranks, the rolling risk model, the streaming scorer and the double ensemble.
 
 Strategies and ranks are checked against direct pandas loops over made-up
 rows; the risk model against an eigen-decomposition of the same windows; the
@@ -17,69 +17,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelforge.functions.ranks import global_pct_rank
-from panelforge.operators import ensemble, risk, strategy
-
-
-# ---------------------------------------------------------------- top-k dropout
-def _made_up_scores(spark):
-    """Made-up scores for the test: 9 names over 14 days, names missing on some days, one day without scores."""
-    rng = np.random.default_rng(11)
-    days = pd.bdate_range("2024-01-01", periods=14)
-    rows = []
-    for i, d in enumerate(days[:-1]):
-        if i == 6:
-            continue
-        for k in range(9):
-            if (i + k) % 5 == 0:
-                continue
-            rows.append(("m1", d.date(), f"N{k}", float(rng.normal())))
-            if k < 4:
-                rows.append(("m2", d.date(), f"N{k}", float(rng.normal())))
-    scores = spark.createDataFrame(rows, "model string, trade_date date, instrument string, score double")
-    cal = spark.createDataFrame([(d.date(), i) for i, d in enumerate(days)], "trade_date date, t int")
-    return scores, cal, days
-
-
-def _dropout_by_pandas(pdf: pd.DataFrame, days, topk: int, n_drop: int) -> list[tuple]:
-    """The strategy written as a direct loop over pandas Series."""
-    out = []
-    for model, g in pdf.groupby("model"):
-        held: list[str] = []
-        by_day = {d: s.set_index("instrument")["score"] for d, s in g.groupby("trade_date")}
-        first = min(by_day)
-        pos = [d.date() for d in days]
-        for i in range(pos.index(first) + 1, len(pos)):
-            pred = by_day.get(pos[i - 1])
-            if pred is None:
-                continue
-            last = pred.reindex(held).sort_values(ascending=False, na_position="last").index
-            today = pred[~pred.index.isin(last)].sort_values(ascending=False).index[: n_drop + topk - len(last)]
-            comb = pred.reindex(last.union(today)).sort_values(ascending=False, na_position="last").index
-            sell = last[last.isin(comb[-n_drop:])]
-            buy = today[: len(sell) + topk - len(last)]
-            out += [(model, pos[i], "sell", n) for n in sell] + [(model, pos[i], "buy", n) for n in buy]
-            held = [n for n in held if n not in set(sell)] + list(buy)
-    return sorted(out)
-
-
-@pytest.mark.parametrize("chunk_days", [3, 250])
-def test_topk_dropout_matches_a_direct_loop(spark, chunk_days):
-    scores, cal, days = _made_up_scores(spark)
-    folder = strategy.new_folder(spark, "test-topk")
-    got = strategy.topk_dropout_trades(scores, cal, folder, topk=3, n_drop=1, chunk_days=chunk_days)
-    mine = sorted((r.model, r.trade_date, r.side, r.instrument) for r in got.collect())
-    assert mine == _dropout_by_pandas(scores.toPandas(), days, 3, 1)
-    assert mine, "the made-up scores must produce trades"
-
-
-def test_dropout_step_keeps_the_book_at_topk():
-    held = {"A": 3, "B": 1, "C": 2}
-    scores = {"A": 0.1, "B": 0.9, "C": -1.0, "D": 0.5, "E": 0.4}
-    sells, buys = strategy.dropout_step(held, scores, topk=3, n_drop=1)
-    assert sells == ["C"] and buys == ["D"]
-    # A holding below the holding threshold is kept, while its replacement is still bought.
-    sells, buys = strategy.dropout_step({"A": 3, "B": 1, "C": 0}, scores, topk=3, n_drop=1, hold_thresh=1)
-    assert sells == [] and buys == ["D"]
+from panelforge.operators import ensemble, risk
 
 
 # ---------------------------------------------------------------- global ranks
