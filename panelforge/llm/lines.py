@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelforge.llm.common import WHITE, text_slices
+from panelforge.llm.common import WHITE, saved, text_slices
 
 
 def line_key(line: bytes, min_chars: int) -> bytes | None:
@@ -53,11 +53,12 @@ def drop_common_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3) -
     are one document to the count, and each is returned.
 
     Counting shuffles one digest per document and line, combined before each
-    exchange, so a line in a third of all documents does not meet in one task;
-    the join that marks its documents is split by adaptive execution.
+    exchange, so a line in a third of all documents does not meet in one task.
+    The frequent lines are written first: the join that marks their documents then
+    shuffles both sides anew, and adaptive execution can split it.
     """
     keys = line_keys(docs, min_chars)
-    common = (
+    common = saved(
         keys.groupBy("line")
         .agg(F.count_distinct("doc_id").alias("docs"), F.max("doc_id").alias("keeper"))
         .where(F.col("docs") >= min_docs)
