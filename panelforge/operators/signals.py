@@ -116,10 +116,15 @@ def ic_monthly(daily_ic: DataFrame, scores: DataFrame) -> DataFrame:
 
 
 def _order_ranks(df: DataFrame) -> DataFrame:
-    """Positions from the top and from the bottom of one order (score descending, then instrument) and the day's count."""
+    """Row numbers by score descending and ascending (instrument breaks ties in both) and the day's count.
+
+    ``rn_last`` counts from the end of the descending order, where the last of tied names comes first.
+    """
     desc = Window.partitionBy(*DAY).orderBy(F.col("score").desc(), F.col(INST).asc())
+    asc = Window.partitionBy(*DAY).orderBy(F.col("score").asc(), F.col(INST).asc())
     n = F.count(F.lit(1)).over(Window.partitionBy(*DAY))
-    return df.select("*", F.row_number().over(desc).alias("rn_top"), n.alias("n")).withColumn("rn_bottom", F.col("n") + 1 - F.col("rn_top"))
+    ranked = df.select("*", F.row_number().over(desc).alias("rn_top"), F.row_number().over(asc).alias("rn_bottom"), n.alias("n"))
+    return ranked.withColumn("rn_last", F.col("n") + 1 - F.col("rn_top"))
 
 
 def long_short_return(pairs: DataFrame, q: float = 0.2) -> DataFrame:
@@ -173,7 +178,7 @@ def signal_turnover(scores: DataFrame, calendar: DataFrame, n_buckets: int = 5)
     r = _order_ranks(s).withColumn("m", F.floor(F.col("n") / n_buckets))
     r = r.where(F.col("m") >= 1)
     flags = r.select(
-        "model", "trade_date", "t", INST, "m", (F.col("rn_top") <= F.col("m")).alias("top"), (F.col("rn_bottom") <= F.col("m")).alias("bottom")
+        "model", "trade_date", "t", INST, "m", (F.col("rn_top") <= F.col("m")).alias("top"), (F.col("rn_last") <= F.col("m")).alias("bottom")
     )
     members = flags.where(F.col("top") | F.col("bottom"))
     prev = members.select(
@@ -213,7 +218,7 @@ def topk_long_short(scores: DataFrame, labels: DataFrame, k: int = 50) -> DataFr
     r = _order_ranks(j)
     g = r.groupBy(*DAY).agg(
         F.avg(F.when(F.col("rn_top") <= k, F.col("r"))).alias("long"),
-        F.avg(F.when(F.col("rn_bottom") <= k, F.col("r"))).alias("short"),
+        F.avg(F.when(F.col("rn_last") <= k, F.col("r"))).alias("short"),
         F.avg("r").alias("all"),
     )
     le = F.col("long") - F.col("all")
