@@ -110,6 +110,22 @@ def test_near_duplicates(spark):
     assert found.count() == len(rows) and found.where("kept and doc_id is not null").count() == len(set(want.values()))
 
 
+@pytest.mark.parametrize("block", [256, 4])
+def test_near_duplicates_that_only_share_an_original(spark, monkeypatch, block):
+    """Edited copies less than 0.8 alike are one class by their original, which has the middle id."""
+    monkeypatch.setattr(near, "BLOCK_DOCS", block)
+    r = random.Random(5)
+    original = [f"w{r.randint(0, 9_999)}" for _ in range(400)]
+    rows = [(100, " ".join(original))]
+    for i in [*range(60, 100), *range(101, 141)]:
+        edited = list(original)
+        for place in r.sample(range(5, 395, 10), 7):
+            edited[place] = f"changed{i}"
+        rows.append((i, " ".join(edited)))
+    found = by_id(near.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")), "class_id", "class_size")
+    assert set(found.values()) == {(60, 81)}
+
+
 def test_signatures_estimate_weighted_similarity():
     import numpy as np
 
