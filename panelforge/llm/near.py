@@ -22,10 +22,8 @@ from panelforge.llm.common import lower_ascii, mix, saved, span_hashes, text_buf
 
 BANDS, BAND_ROWS = 20, 5
 SHINGLE_WORDS = 5
-# Documents of a bucket that are held in one row while their signatures are compared.
-BLOCK_DOCS = 256
-# Similar pairs agree on so many coordinates, but for one in 3000; the bands miss as many.
-DEVIATIONS = 3.5
+# Bytes of packed elements of one bucket that are compared with as many others at once.
+BLOCK_BYTES = 1 << 17
 # Up to so many ids of documents to compare are sent to all tasks, which then skip the other texts.
 SENT_IDS = 1_000_000
 
@@ -100,7 +98,7 @@ def dart_signatures(text: np.ndarray, hashes: np.ndarray, weights: np.ndarray, n
 
 
 def sketches(docs: DataFrame) -> DataFrame:
-    """(doc_id, digest, bands, marks): a digest of each text's words, the hashes of its signature's bands and a byte per coordinate; null for texts without words."""
+    """(doc_id, digest, bands): a digest of each text's words and the hashes of its signature's bands; null for texts without words."""
 
     def sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
@@ -112,10 +110,9 @@ def sketches(docs: DataFrame) -> DataFrame:
             words = [(x or b"").lower().split() for x in batch.column("text").cast(pa.binary()).to_pylist()]
             digest = [hashlib.blake2b(b" ".join(x), digest_size=16).digest() if x else None for x in words]
             bands = pa.array([x if y else None for x, y in zip(band.view(np.int64), words)], pa.list_(pa.int64()))
-            marks = pa.array([x.tobytes() if y else None for x, y in zip(signature.reshape(batch.num_rows, -1).astype(np.uint8), words)], pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(digest, pa.binary()), bands, marks], ["doc_id", "digest", "bands", "marks"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(digest, pa.binary()), bands], ["doc_id", "digest", "bands"])
 
-    return docs.mapInArrow(sketch, "doc_id long, digest binary, bands array<long>, marks binary")
+    return docs.mapInArrow(sketch, "doc_id long, digest binary, bands array<long>")
 
 
 def elements(docs: DataFrame) -> DataFrame:
@@ -143,10 +140,15 @@ def similarity(a: bytes, b: bytes) -> float:
     return shared / max(1, len(both) - shared)
 
 
+def elements_of(ids: DataFrame, docs: DataFrame) -> DataFrame:
+    """``elements`` of the documents in ``ids``, and of others where there are too many ids to send them to all tasks."""
+    ids = saved(ids.select("doc_id").distinct())
+    return elements(docs.join(F.broadcast(ids), "doc_id", "left_semi") if ids.count() <= SENT_IDS else docs)
+
+
 def compare(pairs: DataFrame, docs: DataFrame, least: float) -> DataFrame:
     """Add ``alike`` to ``pairs`` (a, b), a stored table: whether their similarity is ``least`` or more."""
-    ids = saved(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
-    sets = elements(docs.join(F.broadcast(ids), "doc_id", "left_semi") if ids.count() <= SENT_IDS else docs)
+    sets = elements_of(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")), docs)
 
     def judge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -173,39 +175,43 @@ def components(links: DataFrame) -> DataFrame:
     return names
 
 
-def open_pairs(members: DataFrame, classes: DataFrame, marks: DataFrame, least: float, best: bool) -> DataFrame:
-    """(a, b): documents that share a bucket, not yet a class, and may be similar by their signatures.
+def linked_classes(members: DataFrame, classes: DataFrame, docs: DataFrame, least: float) -> DataFrame:
+    """(a, b): pairs of classes of which two documents share a bucket and are similar.
 
     In each bucket, those outside the class of its smallest id meet all members,
-    block by block.  A class of any size therefore costs no pairs of its own.
-    With ``best``, an outsider gets only its likeliest partner of that class in
-    each block, which is mostly enough to join them.
+    block by block, and each reports a class once.  The members of one class
+    don't meet, so a class of any size costs no comparisons of its own.
     """
     placed = members.select("band", "key", "doc_id").join(classes, "doc_id", "left").withColumn("class_id", F.coalesce("class_id", "doc_id"))
-    split = placed.groupBy("band", "key").agg(F.min_by("class_id", "doc_id").alias("main"), F.min("class_id").alias("low"), F.max("class_id").alias("high"), F.count("*").alias("n"))
-    split = split.where("low < high").select("band", "key", "main", F.ceil(F.col("n") / BLOCK_DOCS).alias("blocks"))
-    mixed = saved(placed.join(split, ["band", "key"]).withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks")).join(marks, "doc_id"))
-    block = lambda rows, name: rows.groupBy("band", "key", F.col("block").alias(f"{name}_block")).agg(F.collect_list(F.struct("doc_id", "class_id", "marks")).alias(name))
-    size = BANDS * BAND_ROWS
-    enough = size * least - DEVIATIONS * (size * least * (1 - least)) ** 0.5
-
-    def columns(rows: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        ids, names, bits = (rows.field(i) for i in range(3))
-        return ids.to_numpy(), names.to_numpy(), np.frombuffer(b"".join(bits.to_pylist()), np.uint8).reshape(-1, size)
+    split = placed.groupBy("band", "key").agg(F.min_by("class_id", "doc_id").alias("main"), F.min("class_id").alias("low"), F.max("class_id").alias("high"))
+    mixed = saved(placed.join(split.where("low < high").select("band", "key", "main"), ["band", "key"]))
+    sets = saved(elements_of(mixed, docs))
+    sized = mixed.join(sets.select("doc_id", F.octet_length("elements").alias("bytes")), "doc_id")
+    blocks = sized.groupBy("band", "key").agg(F.least(F.ceil(F.sum("bytes") / BLOCK_BYTES), F.count("*")).alias("blocks"))
+    full = mixed.join(blocks, ["band", "key"]).withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks")).join(sets, "doc_id")
+    block = lambda rows, name: rows.groupBy("band", "key", "block", "blocks").agg(F.collect_list(F.struct("class_id", "elements")).alias(name)).drop("blocks" if name == "every" else "block")
 
     def meet(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for one, all_ in zip(batch.column("one"), batch.column("every")):
-                (a, x, p), (b, y, q) = columns(one.values), columns(all_.values)
-                for i in range(len(a)):
-                    score = (p[i] == q).sum(1)
-                    near = np.flatnonzero((x[i] != y) & (score >= enough))
-                    if best and len(near):
-                        near = near[[score[near].argmax()]]
-                    if len(near):
-                        yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a[i], b[near])), pa.array(np.maximum(a[i], b[near]))], ["a", "b"])
-
-    met = block(mixed.where("class_id != main"), "one").join(block(mixed.where("class_id = main") if best else mixed, "every"), ["band", "key"])
+            links = [np.zeros((0, 2), np.int64)]
+            for one, every in zip(batch.column("one"), batch.column("every")):
+                classes, packed = every.values.field(0).to_numpy(), every.values.field(1).to_pylist()
+                sizes = np.array([len(x) // 4 for x in packed])
+                flat = np.frombuffer(b"".join(packed), "<u4")
+                order = np.argsort(flat, kind="stable")
+                flat, owner = flat[order], np.repeat(np.arange(len(sizes)), sizes)[order]
+                for mine, x in zip(one.values.field(0).to_numpy(), one.values.field(1).to_pylist()):
+                    x = np.frombuffer(x, "<u4")
+                    first, n = np.searchsorted(flat, x), np.searchsorted(flat, x, "right")
+                    n -= first
+                    shared = np.bincount(owner[np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())], minlength=len(sizes))
+                    others = np.unique(classes[(classes != mine) & (shared >= least * (sizes + len(x) - shared))])
+                    links.append(np.stack([np.minimum(mine, others), np.maximum(mine, others)], 1))
+            found = np.unique(np.concatenate(links), axis=0)
+            yield pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], ["a", "b"])
+
+    outside = block(full.where("class_id != main"), "one").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    met = outside.join(block(full, "every"), ["band", "key", "block"])
     return met.select("one", "every").mapInArrow(meet, "a long, b long").distinct()
 
 
@@ -222,12 +228,12 @@ def near_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:
     Copies go through as one document.  In each band's bucket the others are
     first compared with the smallest id, and those that fail with a member drawn
     anew in every band.  This joins most classes with few comparisons.  Members of
-    a bucket that are still in different classes are then all compared, by
-    signature and then exactly, so no link that joins two classes is left out.
+    a bucket that are still in different classes are then all compared, so no
+    link that joins two classes is left out.
     """
     rows = docs.select(F.col("doc_id").cast("long"), "text")
     sketch = saved(sketches(rows))
-    firsts = saved(sketch.where("doc_id is not null and digest is not null").groupBy("digest").agg(F.min("doc_id").alias("first"), F.first("bands").alias("bands"), F.first("marks").alias("marks")))
+    firsts = saved(sketch.where("doc_id is not null and digest is not null").groupBy("digest").agg(F.min("doc_id").alias("first"), F.first("bands").alias("bands")))
     banded = firsts.select(F.col("first").alias("doc_id"), F.posexplode("bands").alias("band", "key"))
     drawn = F.min_by("doc_id", F.xxhash64("doc_id", "band"))
     buckets = saved(banded.groupBy("band", "key").agg(F.min("doc_id").alias("hub"), drawn.alias("other"), F.count("*").alias("n")).where("n > 1"))
@@ -237,14 +243,9 @@ def near_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:
     judged = saved(compare(saved(members.where("doc_id != hub").select(*pair("doc_id", "hub")).distinct()), texts, least))
     failed = judged.where("not alike").select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     again = members.join(failed, "doc_id").where("doc_id != other").select(*pair("doc_id", "other")).distinct().join(judged, ["a", "b"], "left_anti")
-    judged = saved(judged.union(compare(saved(again), texts, least)))
-    classes = components(judged.where("alike"))
-    marks = firsts.select(F.col("first").alias("doc_id"), "marks")
-    for best in (True, False):
-        rest = saved(open_pairs(members, classes, marks, least, best).join(judged, ["a", "b"], "left_anti"))
-        if not rest.isEmpty():
-            judged = saved(judged.union(compare(rest, texts, least)))
-            classes = components(judged.where("alike"))
+    links = saved(judged.union(compare(saved(again), texts, least)).where("alike").select("a", "b"))
+    more = saved(linked_classes(members, components(links), texts, least))
+    classes = components(links.union(more))
     named = firsts.select("digest", "first").join(classes, F.col("first") == F.col("doc_id"), "left").select("digest", F.coalesce("class_id", "first").alias("class_id"))
     found = sketch.select("doc_id", "digest").join(named, "digest", "left")
     found = found.select("doc_id", F.when(F.col("doc_id").isNotNull(), F.coalesce("class_id", "doc_id")).alias("class_id"))

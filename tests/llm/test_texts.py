@@ -110,10 +110,10 @@ def test_near_duplicates(spark):
     assert found.count() == len(rows) and found.where("kept and doc_id is not null").count() == len(set(want.values()))
 
 
-@pytest.mark.parametrize("block", [256, 4])
+@pytest.mark.parametrize("block", [1 << 18, 4_000])
 def test_near_duplicates_that_only_share_an_original(spark, monkeypatch, block):
     """Edited copies less than 0.8 alike are one class by their original, which has the middle id."""
-    monkeypatch.setattr(near, "BLOCK_DOCS", block)
+    monkeypatch.setattr(near, "BLOCK_BYTES", block)
     r = random.Random(5)
     original = [f"w{r.randint(0, 9_999)}" for _ in range(400)]
     rows = [(100, " ".join(original))]
