@@ -23,7 +23,7 @@ from panelforge.llm.common import lower_ascii, mix, saved, span_hashes, text_buf
 BANDS, BAND_ROWS = 20, 5
 SHINGLE_WORDS = 5
 # Bytes of packed elements of one bucket that are compared with as many others at once.
-BLOCK_BYTES = 1 << 17
+BLOCK_BYTES = 1 << 18
 # Up to so many ids of documents to compare are sent to all tasks, which then skip the other texts.
 SENT_IDS = 1_000_000
 
@@ -178,13 +178,14 @@ def components(links: DataFrame) -> DataFrame:
 def linked_classes(members: DataFrame, classes: DataFrame, docs: DataFrame, least: float) -> DataFrame:
     """(a, b): pairs of classes of which two documents share a bucket and are similar.
 
-    In each bucket, those outside the class of its smallest id meet all members,
+    In each bucket, those outside its largest class meet all members,
     block by block, and each reports a class once.  The members of one class
     don't meet, so a class of any size costs no comparisons of its own.
     """
     placed = members.select("band", "key", "doc_id").join(classes, "doc_id", "left").withColumn("class_id", F.coalesce("class_id", "doc_id"))
-    split = placed.groupBy("band", "key").agg(F.min_by("class_id", "doc_id").alias("main"), F.min("class_id").alias("low"), F.max("class_id").alias("high"))
-    mixed = saved(placed.join(split.where("low < high").select("band", "key", "main"), ["band", "key"]))
+    counts = placed.groupBy("band", "key", "class_id").agg(F.count("*").alias("n"))
+    split = counts.groupBy("band", "key").agg(F.max_by("class_id", F.struct("n", "class_id")).alias("main"), F.count("*").alias("classes"))
+    mixed = saved(placed.join(split.where("classes > 1").select("band", "key", "main"), ["band", "key"]))
     sets = saved(elements_of(mixed, docs))
     sized = mixed.join(sets.select("doc_id", F.octet_length("elements").alias("bytes")), "doc_id")
     blocks = sized.groupBy("band", "key").agg(F.least(F.ceil(F.sum("bytes") / BLOCK_BYTES), F.count("*")).alias("blocks"))
