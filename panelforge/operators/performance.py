@@ -9,6 +9,7 @@ whole-run figures are grouped aggregates.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,20 +22,23 @@ INST = "instrument"
 # Trading days in a year for annualised ratios.
 YEAR_DAYS = 250
 LOT = 100
+# Cash that a portfolio holds before its first trade.
+STARTING_CASH = 1e8
 
 
 # ---------------------------------------------------------------- returns and ratios
-def portfolio_returns(value: DataFrame, trades: DataFrame, key: str = "portfolio") -> DataFrame:
+def portfolio_returns(value: DataFrame, trades: DataFrame, key: str = "portfolio", starting_cash: float = 0.0) -> DataFrame:
     """Daily return before costs, cost rate and turnover, each over the previous day's value.
 
     ``value`` is (key, trade_date, total) and ``trades`` (key, trade_date,
-    traded_value, fee).  The return adds the day's fees back to the value
+    traded_value, fee); ``starting_cash`` is added to every ``total``, for a
+    ledger that begins without cash.  The return adds the day's fees back to the value
     change, so it is the return before costs; the first day of a portfolio
     has no previous value and no return.
     """
     t = trades.groupBy(key, "trade_date").agg(F.sum("traded_value").alias("turn"), F.sum("fee").alias("cost"))
     w = Window.partitionBy(key).orderBy("trade_date")
-    j = value.join(t, [key, "trade_date"], "left")
+    j = value.withColumn("total", F.col("total") + starting_cash).join(t, [key, "trade_date"], "left")
     prev = F.lag("total").over(w)
     cost = F.coalesce(F.col("cost"), F.lit(0.0))
     return j.select(
@@ -108,7 +112,9 @@ def position_changes(held: DataFrame, calendar: DataFrame, key: str = "model") -
     return j.where(F.col("t") <= F.lit(last_t)).select(key, "trade_date", INST, status.cast("int").alias("status"))
 
 
-def soft_topk_weights(current: DataFrame, scores: DataFrame, topk: int, max_sold_weight: float = 1.0, method: str = "first_fill") -> DataFrame:
+def soft_topk_weights(
+    current: DataFrame, scores: DataFrame, topk: int, max_sold_weight: float = 1.0, method: str = "first_fill", by: Sequence[str] = ()
+) -> DataFrame:
     """Target weights that move a book toward equal weights on the day's top ``topk`` names.
 
     ``current`` is (portfolio, trade_date, instrument, weight) and ``scores``
@@ -116,18 +122,22 @@ def soft_topk_weights(current: DataFrame, scores: DataFrame, topk: int, max_sold
     weight up to ``max_sold_weight`` each.  ``first_fill`` hands the freed
     weight to the top names in rank order, each up to ``1/topk`` (a running
     sum of shortfalls in rank order); ``average_fill`` splits it evenly.  A
-    portfolio without holdings gets ``1/topk`` on each top name.
+    portfolio without holdings gets ``1/topk`` on each top name.  ``by`` names
+    further key columns of ``scores``, such as the model: every book then gets
+    targets for each of their values on that day.
     """
-    rank_w = Window.partitionBy("trade_date").orderBy(F.col("score").desc(), F.col(INST))
+    rank_w = Window.partitionBy(*by, "trade_date").orderBy(F.col("score").desc(), F.col(INST))
     top = scores.where(finite("score")).withColumn("rk", F.row_number().over(rank_w)).where(F.col("rk") <= topk)
     days = current.select("portfolio", "trade_date").distinct()
     book = current.select("portfolio", "trade_date", INST, F.col("weight").alias("w"))
-    cand = days.join(top.select("trade_date", INST, "rk"), "trade_date")
-    j = book.join(cand, ["portfolio", "trade_date", INST], "full")
+    if by:
+        book = book.join(top.select(*by, "trade_date").distinct(), "trade_date")
+    cand = days.join(top.select(*by, "trade_date", INST, "rk"), "trade_date")
+    j = book.join(cand, ["portfolio", *by, "trade_date", INST], "full")
     w0 = F.coalesce(F.col("w"), F.lit(0.0))
     sold = F.when(F.col("rk").isNull(), F.least(F.lit(max_sold_weight), w0)).otherwise(F.lit(0.0))
     j = j.withColumn("sold", sold).withColumn("kept", w0 - F.col("sold"))
-    port = Window.partitionBy("portfolio", "trade_date")
+    port = Window.partitionBy("portfolio", *by, "trade_date")
     freed = F.sum("sold").over(port)
     has_book = F.sum(w0).over(port) > 0
     if method == "first_fill":
@@ -143,7 +153,7 @@ def soft_topk_weights(current: DataFrame, scores: DataFrame, topk: int, max_sold
     else:
         raise ValueError(f"unknown buy method {method!r}")
     target = F.when(has_book, F.col("kept") + add).otherwise(F.when(F.col("rk").isNotNull(), F.lit(1.0 / topk)).otherwise(0.0))
-    out = j.select("portfolio", "trade_date", INST, target.alias("target"))
+    out = j.select("portfolio", *by, "trade_date", INST, target.alias("target"))
     return out.where(F.col("target") > 0)
 
 
@@ -170,20 +180,22 @@ def twap_schedule(orders: DataFrame, unit: int = LOT) -> DataFrame:
     return m.select("order_id", "portfolio", INST, "trade_date", "direction", "minute", (cum - prev).alias("planned"))
 
 
-def volatility_schedule(orders: DataFrame, vol: DataFrame, risk_aversion: float = 1e-6, unit: int = LOT) -> DataFrame:
+def volatility_schedule(orders: DataFrame, vol: DataFrame, risk_aversion: float = 1e-6, impact: float = 2.5e-6, unit: int = LOT) -> DataFrame:
     """Front-loaded slices following the optimal-execution ``sinh`` profile, driven by trailing volatility.
 
     The remaining holding after ``i`` of ``n`` slices is
     ``X sinh(k (n - i)) / sinh(k n)`` with ``k = acosh(1 + kappa^2 / 2)`` and
-    ``kappa^2 = risk_aversion * sigma^2``; a calm instrument trades evenly,
-    a volatile one trades early.  ``vol`` is (instrument, trade_date, vol).
+    ``kappa^2 = risk_aversion / impact * sigma^2``: a volatile instrument trades
+    early, a calm one, or one whose trades move the price more, evenly.
+    ``vol`` is (instrument, trade_date, vol), the daily volatility known before
+    that day's trading.
     """
     base = twap_schedule(orders, unit).drop("planned")
     j = base.join(vol.select(INST, "trade_date", "vol"), [INST, "trade_date"], "left")
     w = Window.partitionBy("order_id")
     j = j.withColumn("i", F.row_number().over(w.orderBy("minute"))).withColumn("n", F.count(F.lit(1)).over(w))
     j = j.join(orders.select("order_id", "amount"), "order_id")
-    kappa2 = F.lit(risk_aversion) * F.coalesce(F.col("vol"), F.lit(0.0)) ** 2
+    kappa2 = F.lit(risk_aversion / impact) * F.coalesce(F.col("vol"), F.lit(0.0)) ** 2
     k = F.acosh(1 + kappa2 / 2)
 
     def left(i: Column) -> Column:
@@ -220,15 +232,16 @@ def trade_side_ranks(changes: DataFrame, labels: DataFrame, key: str = "model")
     )
 
 
-def benchmark_bins(values: DataFrame, members: DataFrame, value: str, bins: int = 10) -> DataFrame:
+def benchmark_bins(values: DataFrame, members: DataFrame, value: str, bins: int = 10, by: Sequence[str] = ()) -> DataFrame:
     """Bin every name by the benchmark members' percentiles of ``value`` that day; bin 1 holds the highest values.
 
     The members' cut points are one exact ``percentile`` array per date;
-    a name's bin is one plus the number of cut points above its value.
+    a name's bin is one plus the number of cut points above its value.  ``by``
+    names further key columns of ``values``, each binned by itself.
     """
     cuts = [i / bins for i in range(1, bins)]
     m = values.join(members.select(INST, "trade_date"), [INST, "trade_date"], "left_semi")
-    edges = m.where(finite(value)).groupBy("trade_date").agg(F.percentile(value, F.array(*[F.lit(c) for c in cuts])).alias("edges"))
-    j = values.where(finite(value)).join(edges, "trade_date")
+    edges = m.where(finite(value)).groupBy(*by, "trade_date").agg(F.percentile(value, F.array(*[F.lit(c) for c in cuts])).alias("edges"))
+    j = values.where(finite(value)).join(edges, [*by, "trade_date"])
     above = F.size(F.filter("edges", lambda e: e > F.col(value)))
-    return j.select(INST, "trade_date", value, (above + 1).cast("int").alias("bin"))
+    return j.select(*by, INST, "trade_date", value, (above + 1).cast("int").alias("bin"))

@@ -8,6 +8,8 @@ carried close - every step a join, aggregate or window over keyed groups.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -144,7 +146,7 @@ def order_capacity(
 
 
 
-def rebalance_orders(targets: DataFrame, holdings: DataFrame, prices: DataFrame, capital: DataFrame, unit: int = LOT) -> DataFrame:
+def rebalance_orders(targets: DataFrame, holdings: DataFrame, prices: DataFrame, capital: DataFrame, unit: int = LOT, by: Sequence[str] = ()) -> DataFrame:
     """Lot-rounded orders that move current holdings toward target weights.
 
     ``targets``: (portfolio, trade_date, instrument, weight); ``holdings``:
@@ -153,9 +155,12 @@ def rebalance_orders(targets: DataFrame, holdings: DataFrame, prices: DataFrame,
     trade_date, total).  The target share count is the target value over the
     price rounded down to whole lots; the order is the difference to the held
     position (sells of names no longer targeted included), direction 1 buys
-    and 0 sells.
+    and 0 sells.  ``by`` names further key columns of the targets, such as the
+    model; each of their values gets orders from the same holdings.
     """
-    keys = ["portfolio", "trade_date", INST]
+    keys = ["portfolio", *by, "trade_date", INST]
+    if by:
+        holdings = holdings.join(targets.select("portfolio", *by, "trade_date").distinct(), ["portfolio", "trade_date"])
     t = targets.join(capital, ["portfolio", "trade_date"]).join(prices, [INST, "trade_date"], "left")
     target_shares = F.when(
         F.col("close") > 0, F.floor(F.col("weight") * F.col("total") / F.col("close") / unit) * unit

@@ -16,6 +16,7 @@ aggregate of the centred returns.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
@@ -527,7 +528,9 @@ def oas(pairs: DataFrame, window: int = DEFAULT_WINDOW, published: bool = False)
     return j.select("asof", "i", "j", shrunk.alias("cov"), "alpha")
 
 
-def active_risk(weights: DataFrame, bench: DataFrame, exposures: DataFrame, scores: DataFrame | None = None) -> DataFrame:
+def active_risk(
+    weights: DataFrame, bench: DataFrame, exposures: DataFrame, scores: DataFrame | None = None, by: Sequence[str] = ()
+) -> DataFrame:
     """Active weight, factor exposure, expected excess return and tracking variance for given weights.
 
     ``weights`` and ``bench`` are (trade_date, instrument, weight); the risk
@@ -535,33 +538,35 @@ def active_risk(weights: DataFrame, bench: DataFrame, exposures: DataFrame, scor
     and specific_risk rows).  Tracking variance is ``x' F C F' x +
     sum(d_i^2 x_i^2)`` for the active weights ``x``, computed as joins and
     sums: first the active factor exposure ``F' x`` per factor, then the
-    quadratic form over the (small) factor covariance.
+    quadratic form over the (small) factor covariance.  ``by`` names further key
+    columns of the weights and scores, each a book of its own.
     """
-    w = weights.select("trade_date", INST, F.col("weight").alias("w"))
-    b = bench.select("trade_date", INST, F.col("weight").alias("wb"))
-    act = w.join(b, ["trade_date", INST], "full").select(
-        "trade_date", INST, (F.coalesce("w", F.lit(0.0)) - F.coalesce("wb", F.lit(0.0))).alias("active")
+    day = [*by, "trade_date"]
+    w = weights.select(*day, INST, F.col("weight").alias("w"))
+    b = bench.select(*day, INST, F.col("weight").alias("wb"))
+    act = w.join(b, [*day, INST], "full").select(
+        *day, INST, (F.coalesce("w", F.lit(0.0)) - F.coalesce("wb", F.lit(0.0))).alias("active")
     )
     expo = exposures.where(F.col("kind") == "exposure").select("trade_date", INST, F.col("i").alias("factor"), F.col("value").alias("e"))
-    fexp = act.join(expo, ["trade_date", INST]).groupBy("trade_date", "factor").agg(F.sum(F.col("active") * F.col("e")).alias("fx"))
+    fexp = act.join(expo, ["trade_date", INST]).groupBy(*day, "factor").agg(F.sum(F.col("active") * F.col("e")).alias("fx"))
     cov = exposures.where(F.col("kind") == "factor_cov").select("trade_date", F.col("i").alias("factor"), F.col("j").alias("other"), F.col("value").alias("c"))
     quad = (
         fexp.join(cov, ["trade_date", "factor"])
-        .join(fexp.select("trade_date", F.col("factor").alias("other"), F.col("fx").alias("fy")), ["trade_date", "other"])
-        .groupBy("trade_date")
+        .join(fexp.select(*day, F.col("factor").alias("other"), F.col("fx").alias("fy")), [*day, "other"])
+        .groupBy(*day)
         .agg(F.sum(F.col("fx") * F.col("c") * F.col("fy")).alias("factor_var"))
     )
     spec = exposures.where(F.col("kind") == "specific_risk").select("trade_date", INST, F.col("value").alias("d"))
-    sv = act.join(spec, ["trade_date", INST]).groupBy("trade_date").agg(
+    sv = act.join(spec, ["trade_date", INST]).groupBy(*day).agg(
         F.sum((F.col("d") * F.col("active")) ** 2).alias("specific_var")
     )
-    out = act.groupBy("trade_date").agg(F.sum(F.abs("active")).alias("gross_active")).join(quad, "trade_date", "left").join(
-        sv, "trade_date", "left"
+    out = act.groupBy(*day).agg(F.sum(F.abs("active")).alias("gross_active")).join(quad, day, "left").join(
+        sv, day, "left"
     )
     if scores is not None:
-        er = act.join(scores.select("trade_date", INST, "score"), ["trade_date", INST]).groupBy("trade_date").agg(
+        er = act.join(scores.select(*day, INST, "score"), [*day, INST]).groupBy(*day).agg(
             F.sum(F.col("active") * F.col("score")).alias("expected_excess")
         )
-        out = out.join(er, "trade_date", "left")
+        out = out.join(er, day, "left")
     tv = F.coalesce(F.col("factor_var"), F.lit(0.0)) + F.coalesce(F.col("specific_var"), F.lit(0.0))
     return out.withColumn("tracking_var", tv)

@@ -8,6 +8,8 @@ it is joins on (trade_date, instrument) and a per-date minimum.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,7 +22,7 @@ BLACKLIST_PREFIXES = ("ST", "*ST")
 
 
 def index_tracking_inputs(
-    bench: DataFrame, scores: DataFrame, tradable: DataFrame, blacklist: DataFrame, b_dev: float = B_DEV
+    bench: DataFrame, scores: DataFrame, tradable: DataFrame, blacklist: DataFrame, b_dev: float = B_DEV, by: Sequence[str] = ()
 ) -> DataFrame:
     """Scores, benchmark weights and weight bounds per rebalance date and instrument.
 
@@ -32,22 +34,26 @@ def index_tracking_inputs(
     The universe of a date is its benchmark members plus its scored names.
     A missing score becomes that date's smallest score; bounds are the
     benchmark weight plus or minus ``b_dev`` (never below 0); an untradable
-    name is pinned to its benchmark weight; a blacklisted one to 0.
+    name is pinned to its benchmark weight; a blacklisted one to 0.  ``by`` names
+    further key columns of ``scores``, such as the model: each of their values
+    gets inputs of its own (null on a date without scores).
     """
     b = bench.select(*KEYS, (F.coalesce(F.col("weight"), F.lit(0.0)) / 100.0).alias("bench_weight"))
     dates = b.select("trade_date").distinct()
-    s = scores.join(dates, "trade_date", "left_semi").select(*KEYS, "score")
-    u = b.join(s, KEYS, "full")
+    s = scores.join(dates, "trade_date", "left_semi").select(*by, *KEYS, "score")
+    if by:
+        b = b.join(s.select(*by, "trade_date").distinct(), "trade_date", "left")
+    u = b.join(s, [*by, *KEYS], "full")
     u = u.join(tradable.select(*KEYS, "tradable"), KEYS, "left")
     u = u.join(blacklist.select(INST).distinct().withColumn("blacklisted", F.lit(True)), INST, "left")
     bw = F.coalesce(F.col("bench_weight"), F.lit(0.0))
-    score = F.coalesce(F.col("score"), F.min("score").over(Window.partitionBy("trade_date")))
+    score = F.coalesce(F.col("score"), F.min("score").over(Window.partitionBy(*by, "trade_date")))
     can_trade = F.coalesce(F.col("tradable"), F.lit(False))
     black = F.coalesce(F.col("blacklisted"), F.lit(False))
     lower = F.when(black, 0.0).when(~can_trade, bw).otherwise(F.greatest(bw - b_dev, F.lit(0.0)))
     upper = F.when(black, 0.0).when(~can_trade, bw).otherwise(bw + b_dev)
     return u.select(
-        *KEYS, score.alias("score"), bw.alias("bench_weight"), lower.alias("lower"), upper.alias("upper"),
+        *by, *KEYS, score.alias("score"), bw.alias("bench_weight"), lower.alias("lower"), upper.alias("upper"),
         can_trade.alias("tradable"), black.alias("blacklisted"),
     )
 

@@ -15,7 +15,6 @@ from panelforge.plans.universe import benchmark_return
 from panelforge.sources.tables import read_table
 
 INST = "instrument"
-SIGNAL_MODEL = "gbt_alpha"
 
 
 def _trades(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,9 +24,10 @@ def _trades(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def portfolio_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily return before costs, cost rate and turnover of each ledger portfolio."""
-    return performance.portfolio_returns(signal_jobs.portfolio_value(spark, data_dir), _trades(spark, data_dir))
+def portfolio_returns(spark: SparkSession, data_dir: str, starting_cash: float = performance.STARTING_CASH) -> DataFrame:
+    """Daily return before costs, cost rate and turnover of each ledger portfolio, which began with ``starting_cash``."""
+    value = signal_jobs.portfolio_value(spark, data_dir)
+    return performance.portfolio_returns(value, _trades(spark, data_dir), starting_cash=starting_cash)
 
 
 def risk_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,16 +58,19 @@ def position_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def soft_topk_weights(spark: SparkSession, data_dir: str, topk: int = 50) -> DataFrame:
-    """Targets moving each ledger portfolio's current weights toward the model's top names."""
+    """Targets moving each ledger portfolio's current weights toward each model's top names.
+
+    A holding without a bar that day counts at its last close.
+    """
     held = _held(spark, data_dir)
-    closes = clean_bars(spark, data_dir).select(INST, "trade_date", "close")
-    valued = held.join(closes, [INST, "trade_date"]).select(
+    closes = clean_bars(spark, data_dir).where("close is not null").select(INST, F.col("trade_date").alias("d"), "close")
+    valued = held.join(spread_to_days(closes, [INST], calendar(spark, data_dir), "d"), [INST, "trade_date"]).select(
         "portfolio", "trade_date", INST, (F.col("position") * F.col("close")).alias("v")
     )
     total = F.sum("v").over(Window.partitionBy("portfolio", "trade_date"))
     current = valued.select("portfolio", "trade_date", INST, F.try_divide(F.col("v"), total).alias("weight"))
-    scores = signals.valid_scores(read_table(spark, data_dir, "model_scores")).where(F.col("model") == SIGNAL_MODEL)
-    return performance.soft_topk_weights(current, scores.drop("model"), topk)
+    scores = signals.valid_scores(read_table(spark, data_dir, "model_scores"))
+    return performance.soft_topk_weights(current, scores, topk, by=["model"])
 
 
 def twap_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +78,9 @@ def twap_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def volatility_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
-    vol = indicators.ta_volatility(panel(spark, data_dir)).select(INST, "trade_date", F.col("ann_vol").alias("vol"))
+    """Slices of each parent order by the volatility of the 20 days before it."""
+    before = F.lag("ret_std").over(Window.partitionBy(INST).orderBy("trade_date"))
+    vol = indicators.ta_volatility(panel(spark, data_dir)).select(INST, "trade_date", before.alias("vol"))
     return performance.volatility_schedule(read_table(spark, data_dir, "trade_orders"), vol)
 
 
@@ -90,11 +95,11 @@ def trade_side_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_bins(spark: SparkSession, data_dir: str, index: str = "IDX300") -> DataFrame:
-    """Every scored name binned by the index members' score deciles of the day."""
-    scores = signals.valid_scores(read_table(spark, data_dir, "model_scores")).where(F.col("model") == SIGNAL_MODEL)
+    """Every scored name of each model binned by the index members' score deciles of the day."""
+    scores = signals.valid_scores(read_table(spark, data_dir, "model_scores"))
     spans = read_table(spark, data_dir, "index_spans").where(F.col("index_code") == index)
     members = expand_spans(spans, calendar(spark, data_dir))
-    return performance.benchmark_bins(scores.drop("model"), members, "score")
+    return performance.benchmark_bins(scores, members, "score", by=["model"])
 
 
 def cov_oas(spark: SparkSession, data_dir: str, year: int = 2024, window: int = risk.DEFAULT_WINDOW) -> DataFrame:
@@ -104,13 +109,17 @@ def cov_oas(spark: SparkSession, data_dir: str, year: int = 2024, window: int =
 
 
 def active_risk(spark: SparkSession, data_dir: str, index: str = "IDX300", k: int = 10) -> DataFrame:
-    """Tracking risk of an equal-weight top-``k`` model book against the index's equal weights, per day."""
-    scores = signals.valid_scores(read_table(spark, data_dir, "model_scores")).where(F.col("model") == SIGNAL_MODEL)
-    rank_w = Window.partitionBy("trade_date").orderBy(F.col("score").desc(), F.col(INST))
-    top = scores.withColumn("rk", F.row_number().over(rank_w)).where(F.col("rk") <= k)
-    book = top.select("trade_date", INST, (1.0 / F.count(F.lit(1)).over(Window.partitionBy("trade_date"))).alias("weight"))
+    """Tracking risk of each model's equal-weight book of its top ``k`` index members against the index's equal weights, per day.
+
+    The risk model covers index members only, so a book of other names would seem free of risk.
+    """
     spans = read_table(spark, data_dir, "index_spans").where(F.col("index_code") == index)
-    members = expand_spans(spans, calendar(spark, data_dir)).join(book.select("trade_date").distinct(), "trade_date", "left_semi")
-    bench = members.select("trade_date", INST, (1.0 / F.count(F.lit(1)).over(Window.partitionBy("trade_date"))).alias("weight"))
+    members = expand_spans(spans, calendar(spark, data_dir)).select("trade_date", INST).distinct()
+    scores = signals.valid_scores(read_table(spark, data_dir, "model_scores")).join(members, ["trade_date", INST], "left_semi")
+    day = Window.partitionBy("model", "trade_date")
+    even = (1.0 / F.count(F.lit(1)).over(day)).alias("weight")
+    top = scores.withColumn("rk", F.row_number().over(day.orderBy(F.col("score").desc(), F.col(INST)))).where(F.col("rk") <= k)
+    book = top.select("model", "trade_date", INST, even)
+    bench = members.join(book.select("model", "trade_date").distinct(), "trade_date").select("model", "trade_date", INST, even)
     model = model_jobs.rolling_risk_model(spark, data_dir, index)
-    return risk.active_risk(book, bench, model, scores.select("trade_date", INST, "score"))
+    return risk.active_risk(book, bench, model, scores.select("model", "trade_date", INST, "score"), by=["model"])

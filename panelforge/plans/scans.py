@@ -132,12 +132,12 @@ def trend_timing_signal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def index_tracking_inputs(spark: SparkSession, data_dir: str, index: str = "IDX300") -> DataFrame:
-    """Optimiser inputs for each month-end weight date of an index, using the flagship model's scores."""
+    """Optimiser inputs for each month-end weight date of an index and each model's scores."""
     bench = read_table(spark, data_dir, "index_weights").where(F.col("index_code") == index)
-    scores = latest_scores(read_table(spark, data_dir, "model_scores")).where(F.col("model") == "gbt_alpha")
+    scores = latest_scores(read_table(spark, data_dir, "model_scores"))
     tradable = panel(spark, data_dir).select(*KEYS, (F.col("adj_volume") > 0).alias("tradable"))
     black = tracking.blacklisted_names(read_table(spark, data_dir, "listings"), instrument_of(F.col("symbol")))
-    return tracking.index_tracking_inputs(bench, scores, tradable, black)
+    return tracking.index_tracking_inputs(bench, scores, tradable, black, by=["model"])
 
 
 # ---------------------------------------------------------------- checks and profiles

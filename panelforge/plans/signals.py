@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelforge.operators import cleaning, indicators, labels, portfolio, risk, signals
+from panelforge.operators.performance import STARTING_CASH
 from panelforge.operators.pit import spread_to_days
 from panelforge.plans.daily import calendar, clean_bars, panel
 from panelforge.plans.universe import tradability_flags
@@ -143,25 +144,19 @@ def batch_optimal_weights(spark: SparkSession, data_dir: str, k: int = 30, windo
     return risk.optimal_weights(picks, returns, window)
 
 
-def rebalance_orders(spark: SparkSession, data_dir: str, k: int = 50) -> DataFrame:
-    """Orders moving each portfolio from its ledger holdings to inverse-volatility target weights.
+def rebalance_orders(spark: SparkSession, data_dir: str, k: int = 50, starting_cash: float = STARTING_CASH) -> DataFrame:
+    """Orders moving each portfolio from its ledger holdings to each model's inverse-volatility weights.
 
-    Targets come from the ``gbt_alpha`` model's inverse-volatility picks on the
-    days each portfolio trades; capital is the portfolio's total value that day.
+    There are orders for the days on which a portfolio trades; its capital is
+    ``starting_cash`` plus its ledger's total that day.
     """
-    from pyspark.sql import functions as F
-
-    from panelforge.operators.pit import spread_to_days
-
     cal = calendar(spark, data_dir)
     hold = holdings_from_fills(spark, data_dir)
-    value = portfolio.portfolio_value(hold, clean_bars(spark, data_dir), cal)
+    closes = clean_bars(spark, data_dir)
+    value = portfolio.portfolio_value(hold, closes, cal)
     days = hold.select("portfolio", "trade_date").distinct()
-    weights = inverse_vol_weights(spark, data_dir, k).where(F.col("model") == "gbt_alpha").drop("model")
-    targets = days.join(weights, "trade_date")
-    capital = value.select("portfolio", "trade_date", F.greatest(F.col("total"), F.lit(0.0)).alias("total"))
-    pos = spread_to_days(
-        hold.select("portfolio", "instrument", F.col("trade_date").alias("d"), "position"), ["portfolio", "instrument"], cal, "d"
-    ).join(days, ["portfolio", "trade_date"], "left_semi")
-    prices = clean_bars(spark, data_dir).select("instrument", "trade_date", "close")
-    return portfolio.rebalance_orders(targets, pos, prices, capital)
+    targets = days.join(inverse_vol_weights(spark, data_dir, k), "trade_date")
+    capital = value.select("portfolio", "trade_date", F.greatest(F.col("total") + starting_cash, F.lit(0.0)).alias("total"))
+    events = hold.select("portfolio", "instrument", F.col("trade_date").alias("d"), "position")
+    pos = spread_to_days(events, ["portfolio", "instrument"], cal, "d").join(days, ["portfolio", "trade_date"], "left_semi")
+    return portfolio.rebalance_orders(targets, pos, closes.select("instrument", "trade_date", "close"), capital, by=["model"])

@@ -54,7 +54,7 @@ def write_panel_tables(clean: DataFrame, out_dir: str) -> dict[str, str]:
     """Store the bars by year sorted by instrument and date, the calendar of their dates, and instrument spans."""
     paths = {k: os.path.join(out_dir, k) for k in ("bars", "calendar", "instruments")}
     bars = clean.withColumn("year", F.year("trade_date"))
-    _overwrite_partitions(bars.repartition("year").sortWithinPartitions("instrument", "trade_date"), paths["bars"], "year")
+    _overwrite_partitions(bars.repartitionByRange("year", "instrument", "trade_date").sortWithinPartitions("instrument", "trade_date"), paths["bars"], "year")
     clean.select("trade_date").distinct().write.mode("overwrite").parquet(paths["calendar"])
     bar_source.instrument_spans(clean).write.mode("overwrite").parquet(paths["instruments"])
     return paths

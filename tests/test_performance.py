@@ -7,7 +7,10 @@ import datetime
 import numpy as np
 import pandas as pd
 
-from panelforge.operators import performance, risk
+from panelforge.operators import performance, risk, tracking
+from panelforge.plans import performance as jobs
+from panelforge.plans import scans as scan_jobs
+from panelforge.plans import signals as signal_jobs
 
 D0 = datetime.date(2024, 3, 1)
 
@@ -142,3 +145,77 @@ def test_portfolio_returns_add_fees_back(spark):
     assert pd.isna(got["return"].iloc[0])
     assert abs(got["return"].iloc[1] - 0.04) < 1e-12 and abs(got.turnover.iloc[1] - 0.5) < 1e-12
     assert abs(got["return"].iloc[2] - (-2.0 / 103.0)) < 1e-12
+
+
+def test_returns_are_over_the_starting_cash_and_the_ledger(spark):
+    value = spark.createDataFrame([("P", _day(0), -5.0), ("P", _day(1), 5.0)], "portfolio string, trade_date date, total double")
+    trades = spark.createDataFrame([], "portfolio string, trade_date date, traded_value double, fee double")
+    got = performance.portfolio_returns(value, trades, starting_cash=105.0).toPandas().sort_values("trade_date")
+    assert got.total.tolist() == [100.0, 110.0]
+    assert abs(got["return"].iloc[1] - 0.1) < 1e-12
+
+
+def test_every_model_gets_its_own_weights_bins_and_tracking_inputs(spark):
+    d = _day(0)
+    rows = {"m1": {"A": 3.0, "B": 2.0, "C": 1.0}, "m2": {"A": 1.0, "B": 2.0, "C": 3.0}}
+    scores = spark.createDataFrame(
+        [(m, d, i, s) for m, one in rows.items() for i, s in one.items()], "model string, trade_date date, instrument string, score double"
+    )
+    book = spark.createDataFrame([("P", d, "B", 1.0)], "portfolio string, trade_date date, instrument string, weight double")
+    members = spark.createDataFrame([(i, d) for i in "ABC"], "instrument string, trade_date date")
+    bench = spark.createDataFrame([(d, "A", 60.0), (d, "B", 40.0)], "trade_date date, instrument string, weight double")
+    tradable = members.selectExpr("*", "true as tradable")
+    black = members.select("instrument").limit(0)
+    targets = performance.soft_topk_weights(book, scores, 1, by=["model"])
+    bins = performance.benchmark_bins(scores, members, "score", 3, by=["model"])
+    inputs = tracking.index_tracking_inputs(bench, scores, tradable, black, by=["model"])
+    assert {(r.model, r.instrument, r.target) for r in targets.collect()} == {("m1", "A", 1.0), ("m2", "C", 1.0)}
+    for m, one in rows.items():
+        alone = scores.where(f"model = '{m}'").drop("model")
+        for every, single in (
+            (bins, performance.benchmark_bins(alone, members, "score", 3)),
+            (inputs, tracking.index_tracking_inputs(bench, alone, tradable, black)),
+        ):
+            assert sorted(every.where(f"model = '{m}'").select(single.columns).collect()) == sorted(single.collect())
+
+
+def test_active_risk_per_model_matches_the_quadratic_form(spark):
+    d = _day(0)
+    expo, var, spec = {"A": 1.0, "B": -0.5}, 0.04, {"A": 0.1, "B": 0.2}
+    model = spark.createDataFrame(
+        [(d, "exposure", i, "f", None, e) for i, e in expo.items()]
+        + [(d, "specific_risk", i, None, None, e) for i, e in spec.items()]
+        + [(d, "factor_cov", None, "f", "f", var)],
+        "trade_date date, kind string, instrument string, i string, j string, value double",
+    )
+    schema = "model string, trade_date date, instrument string, weight double"
+    books = {"m1": {"A": 1.0}, "m2": {"A": 0.5, "B": 0.5}}
+    weights = spark.createDataFrame([(m, d, i, w) for m, b in books.items() for i, w in b.items()], schema)
+    bench = spark.createDataFrame([(m, d, i, 0.5) for m in books for i in "AB"], schema)
+    got = {r.model: r.tracking_var for r in risk.active_risk(weights, bench, model, by=["model"]).collect()}
+    for m, b in books.items():
+        x = {i: b.get(i, 0.0) - 0.5 for i in "AB"}
+        want = sum(x[i] * expo[i] for i in x) ** 2 * var + sum((x[i] * spec[i]) ** 2 for i in x)
+        assert abs(got[m] - want) < 1e-12
+
+
+def test_volatility_schedule_follows_the_closed_form(spark):
+    start = datetime.datetime.combine(_day(0), datetime.time(9, 30))
+    orders = spark.createDataFrame(
+        [("o", "P", "A", _day(0), 1, 1e6, start, start + datetime.timedelta(minutes=4))],
+        "order_id string, portfolio string, instrument string, trade_date date, direction int, amount double, start_time timestamp, end_time timestamp",
+    )
+    vol = spark.createDataFrame([("A", _day(0), 0.5)], "instrument string, trade_date date, vol double")
+    got = performance.volatility_schedule(orders, vol, 1e-6, 2.5e-6, unit=1).toPandas().sort_values("minute").planned.to_numpy()
+    k = np.arccosh(1 + 0.4 * 0.25 / 2)
+    left = 1e6 * np.sinh(k * np.arange(4, -1, -1)) / np.sinh(k * 4)
+    assert np.abs(got - -np.diff(left)).max() <= 1 and got.sum() == 1e6
+
+
+def test_reports_cover_all_models_and_have_capital(spark, sf0001):
+    models = {r[0] for r in spark.read.parquet(f"{sf0001}/model_scores.parquet").select("model").distinct().collect()}
+    assert len(models) > 1
+    for job in (jobs.soft_topk_weights, jobs.benchmark_bins, jobs.active_risk, signal_jobs.rebalance_orders, scan_jobs.index_tracking_inputs):
+        assert models <= {r[0] for r in job(spark, sf0001).select("model").distinct().collect()}, job.__name__
+    returns = jobs.portfolio_returns(spark, sf0001)
+    assert returns.where("total <= 0 or abs(return) > 0.2").isEmpty()
