@@ -22,7 +22,7 @@ WHITE = b" \t\n\x0b\x0c\r"
 IS_WHITE = np.zeros(256, dtype=bool)
 IS_WHITE[list(WHITE)] = True
 # Text bytes handled at once inside a task.
-SLICE_BYTES = 1 << 19
+SLICE_BYTES = 1 << 18
 
 _BASE = 0x9E3779B97F4A7C15
 _powers = [np.ones(1, dtype=np.uint64), np.ones(1, dtype=np.uint64)]
@@ -57,8 +57,13 @@ def tokenizer_file(path: str | None, name: str) -> str:
 
 
 def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text", size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches into runs of rows with about ``size`` bytes of text each."""
+    """Cut batches into runs of rows with about ``size`` bytes of text each.
+
+    Python workers outlive their tasks, so memory that Arrow holds but no longer
+    uses goes back to the system before each batch.
+    """
     for batch in batches:
+        pa.default_memory_pool().release_unused()
         if not batch.num_rows:
             continue
         lengths = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
