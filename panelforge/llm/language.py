@@ -47,10 +47,14 @@ def _cells(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 
 def fit_profiles(labelled: DataFrame, sample: int = 4_000, seed: int = 7) -> Profiles:
-    """Fit on about ``sample`` rows of ``labelled`` (doc_id, text, lang), chosen by a hash of the id, with whole texts."""
-    rows = labelled.where("lang is not null and text is not null and doc_id is not null")
-    share = min(1.0, sample / max(1, rows.count()))
-    rows = rows.where(F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 20)) < int(share * (1 << 20))).select("text", "lang")
+    """Fit on about ``sample`` rows of each language in ``labelled`` (doc_id, text, lang), with whole texts.
+
+    A hash chooses the rows.  The first row by hash always counts, so every language is known however rare it is.
+    """
+    place = F.pmod(F.xxhash64("doc_id", "text", F.lit(seed)), F.lit(1 << 40))
+    rows = labelled.where("lang is not null and text is not null").select("lang", "text", place.alias("place"))
+    ends = rows.groupBy("lang").agg(F.greatest(F.min("place"), (F.lit(float(sample << 40)) / F.count("*")).cast("long")).alias("end"))
+    rows = rows.join(F.broadcast(ends), "lang").where("place <= end").select("text", "lang")
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):

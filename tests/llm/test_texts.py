@@ -10,7 +10,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from panelforge.llm import exact, lines, mixing, near, personal, substrings, tokens
+from panelforge.llm import exact, language, lines, mixing, near, personal, substrings, tokens
 
 WHITE = " \t\n\x0b\x0c\r"
 SCHEMA = "doc_id long, text string, source string, lang string, kept string, ranges string"
@@ -169,6 +169,14 @@ def test_tokens(docs, texts, step, overlap):
         assert bytes(found[i][1]) == t.encode()
 
 
+def test_rare_languages_are_known(spark):
+    """A language of one document in 3,000 has a profile, too."""
+    rare = F.col("id") == 1_234
+    docs = spark.range(3_000).select(F.col("id").alias("doc_id"), F.when(rare, "es").otherwise("en").alias("lang"), F.when(rare, "el tiempo era bueno").otherwise("the weather was fine").alias("text"))
+    profiles = language.fit_profiles(docs, sample=50)
+    assert profiles.languages == ["en", "es"]
+
+
 def test_personal_data_rules(spark):
     texts = [
         "mail a.b@c.example.org, x@y or ß😀 q@r.s_t@u.v", "at 1.2.3.4 and 1.2.3.400 and 10.20.30.40.50.60.70.80", "4111 1111 1111 1111 and 4111111111111112",
