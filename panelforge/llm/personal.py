@@ -3,8 +3,8 @@
 Rules find well-formed addresses and numbers.  Broader patterns propose more
 spans, which may overlap; boosted trees judge them by their form and the words
 before them, and those over a calibrated threshold are added.  The trees learn
-from the rules: a proposed span counts as personal where it meets a span of its
-kind that a rule has checked.  Everything runs as column expressions.
+from the rules: spans that a rule has checked are rewritten in forms that it
+misses, and count as personal.  Everything runs as column expressions.
 """
 
 from __future__ import annotations
@@ -29,10 +29,21 @@ RULES = {
 _PART = r"0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{0,2})"
 # Broad patterns and the kind of what they propose: an address written out, and numbers in groups.
 PROPOSALS = {
-    "email": r"(?i)(?<![a-z0-9._%+-])[a-z0-9._%+-]++ ?[(\[{]? ?(?:@|at) ?[)\]}]? ?[a-z0-9-]++(?: ?[(\[{]? ?(?:\.|dot) ?[)\]}]? ?(?:com|net|org|edu|info|io|de|fr|es|uk))++(?![a-z0-9])",
+    "email": r"(?i)(?<![a-z0-9._%+-])[a-z0-9._%+-]++ ?[(\[{]? ?(?:@|at) ?[)\]}]? ?[a-z0-9-]++(?: ?[(\[{]? ?(?:\.|dot) ?[)\]}]? ?[a-z0-9-]++){0,3}?(?: ?[(\[{]? ?(?:\.|dot) ?[)\]}]? ?(?:com|net|org|edu|info|io|de|fr|es|uk))++(?![a-z0-9])",
     "phone": r"(?<![0-9])[+(]?[0-9](?:[ ().-]{0,2}[0-9]){6,10}+(?![0-9])",
     "card": r"(?<![0-9])[0-9](?:[ ().-]{0,2}[0-9]){11,18}+(?![0-9])",
 }
+# What a rule's span looks like in forms that the rule misses: at and dot written out, no plus or no country code, dots in a card's number.
+MISSED: dict[str, list[Callable[[Column], Column]]] = {
+    "email": [
+        lambda s: F.concat(F.substring_index(s, "@", 1), F.lit(" at "), F.replace(F.substring_index(s, "@", -1), F.lit("."), F.lit(" dot "))),
+        lambda s: F.concat(F.substring_index(s, "@", 1), F.lit(" [at] "), F.replace(F.substring_index(s, "@", -1), F.lit("."), F.lit(" [dot] "))),
+        lambda s: F.replace(s, F.lit("@"), F.lit(" (at) ")),
+    ],
+    "phone": [lambda s: F.regexp_replace(s, r"^\+", ""), lambda s: F.regexp_replace(s, r"^\+[0-9]{1,3}[ .-]+", "")],
+    "card": [lambda s: F.regexp_replace(F.regexp_replace(s, "[^0-9]", ""), "([0-9]{4})(?=[0-9])", "$1.")],
+}
+WRITTEN_OUT = r"(?i)[(\[{] ?at ?[)\]}]|[ )\]}]dot[ (\[{]|[(\[{] ?dot ?[)\]}]"
 # Characters before a span in which a word can announce it.
 CONTEXT = 40
 ANNOUNCES = r"(?i)(?:phone|call|tel|fax|mobile|contact|card|visa|credit|payment|account|e-?mail|mail|write to|reach)"
@@ -45,6 +56,8 @@ FEATURES: dict[str, Callable[[Column, Column], Column]] = {
     "parentheses": lambda s, c: s.contains("("),
     "dots": lambda s, c: F.length(s) - F.length(F.replace(s, F.lit("."), F.lit(""))),
     "at_sign": lambda s, c: s.contains("@"),
+    "written_out": lambda s, c: s.rlike(WRITTEN_OUT),
+    "check_digit": lambda s, c: valid("card", s),
     "announced": lambda s, c: c.rlike(ANNOUNCES),
     "in_word": lambda s, c: c.rlike(r"[\p{L}\p{N}=_\"-]$"),
 }
@@ -97,12 +110,32 @@ def _features(x: Column) -> dict[str, Column]:
     return {name: make(x["match"], x["before"]).cast("double") for name, make in FEATURES.items()}
 
 
+def _form(kind: str, match: Column) -> Column:
+    """How a span is written: the lengths of its groups of digits, or whether an address is written out."""
+    if kind == "email":
+        return match.rlike(WRITTEN_OUT).cast("string")
+    return F.regexp_replace(F.trim(F.regexp_replace(match, "[^0-9]+", " ")), "[0-9]", "0")
+
+
 def training_spans(docs: DataFrame) -> DataFrame:
-    """(doc_id, label, features...) of every proposed span in ``docs`` (doc_id, text)."""
+    """(doc_id, label, features...) of spans in ``docs`` (doc_id, text) such as only the trees can find.
+
+    Personal are the rules' spans, rewritten in forms that the rules miss.  Not
+    personal are proposals that meet no span of their kind.  Those written like a
+    rewritten span are left out, as they may well be personal, unless they are of
+    another kind or a card's number with a wrong check digit.
+    """
     parts = []
+    text = F.col("text")
     for kind, pattern in PROPOSALS.items():
-        found = docs.select("doc_id", rule_spans(F.col("text"), kind).alias("rules"), F.explode(spans(F.col("text"), pattern)).alias("x"))
-        parts.append(found.select("doc_id", _meets(F.col("x"), F.col("rules")).cast("double").alias("label"), *(v.alias(k) for k, v in _features(F.col("x")).items())))
+        rewritten = F.transform(rule_spans(text, kind), lambda x: F.transform(F.array(*(make(x["match"]) for make in MISSED[kind])), lambda s: F.struct(s.alias("match"), x["before"].alias("before"))))
+        personal = docs.select("doc_id", F.explode(F.flatten(rewritten)).alias("x")).where(F.col("x.match").rlike(f"^(?:{pattern})$") & ~F.col("x.match").startswith("+"))
+        others = F.concat(*(rule_spans(text, k) for k in KINDS if k != kind))
+        found = docs.select("doc_id", rule_spans(text, kind).alias("rules"), others.alias("others"), F.explode(spans(text, pattern)).alias("x")).where(~_meets(F.col("x"), F.col("rules")))
+        unsure = ~_meets(F.col("x"), F.col("others")) & (valid("card", F.col("x.match")) if kind == "card" else F.lit(True))
+        found = found.withColumn("form", F.when(unsure, _form(kind, F.col("x.match"))))
+        rest = found.join(personal.select(_form(kind, F.col("x.match")).alias("form")).distinct(), "form", "left_anti")
+        parts += [rows.select("doc_id", F.lit(label).alias("label"), *(v.alias(k) for k, v in _features(F.col("x")).items())) for label, rows in ((1.0, personal), (0.0, rest))]
     return reduce(DataFrame.union, parts)
 
 

@@ -211,6 +211,23 @@ def test_personal_data_classifier(spark):
     assert {k: len(v[0]) for k, v in by_id(personal.find_personal_data(asked, fitted), "spans").items()} == {1: 1, 2: 0}
 
 
+def test_personal_data_in_missed_forms(spark):
+    """Forms that the rules miss are found, also where most numbers and addresses have them."""
+    # All numbers and addresses are made up for the test.
+    r = random.Random(6)
+    number = lambda: f"({r.randint(100, 999)}) 555-{r.randint(1000, 9999)}"
+    makes = [
+        lambda i: f"please call +1 {number()} today", lambda i: f"please call 1 {number()} today", lambda i: f"or call {number()} today", lambda i: f"write to ann{i}@mail.example.com now",
+        lambda i: f"write to ann{i} at mail dot example dot com now", lambda i: f"order no {r.randint(10**8, 10**9)} was sent", lambda i: f"they sat at home{i}. De facto",
+    ]
+    fitted = personal.fit(spark.createDataFrame([(i, makes[i % len(makes)](i)) for i in range(1_400)], "doc_id long, text string"))
+    asked = ["please call 1 (222) 555-1234 today", "or call (222) 555-1234 today", "write to bob at mail dot example dot com now", "order no 123456789 was sent", "they sat at home. De facto"]
+    found = personal.find_personal_data(spark.createDataFrame(list(enumerate(asked)), "doc_id long, text string"), fitted)
+    assert {k: [asked[k][x["start"] : x["stop"]] for x in v[0]] for k, v in by_id(found, "spans").items()} == {
+        0: ["1 (222) 555-1234"], 1: ["(222) 555-1234"], 2: ["bob at mail dot example dot com"], 3: [], 4: [],
+    }
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], "doc_id long, text string, source string")
     for job in (lines.drop_common_lines, substrings.drop_repeated_passages, exact.exact_duplicates, near.near_duplicates, mixing.mix_sources, tokens.encode):
