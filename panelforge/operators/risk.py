@@ -336,18 +336,25 @@ def _project_simplex(v: np.ndarray) -> np.ndarray:
     return np.maximum(v - theta, 0.0)
 
 
-def _long_only(cov: np.ndarray, mu: np.ndarray, risk_aversion: float, iters: int = 500) -> np.ndarray:
-    """Projected-gradient minimum of ``w'Cw - (2/risk_aversion) mu'w`` on the simplex (mu = 0: minimum variance)."""
+def _long_only(cov: np.ndarray, mu: np.ndarray, risk_aversion: float, iters: int = 20_000) -> np.ndarray:
+    """Minimum of ``w'Cw - (2/risk_aversion) mu'w`` on the simplex (mu = 0: minimum variance).
+
+    Projected gradients with momentum, which starts anew whenever it points uphill; it
+    converges for hundreds of names with few returns, too.
+    """
     n = len(mu)
-    w = np.full(n, 1.0 / n)
+    w = ahead = np.full(n, 1.0 / n)
+    pace = 1.0
     step = 1.0 / (2 * np.linalg.eigvalsh(cov).max() + 1e-12)
     for _ in range(iters):
-        grad = 2 * cov @ w - (2.0 / risk_aversion) * mu
-        w_new = _project_simplex(w - step * grad)
-        if np.abs(w_new - w).sum() < 1e-12:
-            w = w_new
-            break
-        w = w_new
+        w_new = _project_simplex(ahead - step * (2 * cov @ ahead - (2.0 / risk_aversion) * mu))
+        if np.abs(w_new - ahead).sum() < 1e-12:
+            return w_new
+        if (ahead - w_new) @ (w_new - w) > 0:
+            pace = 1.0
+        faster = (1 + np.sqrt(1 + 4 * pace * pace)) / 2
+        ahead = w_new + (pace - 1) / faster * (w_new - w)
+        w, pace = w_new, faster
     return w
 
 
@@ -397,7 +404,7 @@ def optimal_weights(
 ) -> DataFrame:
     """Long-only minimum-variance, mean-variance and risk-parity weights per (model, date).
 
-    ``picks`` holds (model, trade_date, t, instrument) - a bounded set of names
+    ``picks`` holds (model, trade_date, t, instrument), at most a market's names
     per day; each pick is joined to its own trailing ``window`` returns, and
     one grouped Arrow UDF per (model, date) solves the three small problems.
     """

@@ -134,12 +134,14 @@ def order_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
     return portfolio.order_capacity(_orders(spark, data_dir), panel(spark, data_dir), flags)
 
 
-def batch_optimal_weights(spark: SparkSession, data_dir: str, k: int = 30, window: int = 60) -> DataFrame:
-    """Long-only optimal weights among each model's top ``k`` names per day."""
+def batch_optimal_weights(spark: SparkSession, data_dir: str, k: int | None = None, window: int = 60) -> DataFrame:
+    """Long-only optimal weights among all names that each model scores on a day, or its top ``k``."""
     cal = calendar(spark, data_dir)
     s = signals.valid_scores(_scores(spark, data_dir)).join(cal, "trade_date")
-    w = Window.partitionBy("model", "trade_date").orderBy(F.col("score").desc(), F.col("instrument"))
-    picks = s.withColumn("rn", F.row_number().over(w)).where(F.col("rn") <= k).select("model", "trade_date", "t", "instrument")
+    if k is not None:
+        w = Window.partitionBy("model", "trade_date").orderBy(F.col("score").desc(), F.col("instrument"))
+        s = s.withColumn("rn", F.row_number().over(w)).where(F.col("rn") <= k)
+    picks = s.select("model", "trade_date", "t", "instrument")
     returns = cleaning.daily_change(panel(spark, data_dir))
     return risk.optimal_weights(picks, returns, window)
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from panelforge.functions.ranks import global_pct_rank
 from panelforge.operators import ensemble, risk
+from panelforge.plans import signals
 
 
 # ---------------------------------------------------------------- global ranks
@@ -144,3 +145,24 @@ def test_feature_bins_keep_a_falling_share():
     kept = ensemble.select_features(g, bins=5, seed=1)
     # Best bin (a, b): ceil(0.8 * 2) = 2; middle bin (f): 1; lowest bin (c, d, e): ceil(0.6 * 3) = 2.
     assert {"a", "b", "f"} <= set(kept) and len(kept) == 5
+
+
+def test_optimal_weights_take_all_scored_names(spark, sf0001, monkeypatch):
+    """Names beyond the best 30 of a day reach the optimiser; the scores are copied to made-up names for the test."""
+    scores = signals._scores(spark, sf0001).withColumn("instrument", F.explode(F.transform(F.sequence(F.lit(1), F.lit(9)), lambda i: F.concat("instrument", F.lit("-"), i))))
+    monkeypatch.setattr(signals, "_scores", lambda *_: scores)
+    monkeypatch.setattr(signals.risk, "optimal_weights", lambda picks, returns, window: picks)
+    most = lambda rows: rows.groupBy("model", "trade_date").count().agg(F.max("count")).first()[0]
+    valid = most(signals.signals.valid_scores(scores))
+    assert valid > 30 and most(signals.batch_optimal_weights(spark, sf0001)) == valid
+    assert most(signals.batch_optimal_weights(spark, sf0001, k=10)) == 10
+
+
+def test_long_only_weights_are_optimal_for_many_names():
+    """No other portfolio of 200 names is better: every name held has the least gradient."""
+    r = np.random.default_rng(1)
+    x = r.normal(0, 0.01, (60, 1)) * r.uniform(0.5, 1.5, 200) + r.normal(0, 0.02, (60, 200))
+    cov = np.cov(x, rowvar=False) + 1e-8 * np.eye(200)
+    w = risk._long_only(cov, np.zeros(200), 1.0)
+    slope = 2 * cov @ w
+    assert abs(w.sum() - 1) < 1e-9 and slope @ w - slope.min() < 1e-10
