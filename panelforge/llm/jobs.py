@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelforge.llm import exact, language, lines, mixing, near, neighbours, personal, substrings, tokens
+from panelforge.llm import exact, language, lines, mixing, near, neighbours, packing, personal, substrings, tokens
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -76,3 +76,9 @@ def uncommon_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines of each document that stay once those of three or more documents are removed."""
     found = lines.drop_common_lines(_table(spark, data_dir, "documents"))
     return found.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document lies in training sequences of 4096 tokens."""
+    pieces = packing.token_pieces(_table(spark, data_dir, "documents"))
+    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
