@@ -150,7 +150,8 @@ def nearest_neighbours(vectors: DataFrame, is_query, k: int = 20, recall: float
     to the smaller ``vec_id``.  Vectors that are null, zero or of another length
     than most, or that hold null or non-finite numbers, take no part.  An empty
     table gives an empty result; fewer than ``k`` candidates are all returned.
-    Rows that repeat a ``vec_id`` are candidates each, but not for themselves.
+    Rows that repeat a ``vec_id`` are candidates each, but not for themselves;
+    as a query, the greatest of their vectors counts.
 
     The tree sees about ``sample`` vectors, chosen by a hash of their id, so its
     size is bounded; all vectors are filed and searched.  Large leaves are split
@@ -204,7 +205,8 @@ def nearest_neighbours(vectors: DataFrame, is_query, k: int = 20, recall: float
             "score": np.concatenate([score for _, _, score in found]),
         })
 
-    queries = filed.where(is_query).mapInArrow(walk, "query_id long, query array<double>, leaf long, block long")
+    asked = filed.where(is_query).groupBy("vec_id").agg(F.max("embedding").alias("embedding"))
+    queries = asked.mapInArrow(walk, "query_id long, query array<double>, leaf long, block long")
     spread = F.pmod(F.xxhash64("vec_id"), F.element_at(F.array(*map(F.lit, blocks)), F.col("leaf").cast("int") + 1))
     base = filed.withColumn("block", spread.cast("long"))
     found = queries.groupBy("leaf", "block").cogroup(base.groupBy("leaf", "block")).applyInPandas(search, schema)
