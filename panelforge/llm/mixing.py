@@ -21,6 +21,8 @@ from panelforge.llm.common import saved, text_buffer, text_slices, word_spans
 
 # Documents of one source that one task puts in order.
 SORTED_DOCS = 50_000
+# Passes over a source's documents to fill what longer ones left open.
+FILLS = 3
 _IS_LETTER = np.zeros(256, bool)
 _IS_LETTER[[*range(65, 91), *range(97, 123), *range(128, 256)]] = True
 
@@ -69,6 +71,24 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...], most: float) ->
     )
 
 
+def _fill(rows: DataFrame) -> DataFrame:
+    """Take documents of each source in key order as long as they fit its ``gap``, passing over those that are larger.
+
+    ``rows`` has ``group`` (the source), ``range`` and ``key``, ``size``,
+    ``gap`` and ``extra``; taken ones get ``extra`` 1, and ``gap`` shrinks.
+    """
+    open_ = (F.col("extra") == 0) & (F.col("size") > 0) & (F.col("size") <= F.col("gap"))
+    rows = rows.withColumn("room", F.when(open_, F.col("size")).otherwise(0))
+    before = F.sum("words").over(Window.partitionBy("group").orderBy("range").rowsBetween(Window.unboundedPreceding, -1))
+    starts = rows.groupBy("group", "range").agg(F.sum("room").alias("words")).select("group", "range", F.coalesce(before, F.lit(0)).alias("before"))
+    within = Window.partitionBy("group", "range").orderBy("key", "row").rowsBetween(Window.unboundedPreceding, 0)
+    stop = F.col("before") + F.sum("room").over(within)
+    fits = (F.col("room") > 0) & (F.col("stop") <= F.col("gap"))
+    placed = rows.join(starts, ["group", "range"]).withColumn("stop", stop).withColumn("extra", F.when(fits, 1).otherwise(F.col("extra")))
+    used = placed.groupBy("group").agg(F.coalesce(F.max(F.when(fits, F.col("stop"))), F.lit(0)).alias("used"))
+    return placed.join(used, "group").withColumn("gap", F.col("gap") - F.col("used")).drop("room", "before", "stop", "used")
+
+
 def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), most: float = 3, seed: int = 17) -> DataFrame:
     """How often each document enters the mix.
 
@@ -77,8 +97,9 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), most: f
     taken``: words of the document and of its source, the source's target,
     whole copies of the document in the mix and the words they have.
 
-    Documents are taken whole, in key order, as long as they fit the budget;
-    what is then left goes to the document that fills it best.  Keys are hashed
+    Documents are taken whole, in key order, as long as they fit the budget.
+    What a long one leaves open goes to later ones that still fit, and the rest
+    to the document that comes closest to it.  Keys are hashed
     from ``doc_id`` and ``seed``, so reruns agree.  Empty and null texts have no
     words and follow the complete epochs only.  Rows with a null source form
     one source.  Rows that repeat an id draw the same key and count each.
@@ -86,36 +107,28 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), most: f
     The order within a source is found in ranges of keys, each summed before
     it is sorted, so a source of any size spreads over many tasks.
     """
-    rows = saved(measure(docs))
+    name = F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("group")
+    rows = saved(measure(docs)).withColumn("row", F.monotonically_increasing_id())
     uniform = (F.pmod(F.xxhash64(F.lit(seed), F.coalesce("doc_id", F.lit(-1))), F.lit(1 << 52)) + 0.5) / float(1 << 52)
     sources = rows.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("docs"))
     largest = sources.agg(F.max("docs")).first()[0] or 0
-    ranges = max(1, math.ceil(largest / SORTED_DOCS)) * 4
-    targets = source_targets(sources.select("source", "source_size"), weights, most)
-    keyed = rows.withColumn("key", -F.log(uniform) / F.col("quality")).withColumn("range", F.floor((1 - F.exp(-F.col("key"))) * ranges).cast("long"))
-    before = F.sum("words").over(Window.partitionBy("source").orderBy("range").rowsBetween(Window.unboundedPreceding, -1))
-    starts = keyed.groupBy("source", "range").agg(F.sum("size").alias("words")).select("source", "range", F.coalesce(before, F.lit(0)).alias("before"))
-    plan = starts.join(targets.withColumnRenamed("source", "s"), F.col("source").eqNullSafe(F.col("s"))).drop("s").withColumnsRenamed({"source": "s", "range": "r"})
-    within = Window.partitionBy("source", "range").orderBy("key", "doc_id").rowsBetween(Window.unboundedPreceding, 0)
-    epochs = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
-    stop = F.col("before") + F.sum("size").over(within)
-    ordered = (
-        keyed.join(plan, F.col("source").eqNullSafe(F.col("s")) & (F.col("range") == F.col("r")))
-        .drop("s", "r")
-        .withColumns({"epochs": epochs.cast("long"), "stop": stop})
-        .withColumn("rest", F.col("target") - F.col("epochs") * F.col("source_size"))
-        .withColumn("fits", (F.col("size") > 0) & (F.col("stop") <= F.col("rest")))
+    # Whatever the quality of a source's documents, at most a third of their keys lie within a factor of e.
+    ranges = 8 * max(1, math.ceil(largest / SORTED_DOCS))
+    targets = source_targets(sources.select("source", "source_size"), weights, most).select(name, "source_size", "target")
+    epochs = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0).cast("long")
+    placed = (
+        rows.select("*", name, (-F.log(uniform) / F.col("quality")).alias("key"))
+        .join(targets, "group")
+        .withColumns({"range": F.floor(F.log("key") * ranges).cast("long"), "epochs": epochs, "extra": F.lit(0)})
+        .withColumn("gap", F.col("target") - F.col("epochs") * F.col("source_size"))
+        .drop("quality")
     )
-    gaps = ordered.groupBy("source", "rest").agg((F.col("rest") - F.coalesce(F.max(F.when(F.col("fits"), F.col("stop"))), F.lit(0))).alias("gap"))
-    gaps = gaps.select(F.col("source").alias("s"), "gap")
+    for _ in range(FILLS):
+        placed = saved(_fill(placed))
     off = F.abs(F.col("size") - F.col("gap"))
-    last = (
-        ordered.where("not fits").join(gaps, F.col("source").eqNullSafe(F.col("s"))).where(off < F.col("gap"))
-        .groupBy("source").agg(F.min_by("doc_id", F.struct(off, "key", "doc_id")).alias("last"))
-        .select(F.col("source").alias("t"), "last")
-    )
+    last = placed.where((F.col("extra") == 0) & (off < F.col("gap"))).groupBy("group").agg(F.min_by("row", F.struct(off, "key", "row")).alias("last"))
+    copies = F.col("epochs") + F.when(F.coalesce(F.col("row") == F.col("last"), F.lit(False)), 1).otherwise(F.col("extra"))
     return (
-        ordered.join(last, F.col("source").eqNullSafe(F.col("t")), "left")
-        .withColumn("copies", F.col("epochs") + (F.col("fits") | F.coalesce(F.col("doc_id") == F.col("last"), F.lit(False))).cast("long"))
+        placed.join(last, "group", "left").withColumn("copies", copies.cast("long"))
         .select("doc_id", "source", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"))
     )
