@@ -9,6 +9,7 @@ from panelforge.functions.arith import finite
 from panelforge.functions.windows import trailing
 from panelforge.operators.common import broadcast_if_small
 from panelforge.operators.signals import SEGMENTS, segment_of
+from panelforge.sources.store import write_changed
 
 INST = "instrument"
 
@@ -81,14 +82,11 @@ def training_manifest(rows: DataFrame, names: list[str], segments=SEGMENTS) -> D
 def write_training_data(rows: DataFrame, names: list[str], out_dir: str, segments=SEGMENTS) -> DataFrame:
     """Write complete rows partitioned by segment, plus a manifest with the feature names.
 
-    Overwrites ``out_dir/rows`` and ``out_dir/manifest``; returns the manifest.
+    Only segments whose rows changed are written to ``out_dir/rows``; returns the manifest in ``out_dir/manifest``.
     """
     tagged = rows.withColumn("segment", segment_of("trade_date", segments)).where(F.col("segment").isNotNull())
-    tagged.select(INST, "trade_date", *names, "label", "segment").write.mode("overwrite").partitionBy("segment").parquet(
-        f"{out_dir}/rows"
-    )
-    manifest = training_manifest(rows, names, segments).withColumn(
-        "feature_names", F.array(*[F.lit(n) for n in names])
-    )
-    manifest.write.mode("overwrite").parquet(f"{out_dir}/manifest")
-    return manifest
+    write_changed(tagged.select(INST, "trade_date", *names, "label", "segment"), f"{out_dir}/rows", "segment", [INST, "trade_date"])
+    stored = rows.sparkSession.read.parquet(f"{out_dir}/rows")
+    manifest = training_manifest(stored.drop("segment"), names, segments).withColumn("feature_names", F.array(*[F.lit(n) for n in names]))
+    write_changed(manifest, f"{out_dir}/manifest")
+    return rows.sparkSession.read.parquet(f"{out_dir}/manifest")

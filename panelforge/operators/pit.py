@@ -18,6 +18,8 @@ periods and revisions, never by the number of days.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,8 +33,8 @@ QUARTERLY_LAG_DAYS = 45
 ANNUAL_LAG_DAYS = 90
 
 
-def ingest_pit(facts: DataFrame) -> DataFrame:
-    """Revision log: six-digit codes, exact repeats once, period codes and default dates."""
+def ingest_pit(facts: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Revision log: six-digit codes, exact repeats once, period codes and default dates; ``keep`` names columns to carry along."""
     rows = facts.where(is_six_digits("symbol")).distinct()
     f = F.col("field")
     pe = F.col("period_end")
@@ -47,6 +49,7 @@ def ingest_pit(facts: DataFrame) -> DataFrame:
         period.cast("int").alias("period"),
         published.alias("published"),
         "value",
+        *keep,
     )
 
 

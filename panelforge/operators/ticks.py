@@ -41,16 +41,22 @@ def in_session(ts: Column) -> Column:
     return tod.between(MORNING_OPEN, MORNING_CLOSE) | tod.between(AFTERNOON_OPEN, AFTERNOON_CLOSE)
 
 
+def first_arrivals(ticks: DataFrame) -> DataFrame:
+    """One row per event id, its first arrival.
+
+    This is a ``min(struct(recv_ts, ...))`` aggregate, so feed replays of one
+    id collapse map-side before the shuffle.
+    """
+    cols = ["instrument", "ts", "kind", "side", "price", "size", "bid1", "ask1", "bid_size1", "ask_size1"]
+    return ticks.groupBy("tick_id").agg(F.min(F.struct("recv_ts", *cols)).alias("r")).select("tick_id", "r.*")
+
+
 def ingest_ticks(ticks: DataFrame, with_sizes: bool = False) -> DataFrame:
     """One row per event id (its first arrival) inside the session windows, flagged when late.
 
-    The first arrival is a ``min(struct(recv_ts, ...))`` aggregate, so feed
-    replays of one id collapse map-side before the shuffle.  ``with_sizes``
-    also keeps the top-of-book sizes.
+    ``with_sizes`` also keeps the top-of-book sizes.
     """
-    cols = ["instrument", "ts", "kind", "side", "price", "size", "bid1", "ask1", "bid_size1", "ask_size1"]
-    first = ticks.groupBy("tick_id").agg(F.min(F.struct("recv_ts", *cols)).alias("r")).select("tick_id", "r.*")
-    kept = first.where(in_session(F.col("ts")))
+    kept = first_arrivals(ticks).where(in_session(F.col("ts")))
     late = F.timestamp_diff("MICROSECOND", F.col("ts"), F.col("recv_ts")) > LATE_AFTER_US
     sizes = ["bid_size1", "ask_size1"] if with_sizes else []
     return kept.select("tick_id", INST, "ts", "recv_ts", "kind", "side", "price", "size", "bid1", "ask1", *sizes, late.alias("late"))

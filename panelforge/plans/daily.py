@@ -48,11 +48,6 @@ def dedup_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return bar_source.first_loaded_bars(staged_bars(spark, data_dir))
 
 
-def ingest_daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean daily bar table."""
-    return clean_bars(spark, data_dir).drop("t")
-
-
 def reject_invalid_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged rows kept out of the clean table, with the first rule they fail."""
     return bar_source.rejected_bars(staged_bars(spark, data_dir), calendar(spark, data_dir))

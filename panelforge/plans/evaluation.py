@@ -16,7 +16,7 @@ from panelforge.operators.cross_section import cs_rank
 from panelforge.operators.labels import label_forward_return
 from panelforge.operators.signals import SEGMENTS
 from panelforge.plans.daily import FEATURES, all_features, calendar, norm_fit_transform, panel
-from panelforge.plans.models import _complete, _labels, _segment
+from panelforge.plans.models import complete_rows, _labels, _segment
 from panelforge.plans.signals import risk_summary
 from panelforge.sources.tables import read_table
 
@@ -30,13 +30,13 @@ def _features_with_label(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _linear_coefs(spark: SparkSession, data_dir: str) -> dict[str, float]:
-    fitted = models.fit_least_squares(_segment(_complete(spark, data_dir), "train"), FEATURES).collect()
+    fitted = models.fit_least_squares(_segment(complete_rows(spark, data_dir), "train"), FEATURES).collect()
     return {r.feature: r.coef for r in fitted}
 
 
 def model_nnls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Least squares with non-negative coefficients on the train segment."""
-    return models.fit_nnls(_segment(_complete(spark, data_dir), "train"), FEATURES)
+    return models.fit_nnls(_segment(complete_rows(spark, data_dir), "train"), FEATURES)
 
 
 def score_batch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +82,7 @@ def permutation_importance(spark: SparkSession, data_dir: str, repeats: int = 3)
 
 
 def loss_reweight(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ensemble.loss_reweight(_segment(_complete(spark, data_dir), "train"), FEATURES)
+    return ensemble.loss_reweight(_segment(complete_rows(spark, data_dir), "train"), FEATURES)
 
 
 def folds_due(spark: SparkSession, data_dir: str, trained_until: str = "2024-03-01") -> DataFrame:

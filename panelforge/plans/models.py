@@ -22,7 +22,8 @@ def _labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return labels.label_forward_return(panel(spark, data_dir))
 
 
-def _complete(spark: SparkSession, data_dir: str) -> DataFrame:
+def complete_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scaled features and label of every row where all are finite."""
     return datasets.complete_rows(norm_fit_transform(spark, data_dir), _labels(spark, data_dir), FEATURES)
 
 
@@ -45,14 +46,9 @@ def sequence_samples(spark: SparkSession, data_dir: str, step_len: int = 8) -> D
     return datasets.sequence_samples(feats, step_len)
 
 
-def export_training_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Manifest of the complete training rows per segment (see ``datasets.write_training_data``)."""
-    return datasets.training_manifest(_complete(spark, data_dir), FEATURES)
-
-
 def model_linear(spark: SparkSession, data_dir: str) -> DataFrame:
     """No-intercept least squares of the label on the normalised features, on the train segment."""
-    return models.fit_least_squares(_segment(_complete(spark, data_dir), "train"), FEATURES)
+    return models.fit_least_squares(_segment(complete_rows(spark, data_dir), "train"), FEATURES)
 
 
 def model_walk_forward(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +58,7 @@ def model_walk_forward(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_gbt(spark: SparkSession, data_dir: str) -> DataFrame:
     """Boosted trees trained on the train segment, stopped early on valid, scoring the test segment."""
-    rows = _complete(spark, data_dir)
+    rows = complete_rows(spark, data_dir)
     model = models.fit_gbt(_segment(rows, "train"), _segment(rows, "valid"), FEATURES)
     feats = norm_fit_transform(spark, data_dir).join(_labels(spark, data_dir).select(*KEYS, "label"), KEYS, "left")
     scored = models.score_model(model, _segment(feats, "test"), FEATURES)
@@ -71,29 +67,12 @@ def model_gbt(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_importance(spark: SparkSession, data_dir: str, top_n: int = 3) -> DataFrame:
     """Features ranked by the boosted-tree importance, the best ``top_n`` kept."""
-    rows = _complete(spark, data_dir)
+    rows = complete_rows(spark, data_dir)
     model = models.fit_gbt(_segment(rows, "train"), _segment(rows, "valid"), FEATURES)
     ranked = models.feature_importance(model, FEATURES, top_n)
     return spark.createDataFrame(ranked, "feature string, importance double, rank int")
 
 
-def update_predictions(spark: SparkSession, data_dir: str, last: str = "2024-06-30") -> DataFrame:
-    """Scores of dates after ``last`` from the stored linear model and stored normalisation."""
-    coefs = {r["feature"]: r["coef"] for r in model_linear(spark, data_dir).collect()}
-    feats = norm_fit_transform(spark, data_dir).where(F.col("trade_date") > F.lit(last).cast("date"))
-    ok = models.all_finite(FEATURES)
-    return feats.where(ok).select(*KEYS, models.score_linear(feats, coefs, FEATURES).alias("score"))
-
-
-def update_labels(spark: SparkSession, data_dir: str, from_date: str = "2024-06-01", as_of: str = "2024-12-20") -> DataFrame:
-    """Labels whose horizon has passed by ``as_of``, for dates after ``from_date``."""
-    known = panel(spark, data_dir).where(F.col("trade_date") <= F.lit(as_of).cast("date"))
-    lab = labels.label_forward_return(known)
-    return lab.where((F.col("trade_date") > F.lit(from_date).cast("date")) & F.col("label").isNotNull()).select(
-        *KEYS, "label"
-    )
-
-
 def centred_returns(spark: SparkSession, data_dir: str, year: int, window: int) -> DataFrame:
     chg = cleaning.daily_change(panel(spark, data_dir))
     return risk.window_returns(chg, risk.month_end_dates(calendar(spark, data_dir), year), window)
@@ -123,7 +102,7 @@ def cov_poet(spark: SparkSession, data_dir: str, year: int = 2024, window: int =
 
 def model_compare(spark: SparkSession, data_dir: str) -> DataFrame:
     """Linear, forest and boosted-tree candidates ranked on the validation segment."""
-    rows = _complete(spark, data_dir)
+    rows = complete_rows(spark, data_dir)
     return models.compare_regressors(_segment(rows, "train"), _segment(rows, "valid"), FEATURES)
 
 
@@ -165,7 +144,7 @@ def stream_scores(spark: SparkSession, data_dir: str, files_per_period: int = 4)
 
 def model_double_ensemble(spark: SparkSession, data_dir: str, num_models: int = 6) -> DataFrame:
     """Double ensemble of boosted trees trained on the train segment; averaged scores for the test segment."""
-    rows = _complete(spark, data_dir)
+    rows = complete_rows(spark, data_dir)
     subs, subsets = ensemble.fit_double_ensemble(_segment(rows, "train"), FEATURES, num_models=num_models)
     feats = norm_fit_transform(spark, data_dir).join(_labels(spark, data_dir).select(*KEYS, "label"), KEYS, "left")
     test = _segment(feats, "test").where(models.all_finite(FEATURES))

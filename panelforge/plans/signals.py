@@ -12,8 +12,6 @@ from panelforge.plans.daily import calendar, clean_bars, panel
 from panelforge.plans.universe import tradability_flags
 from panelforge.sources.tables import read_table
 
-LIVE_MODELS = ("gbt_alpha", "linear_base")
-
 
 def _scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "model_scores")
@@ -85,11 +83,6 @@ def ensemble_average(spark: SparkSession, data_dir: str) -> DataFrame:
     return signals.ensemble_average(_scores(spark, data_dir))
 
 
-def online_signals(spark: SparkSession, data_dir: str, models=LIVE_MODELS, last: str = "2024-09-30") -> DataFrame:
-    """Blended live signals for dates after the last stored one."""
-    return signals.ensemble_average(_scores(spark, data_dir), list(models), last)
-
-
 def signal_asof(spark: SparkSession, data_dir: str, step: int = 5) -> DataFrame:
     return signals.signal_asof(_scores(spark, data_dir), calendar(spark, data_dir), step)
 

@@ -170,25 +170,9 @@ def merge_loads(rows: DataFrame) -> DataFrame:
     return merged.select("symbol", "trade_date", *out, "loaded_at")
 
 
-def append_batch(rows: DataFrame, cutoff: str) -> DataFrame:
-    """Rows of the batch loaded at or after ``cutoff`` that extend each symbol's stored history.
-
-    Stored rows are those loaded before ``cutoff``.  A batch row is kept when
-    its date is later than the symbol's last stored date, or the symbol has
-    no stored row; one row per key, the newest load.
-    """
-    ts = F.lit(cutoff).cast("timestamp_ntz")
-    stored_end = (
-        rows.where(is_six_digits("symbol") & (F.col("loaded_at") < ts))
-        .groupBy("symbol")
-        .agg(F.max("trade_date").alias("stored_end"))
-    )
-    batch = latest_bars(rows.where(F.col("loaded_at") >= ts))
-    j = batch.join(stored_end, "symbol", "left")
-    keep = F.col("stored_end").isNull() | (F.col("trade_date") > F.col("stored_end"))
-    return j.where(keep).select(
-        "instrument", "trade_date", *[_dbl(c) for c in PRICES], F.col("volume").cast("long"), "loaded_at"
-    )
+def typed_bars(rows: DataFrame) -> DataFrame:
+    """The newest load per key as instrument, date, prices and volume, without any validation."""
+    return latest_bars(rows).select("instrument", "trade_date", *[_dbl(c) for c in PRICES], F.col("volume").cast("long"), "loaded_at")
 
 
 def refresh_ranges(listings: DataFrame, rows: DataFrame, start: str, end: str) -> DataFrame:

@@ -26,7 +26,7 @@ def test_every_staged_row_is_clean_or_quarantined(spark, sf001, odd_dir):
     for folder in (sf001, odd_dir):
         raw = read_table(spark, folder, "daily_bars")
         n_raw = raw.count()
-        clean = daily.ingest_daily_bars(spark, folder)
+        clean = daily.clean_bars(spark, folder).drop("t")
         rejects = daily.reject_invalid_bars(spark, folder)
         assert clean.count() + rejects.count() == n_raw
         assert clean.groupBy("instrument", "trade_date").count().where("count > 1").count() == 0

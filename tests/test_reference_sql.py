@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import pytest
 
-from panelforge.plans import daily
+from panelforge.plans import daily, store
 from tests.conftest import assert_frames_match, duck_for
 
 CASES = [
     ("dedup_bars", daily.dedup_bars, daily.FIRST_LOADED_BARS_SQL, ["symbol", "trade_date"]),
-    ("ingest_daily_bars", daily.ingest_daily_bars, daily.CLEAN_BARS_SQL, ["instrument", "trade_date"]),
+    ("ingest_daily_bars", store.ingest_daily_bars, daily.CLEAN_BARS_SQL, ["instrument", "trade_date"]),
     ("align_calendar", daily.align_calendar, daily.ALIGNED_BARS_SQL, ["instrument", "trade_date"]),
     ("adjust_prices", daily.adjust_prices, daily.ADJUSTED_PANEL_SQL, ["instrument", "trade_date"]),
     ("daily_change", daily.daily_change, daily.DAILY_CHANGE_SQL, ["instrument", "trade_date"]),

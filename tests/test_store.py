@@ -21,9 +21,9 @@ def test_ingest_rerun_gives_the_same_table(spark, sf0001):
     n1, r1 = first.count(), spark.read.parquet(paths["rejects"]).count()
     store.write_clean_bars(spark, sf0001, cal, out)
     again = spark.read.parquet(paths["bars"]).drop("year")
-    assert again.count() == n1 == daily.ingest_daily_bars(spark, sf0001).count()
+    assert again.count() == n1 == daily.clean_bars(spark, sf0001).drop("t").count()
     assert spark.read.parquet(paths["rejects"]).count() == r1
-    assert again.exceptAll(daily.ingest_daily_bars(spark, sf0001).select(*again.columns)).count() == 0
+    assert again.exceptAll(daily.clean_bars(spark, sf0001).drop("t").select(*again.columns)).count() == 0
 
 
 def test_merge_rewrites_only_touched_years(spark, sf0001):
@@ -46,7 +46,7 @@ def test_panel_tables_and_stored_statistics(spark, sf0001):
     out = tempfile.mkdtemp(prefix="panel-")
     paths = store.write_panel_tables(daily.clean_bars(spark, sf0001), out)
     spans = spark.read.parquet(paths["instruments"])
-    assert spans.count() == daily.ingest_daily_bars(spark, sf0001).select("instrument").distinct().count()
+    assert spans.count() == daily.clean_bars(spark, sf0001).drop("t").select("instrument").distinct().count()
     stats_path = os.path.join(out, "stats")
     store.store_statistics(daily.norm_stats(spark, sf0001), stats_path)
     reused = daily.norm_fit_transform(spark, sf0001, stats=store.load_statistics(spark, stats_path))
