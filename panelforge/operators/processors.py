@@ -19,14 +19,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelforge.functions.arith import finite
+from panelforge.operators.quantiles import exact_quantiles
 
 INST = "instrument"
 DATE = "trade_date"
 MAD_SCALE = 1.4826
 CLIP = 3.0
 EPS = 1e-12
-# Rank accuracy of approximate training-range quantiles (relative rank error 1e-6).
-QUANTILE_ACCURACY = 1_000_000
 
 
 def _in_range(fit_start: str, fit_end: str) -> Column:
@@ -69,26 +68,18 @@ def apply_minmax(df: DataFrame, stats: DataFrame, features: list[str], keys: lis
     return df.select(*keys, *out)
 
 
-def fit_robust(
-    df: DataFrame, features: list[str], fit_start: str, fit_end: str, accuracy: int | None = QUANTILE_ACCURACY
-) -> DataFrame:
-    """Median and median absolute deviation of each feature over the training range.
-
-    ``accuracy=None`` computes exact medians (all training values of a
-    feature meet in one aggregation buffer); the default uses
-    ``percentile_approx`` at a rank accuracy of 1e-6, whose buffer is bounded.
-    """
-    rows = df.where(_in_range(fit_start, fit_end))
+def fit_robust(df: DataFrame, features: list[str], fit_start: str, fit_end: str) -> DataFrame:
+    """Median and median absolute deviation of each feature over the training range, exact at any size."""
+    rows = df.where(_in_range(fit_start, fit_end)).select(*[_finite_or_null(f).alias(f) for f in features])
+    return median_and_deviation(rows, features)
 
-    def median(c: Column) -> Column:
-        return F.percentile(c, F.lit(0.5)) if accuracy is None else F.percentile_approx(c, 0.5, accuracy)
 
-    med = rows.agg(*[median(_finite_or_null(f)).alias(f"{f}__median") for f in features]).first()
-    dev = rows.agg(
-        *[median(F.abs(_finite_or_null(f) - F.lit(med[f"{f}__median"]))).alias(f"{f}__mad") for f in features]
-    ).first()
-    data = [(f, med[f"{f}__median"], dev[f"{f}__mad"]) for f in features]
-    return df.sparkSession.createDataFrame(data, "feature string, median double, mad double")
+def median_and_deviation(rows: DataFrame, features: list[str]) -> DataFrame:
+    """``(feature, median, mad)`` over the non-null values of each feature."""
+    found = {r["feature"]: r["quantiles"][0] for r in exact_quantiles(rows, features, [0.5]).collect()}
+    away = rows.select(*[F.abs(F.col(f) - F.lit(found.get(f))).alias(f) for f in features])
+    spread = {r["feature"]: r["quantiles"][0] for r in exact_quantiles(away, features, [0.5]).collect()}
+    return rows.sparkSession.createDataFrame([(f, found.get(f), spread.get(f)) for f in features], "feature string, median double, mad double")
 
 
 def apply_robust(df: DataFrame, stats: DataFrame, features: list[str], keys: list[str], clip: float = CLIP) -> DataFrame:
@@ -153,25 +144,20 @@ def tanh_denoise(df: DataFrame, features: list[str]) -> DataFrame:
 
 
 # ---------------------------------------------------------------- outliers
-def fit_outlier_bounds(
-    df: DataFrame, features: list[str], method: str = "iqr", k: float = 1.5, q: float = 0.01,
-    accuracy: int = QUANTILE_ACCURACY,
-) -> DataFrame:
+def fit_outlier_bounds(df: DataFrame, features: list[str], method: str = "iqr", k: float = 1.5, q: float = 0.01) -> DataFrame:
     """Lower and upper bounds per feature: IQR fences, mean +- k std, or the ``q`` / ``1 - q`` quantiles."""
-    aggs = []
-    for f in features:
-        v = _finite_or_null(f)
-        if method == "iqr":
-            qs = F.percentile_approx(v, [0.25, 0.75], accuracy)
-            aggs += [(qs[0] - k * (qs[1] - qs[0])).alias(f"{f}__lo"), (qs[1] + k * (qs[1] - qs[0])).alias(f"{f}__hi")]
-        elif method == "zscore":
-            aggs += [(F.avg(v) - k * F.stddev_samp(v)).alias(f"{f}__lo"), (F.avg(v) + k * F.stddev_samp(v)).alias(f"{f}__hi")]
-        elif method == "quantile":
-            qs = F.percentile_approx(v, [q, 1 - q], accuracy)
-            aggs += [qs[0].alias(f"{f}__lo"), qs[1].alias(f"{f}__hi")]
-        else:
-            raise ValueError(f"unknown outlier method {method!r}")
-    return _stack(df.agg(*aggs), features, ["lo", "hi"])
+    values = df.select(*[_finite_or_null(f).alias(f) for f in features])
+    if method == "zscore":
+        aggs = []
+        for f in features:
+            aggs += [(F.avg(f) - k * F.stddev_samp(f)).alias(f"{f}__lo"), (F.avg(f) + k * F.stddev_samp(f)).alias(f"{f}__hi")]
+        return _stack(values.agg(*aggs), features, ["lo", "hi"])
+    if method not in ("iqr", "quantile"):
+        raise ValueError(f"unknown outlier method {method!r}")
+    found = exact_quantiles(values, features, [0.25, 0.75] if method == "iqr" else [q, 1 - q])
+    room = k * (F.col("quantiles")[1] - F.col("quantiles")[0]) if method == "iqr" else F.lit(0.0)
+    bounds = {r["feature"]: (r["lo"], r["hi"]) for r in found.select("feature", (F.col("quantiles")[0] - room).alias("lo"), (F.col("quantiles")[1] + room).alias("hi")).collect()}
+    return df.sparkSession.createDataFrame([(f, *bounds.get(f, (None, None))) for f in features], "feature string, lo double, hi double")
 
 
 def flag_outliers(df: DataFrame, bounds: DataFrame, features: list[str], keys: list[str]) -> DataFrame:

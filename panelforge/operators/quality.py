@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from panelforge.functions.arith import finite
 from panelforge.functions.windows import ordered
+from panelforge.operators.quantiles import exact_quantiles
 
 INST = "instrument"
 # Largest relative day-to-day step tolerated in prices and in volume.
@@ -21,8 +22,6 @@ VOLUME_JUMP = 3.0
 MAX_GAP_DAYS = 7
 # Relative and absolute tolerance for matching a stored value to its source.
 RTOL, ATOL = 1e-5, 1e-8
-# Relative rank error of sketched quantiles is about 1 / QUANTILE_ACCURACY.
-QUANTILE_ACCURACY = 10_000
 
 
 def _unpivot(df: DataFrame, keys: list[str], cols: list[str], name: str = "field", value: str = "value") -> DataFrame:
@@ -220,29 +219,23 @@ def profile_histogram(df: DataFrame, cols: list[str], bins: int = 20) -> DataFra
 
 
 def prediction_profile(scores: DataFrame, value: str = "score", keys=("model",)) -> DataFrame:
-    """Score moments and quartiles overall, per date and per instrument, in one grouping-sets pass.
+    """Score moments and exact quartiles overall, per date and per instrument.
 
     ``level`` says which grouping a row belongs to (``all``, ``date`` or
     ``instrument``); the other grouping column is NULL there.
     """
     v = F.col(value)
     ok = scores.where(finite(v))
-    aggs = [
-        F.count(v).alias("n"),
-        F.avg(v).alias("mean"),
-        F.stddev_samp(v).alias("std"),
-        F.skewness(v).alias("skew"),
-        F.kurtosis(v).alias("kurt"),
-        F.min(v).alias("min"),
-        F.percentile_approx(v, [0.25, 0.5, 0.75], QUANTILE_ACCURACY).alias("q"),
-        F.max(v).alias("max"),
+    moments = [
+        F.count(v).alias("n"), F.avg(v).alias("mean"), F.stddev_samp(v).alias("std"), F.skewness(v).alias("skew"), F.kurtosis(v).alias("kurt"),
+        F.min(v).alias("min"), F.max(v).alias("max"),
     ]
+    quartiles = [0.25, 0.5, 0.75]
+    # A date holds a row per instrument and an instrument one per date; only the overall level has no such bound.
     cols = [*keys, "trade_date", INST]
-    # Quartiles come from a mergeable sketch: the overall level spans every
-    # row of a model, which an exact percentile would buffer in one task.
-    g = ok.groupingSets([list(keys), [*keys, "trade_date"], [*keys, INST]], *cols).agg(*aggs, F.grouping_id().alias("gid"))
-    # grouping_id bits: trade_date is 2, instrument is 1 (set when aggregated away).
-    level = F.when(F.col("gid") == 3, "all").when(F.col("gid") == 1, "date").otherwise("instrument")
-    return g.select(level.alias("level"), *cols, "n", "mean", "std", "skew", "kurt", "min",
-        F.col("q")[0].alias("q25"), F.col("q")[1].alias("median"), F.col("q")[2].alias("q75"), "max",
-    )
+    parts = ok.groupingSets([[*keys, "trade_date"], [*keys, INST]], *cols).agg(*moments, F.percentile(v, quartiles).alias("quantiles"))
+    parts = parts.withColumn("level", F.when(F.col(INST).isNull(), "date").otherwise("instrument"))
+    overall = ok.groupBy(*keys).agg(*moments).join(exact_quantiles(ok, [value], quartiles, keys).drop("feature"), list(keys))
+    found = parts.unionByName(overall.withColumn("level", F.lit("all")), allowMissingColumns=True)
+    q = F.col("quantiles")
+    return found.select("level", *cols, "n", "mean", "std", "skew", "kurt", "min", q[0].alias("q25"), q[1].alias("median"), q[2].alias("q75"), "max")

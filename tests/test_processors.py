@@ -49,7 +49,7 @@ def test_minmax_fits_on_the_training_range(spark):
 
 def test_robust_scaling_exact(spark):
     df, pdf = _rows(spark)
-    stats = processors.fit_robust(df, ["a"], "2022-01-01", "2023-12-31", accuracy=None)
+    stats = processors.fit_robust(df, ["a"], "2022-01-01", "2023-12-31")
     got = processors.apply_robust(df, stats, ["a"], KEYS).toPandas().sort_values(KEYS).reset_index(drop=True)
     v = _finite(pdf.a.astype(float))
     med = v.median()
