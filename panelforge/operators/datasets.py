@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelforge.functions.arith import finite
@@ -58,6 +58,30 @@ def sequence_samples(feats: DataFrame, step_len: int = 8, cols=SEQ_FEATURES) ->
     return staged.select(INST, "trade_date", F.concat(pad, vals).alias("x"), "label")
 
 
+def calendar_windows(rows: DataFrame, by: list[str], value: Column, length: int = 30, fill: str = "both") -> DataFrame:
+    """Add ``x``: ``value``, an array, on each of the ``length`` trading days that end at the row, oldest first.
+
+    ``rows`` has one row per ``by`` and calendar position ``t``.  A day without
+    a row takes the value of the latest earlier row in the window, else of the
+    earliest later one (``both``), or NULLs where no earlier one exists
+    (``forward``), or always (``none``).  Each row of a window is repeated up to
+    the next one, so the work follows the window's length.
+    """
+    if fill not in ("both", "forward", "none"):
+        raise ValueError(f"unknown fill {fill!r}")
+    near = Window.partitionBy(*by).orderBy("t").rangeBetween(-(length - 1), 0)
+    staged = rows.withColumn("__v", value).withColumn("__h", F.array_sort(F.collect_list(F.struct("t", F.col("__v").alias("v"))).over(near)))
+    empty = F.transform("__v", lambda _: F.lit(None).cast("double"))
+    first = F.col("__h")[0]
+    head = F.array_repeat(first["v"] if fill == "both" else empty, F.greatest(F.lit(0), first["t"] - F.col("t") + length - 1))
+    days = lambda i: F.coalesce(F.get("__h", i + 1)["t"], F.col("t") + 1) - F.get("__h", i)["t"]
+    if fill == "none":
+        spread = F.transform("__h", lambda e, i: F.concat(F.array(e["v"]), F.array_repeat(empty, days(i) - 1)))
+    else:
+        spread = F.transform("__h", lambda e, i: F.array_repeat(e["v"], days(i)))
+    return staged.withColumn("x", F.concat(head, F.flatten(spread))).drop("__v", "__h")
+
+
 def complete_rows(features: DataFrame, labels: DataFrame, names: list[str]) -> DataFrame:
     """Feature rows joined to labels where every feature and the label are finite."""
     j = features.join(labels.select(INST, "trade_date", "label"), [INST, "trade_date"])

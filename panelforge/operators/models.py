@@ -158,6 +158,43 @@ def fit_nnls(rows: DataFrame, names: list[str], label: str = "label") -> DataFra
     return rows.sparkSession.createDataFrame(data, "feature string, coef double, n_train bigint")
 
 
+def weighted_moments(rows: DataFrame, names: list[str], weight: Column, label: str = "label") -> tuple[np.ndarray, np.ndarray, float]:
+    """Weighted ``X'X``, ``X'y`` and the sum of weights, from one aggregate over ``rows``.
+
+    Every penalty of :func:`ridge` and :func:`lasso` is solved from them.
+    """
+    products = {(i, j): F.sum(F.col("__w") * F.col(a) * F.col(b)) for i, a in enumerate(names) for j, b in enumerate([*names, label]) if j >= i}
+    found = rows.withColumn("__w", weight).agg(F.sum("__w").alias("w"), *[v.alias(f"m{i}_{j}") for (i, j), v in products.items()]).first()
+    k = len(names)
+    moments = np.zeros((k, k + 1))
+    for i, j in products:
+        moments[i, j] = found[f"m{i}_{j}"] or 0.0
+    xtx = np.triu(moments[:, :k])
+    return xtx + np.triu(xtx, 1).T, moments[:, k], found["w"] or 0.0
+
+
+def ridge(xtx: np.ndarray, xty: np.ndarray, alpha: float) -> np.ndarray:
+    """Minimiser of the squared error plus ``alpha`` times the squared coefficients."""
+    return np.linalg.lstsq(xtx + alpha * np.eye(len(xty)), xty, rcond=None)[0]
+
+
+def lasso(xtx: np.ndarray, xty: np.ndarray, total: float, alpha: float, steps: int = 100_000, tolerance: float = 1e-13) -> np.ndarray:
+    """Minimiser of half the mean squared error plus ``alpha`` times the absolute coefficients, by coordinate descent."""
+    b = np.zeros(len(xty))
+    if total <= 0:
+        return b
+    g, c = xtx / total, xty / total
+    for _ in range(steps):
+        largest = 0.0
+        for j in np.flatnonzero(np.diag(g) > 0):
+            pull = c[j] - g[j] @ b + g[j, j] * b[j]
+            new = np.sign(pull) * max(0.0, abs(pull) - alpha) / g[j, j]
+            largest, b[j] = max(largest, abs(new - b[j])), new
+        if largest <= tolerance * max(1.0, np.abs(b).max()):
+            break
+    return b
+
+
 def _assemble(df: DataFrame, names: list[str]) -> DataFrame:
     from pyspark.ml.feature import VectorAssembler
 

@@ -159,3 +159,46 @@ def pit_rolling(facts: DataFrame, calendar: DataFrame, n_quarters: int = 4) -> D
     )
     days = spread_to_days(events, KEY, calendar)
     return days.select(*KEY, "trade_date", F.col("s.mean4").alias("mean4"), F.col("s.n_known").alias("n_known"))
+
+
+def quarters_as_known(facts: DataFrame, lags: Sequence[int]) -> DataFrame:
+    """``(instrument, published, period, values)`` at every publication date of one quarterly field.
+
+    ``period`` is the greatest quarter known by then.  ``values`` has, for each
+    of ``lags``, the value of the quarter so many before it, as published last
+    by that date (ties: the greatest), or NULL.  A restated old quarter thus
+    changes the values from its own publication on.
+    """
+    known = facts.where(F.col("value").isNotNull() & ~F.isnan("value") & F.col("published").isNotNull())
+    so_far = Window.partitionBy(INST).orderBy("published").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    latest = known.select(INST, "published", F.max("period").over(so_far).alias("latest")).distinct()
+    places = F.array(*[F.struct(F.lit(i).alias("place"), previous_quarter(F.col("latest"), k).alias("period")) for i, k in enumerate(lags)])
+    wanted = latest.select(INST, "published", "latest", F.inline(places))
+    versions = known.groupBy(INST, "period", F.col("published").alias("since")).agg(F.max("value").alias("value"))
+    versions = versions.withColumn("until", F.lead("since").over(Window.partitionBy(INST, "period").orderBy("since")))
+    valid = (F.col("since") <= F.col("published")) & (F.col("until").isNull() | (F.col("until") > F.col("published")))
+    at = [INST, "period"]
+    met = wanted.join(versions, at).where(valid).select(INST, "published", "place", "value")
+    rows = wanted.join(met, [INST, "published", "place"], "left")
+    values = F.transform(F.array_sort(F.collect_list(F.struct("place", "value"))), lambda x: x["value"])
+    return rows.groupBy(INST, "published", F.col("latest").alias("period")).agg(values.alias("values"))
+
+
+def valuation_factors(closes: DataFrame, facts: DataFrame, calendar: DataFrame) -> DataFrame:
+    """``(instrument, trade_date, period, eps4, earnings_yield, sales_growth)`` for every row of ``closes``.
+
+    ``closes`` has (instrument, trade_date, close), ``facts`` is a revision
+    log.  Earnings per share are summed over the latest four quarters, if all
+    are known, and divided by the latest close; revenue is compared with that
+    of a year before.
+    """
+    def daily(field: str, lags: Sequence[int], *cols: Column) -> DataFrame:
+        return spread_to_days(quarters_as_known(facts.where(F.col("field") == field), lags), [INST], calendar).select(INST, "trade_date", *cols)
+
+    values, day = F.col("values"), [INST, "trade_date"]
+    total = F.when(~F.exists(values, lambda x: x.isNull()), F.aggregate(values, F.lit(0.0), lambda a, x: a + x))
+    earnings = daily("eps_q", range(4), F.col("period"), total.alias("eps4"))
+    sales = daily("revenue_q", (0, 4), (F.try_divide(values[0], values[1]) - 1).alias("sales_growth"))
+    latest = F.last("close", ignorenulls=True).over(Window.partitionBy(INST).orderBy("trade_date").rowsBetween(Window.unboundedPreceding, 0))
+    rows = closes.select(*day, latest.alias("close")).join(earnings, day, "left").join(sales, day, "left")
+    return rows.select(*day, "period", "eps4", F.try_divide("eps4", "close").alias("earnings_yield"), "sales_growth")

@@ -214,3 +214,38 @@ def event_intensity(events: DataFrame, width: str = "60 seconds", slide: str = "
         "n_cancel",
         (F.col("n_trade") / F.col("n_all")).alias("trade_share"),
     )
+
+
+BOOK_LEVELS = 10
+
+
+def book_levels(books: DataFrame, levels: int = BOOK_LEVELS) -> DataFrame:
+    """Price and size features of every order book level per instrument and minute.
+
+    Prices are related to the sum of the best ask and bid; each feature takes
+    its latest value in the minute.  Sizes are a level's mean size over the
+    books that list it, as a share of all sizes in the minute.  The last
+    level's step leads back to the first.  Of repeated snapshots the greatest
+    by value counts, and books with an empty side don't.
+    """
+    cols = ["ask_px", "ask_size", "bid_px", "bid_size"]
+    full = books.where((F.size("ask_px") > 0) & (F.size("bid_px") > 0))
+    books = full.groupBy(INST, "ts").agg(F.max(F.struct(*cols)).alias("b")).select(INST, "ts", "b.*")
+    at = lambda c, level: F.get(c, level - 1)
+    best = at("ask_px", F.lit(1)) + at("bid_px", F.lit(1))
+    add = lambda c: F.aggregate(F.coalesce(c, F.array().cast("array<bigint>")), F.lit(0).cast("bigint"), lambda a, x: a + F.coalesce(x, F.lit(0).cast("bigint")))
+    level, after = F.col("level"), F.when(F.col("level") == levels, 1).otherwise(F.col("level") + 1)
+    rows = books.withColumn("all_sizes", add("ask_size") + add("bid_size")).withColumn("best", best)
+    rows = rows.withColumn("level", F.explode(F.sequence(F.lit(1), F.lit(levels))))
+    step = lambda c: F.try_divide(2 * F.abs(at(c, after) - at(c, level)), "best")
+    terms = {
+        "spread": F.try_divide(2 * (at("ask_px", level) - at("bid_px", level)), "best"),
+        "mid": F.try_divide(at("ask_px", level) + at("bid_px", level), "best"),
+        "ask_step": step("ask_px"),
+        "bid_step": step("bid_px"),
+    }
+    latest = [F.max(F.when(v.isNotNull(), F.struct("ts", v.alias("v"))))["v"].alias(k) for k, v in terms.items()]
+    minute = rows.groupBy(INST, trunc("MINUTE", F.col("ts")).alias("minute"), "level").agg(
+        *latest, F.avg(at("ask_size", level)).alias("ask"), F.avg(at("bid_size", level)).alias("bid"), F.sum("all_sizes").alias("total")
+    )
+    return minute.select(INST, "minute", "level", *terms, *[F.try_divide(c, "total").alias(f"{c}_share") for c in ("ask", "bid")])

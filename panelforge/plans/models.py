@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelforge.operators import cleaning, datasets, ensemble, labels, models, risk
+from panelforge.operators import cleaning, datasets, ensemble, index_risk, labels, models, risk
 from panelforge.operators.calendars import rolling_folds as fold_table
 from panelforge.operators.signals import SEGMENTS
 from panelforge.operators.universe import expand_spans
@@ -100,6 +100,14 @@ def cov_poet(spark: SparkSession, data_dir: str, year: int = 2024, window: int =
     return risk.poet(centred_returns(spark, data_dir, year, window), window, n_factors)
 
 
+def index_risk_matrix(spark: SparkSession, data_dir: str, year: int = 2024, window: int = risk.DEFAULT_WINDOW) -> DataFrame:
+    """Covariance and correlation of every index's members at month ends, shrunk toward a single-factor model."""
+    cal = calendar(spark, data_dir)
+    members = expand_spans(read_table(spark, data_dir, "index_spans"), cal)
+    changes = cleaning.daily_change(panel(spark, data_dir))
+    return index_risk.index_covariance(changes, members, risk.month_end_dates(cal, year), window)
+
+
 def model_compare(spark: SparkSession, data_dir: str) -> DataFrame:
     """Linear, forest and boosted-tree candidates ranked on the validation segment."""
     rows = complete_rows(spark, data_dir)

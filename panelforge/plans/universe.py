@@ -120,6 +120,11 @@ def pit_rolling(spark: SparkSession, data_dir: str) -> DataFrame:
     return pit.pit_rolling(_facts(spark, data_dir), calendar(spark, data_dir))
 
 
+def valuation_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Earnings yield and sales growth on every trading day, from facts as they were known then."""
+    return pit.valuation_factors(aligned(spark, data_dir), _facts(spark, data_dir), calendar(spark, data_dir))
+
+
 # ---------------------------------------------------------------- benchmarks and attribution
 def _change(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.daily_change(panel(spark, data_dir))
