@@ -10,9 +10,11 @@ from __future__ import annotations
 import math
 import os
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,8 +24,10 @@ TOKENIZER = "word_bpe_49k.json"
 CAPACITY = 4096
 # Pieces that are packed together in one task, about.
 GROUP_ROWS = 20_000
-# Words whose ids a task remembers at most.
-KNOWN_WORDS = 200_000
+# Text bytes whose words are looked up at once.
+TEXT_BYTES = 1 << 22
+# Words whose ids a task remembers; those not used since so many others came are forgotten.
+KNOWN_WORDS = 700_000
 
 
 class WordEncoder:
@@ -38,17 +42,38 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
+        self.mark_id, self.mark = next(((i, x.content) for i, x in self.tokenizer.get_added_tokens_decoder().items()), (None, None))
         self.ids: dict[str, bytes] = {}
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
+        self.older: dict[str, bytes] = {}
+
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """Ids of each word; all go in one call, with a special token between them, unless they hold it themselves."""
+        ids_of = lambda texts: [np.array(x.ids, "<u4") for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        if self.mark and words and not any(self.mark in w for w in words):
+            ids = ids_of([self.mark.join(words)])[0]
+            marks = np.flatnonzero(ids == self.mark_id) * 4
+            data = ids.tobytes()
+            return [data[a:b] for a, b in zip([0, *(marks + 4).tolist()], [*marks.tolist(), len(data)])]
+        return [x.tobytes() for x in ids_of(words)]
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers; null counts as empty."""
-        words = [(x or "").replace("\n", " ").split(" ") for x in texts]
+        words = pc.split_pattern(pc.replace_substring(pc.fill_null(texts, ""), "\n", " "), " ")
+        coded = words.flatten().dictionary_encode()
         if len(self.ids) > KNOWN_WORDS:
-            self.ids.clear()
-        new = list({w for text in words for w in text}.difference(self.ids))
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.ids[word] = np.array(found.ids, "<u4").tobytes()
-        return [b"".join(map(self.ids.__getitem__, text)) for text in words]
+            self.ids, self.older = {}, self.ids
+        wanted = coded.dictionary.to_pylist()
+        new = [w for w in wanted if w not in self.ids and w not in self.older]
+        self.ids |= {w: self.older[w] for w in wanted if w in self.older}
+        self.ids |= zip(new, self._encode_words(new))
+        ids = pa.array(map(self.ids.__getitem__, wanted), pa.binary(), size=len(wanted)).take(coded.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(pc.subtract(words.offsets, words.offsets[0]), ids), b"").to_pylist()
+
+
+@lru_cache(maxsize=1)
+def _encoder(definition: str) -> WordEncoder:
+    """The encoder of this process; later tasks go on with the words that it knows."""
+    return WordEncoder(definition)
 
 
 def token_pieces(docs: DataFrame, capacity: int = CAPACITY, end_id: int = 1, tokenizer: str | None = None) -> DataFrame:
@@ -67,9 +92,9 @@ def token_pieces(docs: DataFrame, capacity: int = CAPACITY, end_id: int = 1, tok
     end, width = np.array([end_id], "<u4").tobytes(), 4 * capacity
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(definition)
-        for batch in text_slices(batches):
-            ids = [x + end for x in encoder.encode(batch.column("text").to_pylist())]
+        encoder = _encoder(definition)
+        for batch in text_slices(batches, size=TEXT_BYTES):
+            ids = [x + end for x in encoder.encode(batch.column("text"))]
             cuts = [(row, k, x[k * width : (k + 1) * width]) for row, x in enumerate(ids) for k in range(math.ceil(len(x) / width))]
             piece = np.array([k for _, k, _ in cuts])
             yield pa.RecordBatch.from_arrays(

@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 
 from panelforge.llm import packing
 
-ODD_TEXTS = [None, "", " \n\t ", "A", "it's ŒUVRE d'Été x\x1c!\x1c!", "é ́a  ΣΑΣ Σ", "中文没有空格" * 50, "a\r\nb\x0bc\x0cd\x85e", "1234 $$$ don't", "x" * 3000, "word " * 9000]
+ODD_TEXTS = [None, "", " \n\t ", "A", "it's ŒUVRE d'Été x\x1c!\x1c!", "é ́a  ΣΑΣ Σ", "中文没有空格" * 50, "a\r\nb\x0bc\x0cd\x85e", "1234 $$$ don't", "x" * 3000, "word " * 9000, "a<|endoftext|>b <|startoftext|> c"]
 
 
 @pytest.fixture(scope="module")
