@@ -47,8 +47,9 @@ def ffill(x, part, order) -> Column:
 
 
 def bfill(x, part, order) -> Column:
-    """Earliest non-null value at or after the row."""
-    return F.first(x, ignorenulls=True).over(following(part, order))
+    """Earliest non-null value at or after the row: the latest one in reversed order, which takes a single pass."""
+    back = [F.col(c).desc() for c in ([order] if isinstance(order, str) else order)]
+    return F.last(x, ignorenulls=True).over(running(part, back))
 
 
 def full_count(x, w: WindowSpec) -> Column:

@@ -176,12 +176,12 @@ def fill_missing_intraday(daily: DataFrame, minute_days: DataFrame, calendar: Da
 
 
 def join_multi_frequency(grid: DataFrame, daily: DataFrame, n: int = 15, value: str = "close") -> DataFrame:
-    """Daily rows with the day's ``n``-minute means of ``value`` attached as ``240 / n`` columns."""
+    """Every daily row with the day's ``n``-minute means of ``value`` as ``240 / n`` columns, NULL on days without minutes."""
     buckets = SESSION_MINUTES // n
     staged = grid.withColumn("b", F.floor(F.col("idx") / n).cast("int"))
     means = staged.groupBy(*DAY).pivot("b", list(range(buckets))).agg(F.avg(value))
     renamed = means.select(*DAY, *[F.col(str(b)).alias(f"{value}_m{b:02d}") for b in range(buckets)])
-    return daily.join(renamed, DAY, "inner")
+    return daily.join(renamed, DAY, "left")
 
 
 def execution_quotes(grid: DataFrame) -> DataFrame:
@@ -204,10 +204,10 @@ def execution_quotes(grid: DataFrame) -> DataFrame:
 def book_derivatives(book: DataFrame) -> DataFrame:
     """Per-minute means of the 3-second changes of mid price, spread and top-of-book sizes.
 
-    Snapshots repeated at one (instrument, ts) are collapsed first; each
+    Of snapshots repeated at one (instrument, ts) the greatest by value counts; each
     change is against the previous snapshot of the same instrument and day.
     """
-    snap = book.groupBy(INST, "ts").agg(F.first(F.struct("ask_px", "bid_px", "ask_size", "bid_size")).alias("b"))
+    snap = book.groupBy(INST, "ts").agg(F.max(F.struct("ask_px", "bid_px", "ask_size", "bid_size")).alias("b"))
     a, bb = F.col("b.ask_px")[0], F.col("b.bid_px")[0]
     staged = with_day(snap, "ts").select(
         *DAY, "ts",
@@ -321,22 +321,23 @@ def factors_intraday(grid: DataFrame, daily: DataFrame, volume_days: int = 30) -
     """Minute features against earlier day-end closes and a lagged volume mean.
 
     For each minute: today's filled prices over yesterday's daily close,
-    the same minute of the previous day over the close the day before it,
+    the same minute of the previous trading day over the close the day before
+    it (NULL if the instrument had no minutes on that day),
     and volume over the mean minute volume of the previous ``volume_days``
     days (from daily sums and counts, so no 7200-row frame is needed).
     """
     filled = grid.select(*DAY, "idx", *[_ffill(c).alias(c) for c in ("open", "high", "low", "close")], F.coalesce("volume", F.lit(0)).cast("double").alias("volume"))
     dw = Window.partitionBy(INST).orderBy("trade_date")
-    d = daily.select(*DAY, F.lag("adj_close", 1).over(dw).alias("close_1"), F.lag("adj_close", 2).over(dw).alias("close_2"))
+    d = daily.select(*DAY, F.lag("trade_date").over(dw).alias("day_before"), F.lag("adj_close", 1).over(dw).alias("close_1"), F.lag("adj_close", 2).over(dw).alias("close_2"))
     vol_day = filled.groupBy(*DAY).agg(F.sum("volume").alias("vs"), F.count("volume").alias("vn"))
     vw = Window.partitionBy(INST).orderBy("trade_date").rowsBetween(-volume_days, -1)
     vmean = vol_day.select(*DAY, F.try_divide(F.sum("vs").over(vw), F.sum("vn").over(vw)).alias("vol_mean"))
     j = filled.join(d, DAY, "left").join(vmean, DAY, "left")
     today = [F.try_divide(F.col(c), F.col("close_1")).alias(f"{c}_0") for c in ("open", "high", "low", "close")]
-    staged = j.select(*DAY, "idx", *today, F.try_divide(F.col("volume"), F.col("vol_mean")).alias("volume_0"), "close_1", "close_2", "close")
+    staged = j.select(*DAY, "day_before", "idx", *today, F.try_divide(F.col("volume"), F.col("vol_mean")).alias("volume_0"), "close_1", "close_2", "close")
     # The same minute one day back, scaled by the close two days back.
     pw = Window.partitionBy(INST, "idx").orderBy("trade_date")
-    yday = F.try_divide(F.lag("close").over(pw), F.col("close_2")).alias("close_1d")
+    yday = F.when(F.lag("trade_date").over(pw) == F.col("day_before"), F.try_divide(F.lag("close").over(pw), F.col("close_2"))).alias("close_1d")
     return staged.select(*DAY, "idx", "open_0", "high_0", "low_0", "close_0", "volume_0", yday)
 
 

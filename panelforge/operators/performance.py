@@ -85,13 +85,17 @@ def return_ratios(series: DataFrame, value: str = "return", key: str = "portfoli
     )
 
 
-def alpha_beta(series: DataFrame, bench: DataFrame, value: str = "return", key: str = "portfolio") -> DataFrame:
-    """Market beta (slope of the return on the benchmark return) and Jensen's alpha, daily and annualised."""
+def alpha_beta(series: DataFrame, bench: DataFrame, value: str = "return", key: str = "portfolio", risk_free: float = 0.0) -> DataFrame:
+    """Market beta (slope of the return on the benchmark return) and Jensen's alpha, daily and annualised.
+
+    Alpha is the return above ``risk_free``, a daily rate, that beta times the
+    benchmark's doesn't explain.
+    """
     j = series.where(finite(value)).join(bench.select("trade_date", F.col("return").alias("b")), "trade_date").where(finite("b"))
     g = j.groupBy(key).agg(
         F.regr_slope(value, "b").alias("beta"), F.avg(value).alias("mr"), F.avg("b").alias("mb"), F.count(F.lit(1)).alias("n")
     )
-    alpha = F.col("mr") - F.col("beta") * F.col("mb")
+    alpha = F.col("mr") - risk_free - F.col("beta") * (F.col("mb") - risk_free)
     return g.select(key, "beta", alpha.alias("alpha"), (alpha * YEAR_DAYS).alias("annual_alpha"), "n")
 
 

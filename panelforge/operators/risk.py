@@ -92,7 +92,11 @@ def pair_covariance(centred: DataFrame, window: int = DEFAULT_WINDOW, block_size
 
 
 def ledoit_wolf(pairs: DataFrame, centred: DataFrame, window: int = DEFAULT_WINDOW) -> DataFrame:
-    """Shrink the sample covariance toward ``mu * I`` with the Ledoit-Wolf intensity (clipped to [0, 1])."""
+    """Shrink the sample covariance toward ``mu * I`` with the Ledoit-Wolf intensity (clipped to [0, 1]).
+
+    The pairs are materialised, since both the intensity and the result read them.
+    """
+    pairs = materialize(pairs)
     diag = F.col("i") == F.col("j")
     stats = pairs.groupBy("asof").agg(
         F.count_if(diag).alias("n"),
@@ -253,7 +257,7 @@ def pca_risk_model(centred: DataFrame, window: int = DEFAULT_WINDOW, n_factors:
     eig = gram.groupBy("asof").applyInPandas(
         lambda pdf: _top_eigen(pdf, window, n_factors), "asof date, factor int, k int, u double, factor_var double"
     )
-    eig = broadcast_if_small(eig)
+    eig = broadcast_if_small(materialize(eig))
     loads = centred.join(eig, ["asof", "k"]).groupBy("asof", INST, "factor").agg(
         F.sum(F.col("x") * F.col("u")).alias("xu"), F.first("factor_var").alias("factor_var")
     )
@@ -513,10 +517,11 @@ def oas(pairs: DataFrame, window: int = DEFAULT_WINDOW, published: bool = False)
     With ``p`` instruments, ``n = window`` observations, ``tr(S)^2`` and
     ``tr(S^2)`` (both sums over the pair table), the default intensity is
     ``(1 - 2/p)(tr(S^2) + tr(S)^2) / ((n + 1 - 2/p)(tr(S^2) + tr(S)^2 / p))``,
-    not clipped - the form the source platform uses.  ``published=True`` uses
+    not clipped.  ``published=True`` uses
     the form of Chen et al. (2010): ``((1 - 2/p) tr(S^2) + tr(S)^2) /
     ((n + 1 - 2/p)(tr(S^2) - tr(S)^2 / p))``, clipped to at most 1.
     """
+    pairs = materialize(pairs)
     diag = F.col("i") == F.col("j")
     stats = pairs.groupBy("asof").agg(
         F.count_if(diag).alias("p"),

@@ -9,7 +9,7 @@ from panelforge.operators import cleaning, datasets, ensemble, index_risk, label
 from panelforge.operators.calendars import rolling_folds as fold_table
 from panelforge.operators.signals import SEGMENTS
 from panelforge.operators.universe import expand_spans
-from panelforge.operators.common import new_folder
+from panelforge.operators.common import materialize, new_folder
 from panelforge.plans.daily import FEATURES, calendar, norm_fit_transform, norm_stats, panel
 from panelforge.streaming import scores as score_streaming
 from panelforge.sources.tables import read_table
@@ -74,8 +74,9 @@ def feature_importance(spark: SparkSession, data_dir: str, top_n: int = 3) -> Da
 
 
 def centred_returns(spark: SparkSession, data_dir: str, year: int, window: int) -> DataFrame:
+    """Centred returns in the windows that end at the year's month ends, written once for all passes of an estimator."""
     chg = cleaning.daily_change(panel(spark, data_dir))
-    return risk.window_returns(chg, risk.month_end_dates(calendar(spark, data_dir), year), window)
+    return materialize(risk.window_returns(chg, risk.month_end_dates(calendar(spark, data_dir), year), window))
 
 
 def cov_sample(spark: SparkSession, data_dir: str, year: int = 2024, window: int = risk.DEFAULT_WINDOW) -> DataFrame:

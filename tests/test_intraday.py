@@ -150,3 +150,29 @@ def test_factors_quotes_fill_and_guard(spark):
     # Depth is forward-filled: minute 1 still shows the 09:30 quote; the mean minute volume of the day before is 10 / 240.
     assert math.isclose(out.bid_size_0.iloc[1], 300 / (10 / 240))
     assert out.bid_size_0.iloc[2] == 0.0 and math.isclose(out.ask_size_0.iloc[5], 400 / (10 / 240))
+
+
+def test_daily_rows_without_minutes_stay(spark):
+    grid = intraday.minute_grid(_bars(spark, [("A", 0, 10.0, 5)]), _calendar(spark))
+    daily = spark.createDataFrame([("A", DAY, 1.0), ("A", dt.date(2024, 12, 19), 2.0), ("B", DAY, 3.0)], "instrument string, trade_date date, adj_close double")
+    found = {(r["instrument"], r["trade_date"]): r["close_m00"] for r in intraday.join_multi_frequency(grid, daily, 120).collect()}
+    assert found == {("A", DAY): 10.0, ("A", dt.date(2024, 12, 19)): None, ("B", DAY): None}
+
+
+def test_greatest_of_repeated_snapshots_counts(spark):
+    at = lambda s: T0 + dt.timedelta(seconds=s)
+    rows = [("A", at(0), [10.0], [1], [9.0], [1]), ("A", at(3), [12.0], [5], [9.0], [1]), ("A", at(3), [11.0], [9], [9.0], [1])]
+    for data in (rows, rows[::-1]):
+        r = intraday.book_derivatives(spark.createDataFrame(data, "instrument string, ts timestamp_ntz, ask_px array<double>, ask_size array<long>, bid_px array<double>, bid_size array<long>")).first()
+        assert (r["d_mid"], r["d_spread"], r["d_ask_size"]) == (1.0, 2.0, 4.0)
+
+
+def test_previous_day_s_minutes_need_the_previous_trading_day(spark):
+    """After a day without ticks there is no minute of the day before, and no other day takes its place."""
+    days = [dt.date(2024, 12, d) for d in (16, 17, 18, 19)]
+    calendar = spark.createDataFrame([(d, i) for i, d in enumerate(days)], "trade_date date, t int")
+    data = [("A", dt.datetime.combine(d, dt.time(9, 30)), *[c] * 5, 1, 1) for d, c in ((days[0], 10.0), (days[1], 12.0), (days[3], 15.0))]
+    bars = spark.createDataFrame(data, "instrument string, bucket timestamp_ntz, open double, high double, low double, close double, vwap double, volume long, n_trades long")
+    daily = spark.createDataFrame([("A", d, i, 10.0 + i) for i, d in enumerate(days)], "instrument string, trade_date date, t int, adj_close double")
+    found = {r["trade_date"]: (r["close_0"], r["close_1d"]) for r in intraday.factors_intraday(intraday.minute_grid(bars, calendar), daily).where("idx = 0").collect()}
+    assert found == {days[0]: (None, None), days[1]: (1.2, None), days[3]: (15 / 12, None)}

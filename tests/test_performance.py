@@ -102,6 +102,8 @@ def test_ratios_and_alpha_beta(spark):
     ab = performance.alpha_beta(series, bench).first()
     beta, alpha = np.polyfit(b, r, 1)
     assert abs(ab.beta - beta) < 1e-9 and abs(ab.alpha - alpha) < 1e-9
+    above = performance.alpha_beta(series, bench, risk_free=0.0002).first()
+    assert above.beta == ab.beta and abs(above.alpha - np.polyfit(b - 0.0002, r - 0.0002, 1)[1]) < 1e-9
     rr = performance.return_ratios(series).first()
     assert abs(rr.compound_annual - (np.prod(1 + r) ** (250 / 60) - 1)) < 1e-9
     assert abs(rr.simple_annual - r.mean() * 250) < 1e-12
