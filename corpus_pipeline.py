@@ -2,8 +2,8 @@
 
 Each stage takes ``(spark, docs, data_dir)`` and returns a DataFrame, which is
 written as Parquet and read again as the next stage's ``docs``.  All but the last
-return the columns of ``docs``.  Rows without an id can't be matched with
-a decision against them, so they stay.
+return the columns of ``docs``.  Rows that share an id stay or go together.
+Rows without an id can't be matched with a decision against them, so they stay.
 """
 
 from __future__ import annotations
@@ -39,9 +39,10 @@ def no_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 def mixed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat or sample documents so that sources reach their shares of the words."""
-    copies = mixing.mix_sources(docs).groupBy(F.col("doc_id").alias("mixed_id")).agg(F.max("copies").alias("mixed_copies")).where("mixed_copies > 0")
-    chosen = docs.join(copies, docs["doc_id"].eqNullSafe(copies["mixed_id"]))
-    return chosen.withColumn("mixed_copies", F.explode(F.sequence(F.lit(1), F.col("mixed_copies")))).select(docs.columns)
+    found, times = mixing.mix_sources(docs), "_".join([*docs.columns, "copies"])  # no column of docs has this name
+    copies = found.groupBy(F.col("doc_id").alias(f"{times}_of")).agg(F.max("copies").alias(times)).where(F.col(times) > 0)
+    chosen = docs.join(copies, docs["doc_id"].eqNullSafe(copies[f"{times}_of"]))
+    return chosen.withColumn(times, F.explode(F.sequence(F.lit(1), F.col(times)))).select(docs.columns)
 
 
 def encoded(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
