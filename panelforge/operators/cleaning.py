@@ -53,8 +53,8 @@ def align_calendar(clean: DataFrame, calendar: DataFrame) -> DataFrame:
     return aligned.join(cal, "t").select(INST, "trade_date", "t", *ALIGNED_VALUES, "filled")
 
 
-def adjust_prices(aligned: DataFrame) -> DataFrame:
-    """Adjusted panel: prices times the carried-forward factor ``f``, volume divided by it."""
+def adjust_prices(aligned: DataFrame, *keep: str) -> DataFrame:
+    """Adjusted panel: prices times the carried-forward factor ``f``, volume divided by it; ``keep`` names further columns to pass on."""
     f = ffill("factor", INST, "t")
     staged = aligned.withColumn("f", f)
     fc = F.col("f")
@@ -69,6 +69,7 @@ def adjust_prices(aligned: DataFrame) -> DataFrame:
         div(F.col("volume"), fc).alias("adj_volume"),
         F.when(F.col("volume") > 0, div(F.col("amount"), F.col("volume")) * fc).alias("vwap"),
         "f",
+        *keep,
     )
 
 

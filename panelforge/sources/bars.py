@@ -10,7 +10,7 @@ shuffle, so a hot key never lands whole in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelforge.functions.symbols import instrument_of, is_six_digits
@@ -63,6 +63,15 @@ def latest_bars(raw: DataFrame) -> DataFrame:
     return agg.select("symbol", instrument_of(F.col("symbol")).alias("instrument"), "trade_date", "r.*")
 
 
+def load_versions(raw: DataFrame) -> DataFrame:
+    """The rows that :func:`latest_bars` returned at some time, with ``next_loaded_at``, when the next one replaced each."""
+    cols = [c for c in VALUE_COLS if c in raw.columns]
+    key = ["symbol", "trade_date"]
+    loads = raw.where(is_six_digits("symbol")).groupBy(*key, "loaded_at").agg(F.max(F.struct(*cols)).alias("r"))
+    following = F.lead("loaded_at").over(Window.partitionBy(*key).orderBy("loaded_at"))
+    return loads.select("symbol", instrument_of(F.col("symbol")).alias("instrument"), "trade_date", "loaded_at", following.alias("next_loaded_at"), "r.*")
+
+
 def first_loaded_bars(raw: DataFrame) -> DataFrame:
     """One row per (symbol, trade_date): the smallest ``loaded_at``, any symbol."""
     agg = raw.groupBy("symbol", "trade_date").agg(F.min(F.struct("loaded_at", *PRICES, "volume")).alias("r"))
@@ -83,8 +92,7 @@ def _rule_reason(bar: DataFrame) -> Column:
     )
 
 
-def _checked_latest(raw: DataFrame, calendar: DataFrame) -> DataFrame:
-    latest = latest_bars(raw)
+def _checked(latest: DataFrame, calendar: DataFrame) -> DataFrame:
     cal = broadcast_if_small(calendar)
     j = latest.join(cal, "trade_date", "left")
     return j.withColumn("reason", _rule_reason(j))
@@ -98,7 +106,12 @@ def clean_bars(raw: DataFrame, calendar: DataFrame) -> DataFrame:
     ``factor`` is ``adj_close / close``, carried forward from the instrument's
     last earlier clean bar where missing.
     """
-    ok = spread_by_key(_checked_latest(raw, calendar).where(F.col("reason").isNull()), "instrument")
+    return valid_bars(latest_bars(raw), calendar)
+
+
+def valid_bars(latest: DataFrame, calendar: DataFrame) -> DataFrame:
+    """The clean bars among ``latest``, which holds one load per instrument and date."""
+    ok = spread_by_key(_checked(latest, calendar).where(F.col("reason").isNull()), "instrument")
     raw_factor = F.try_divide(F.col("adj_close"), F.col("close").cast("double"))
     return ok.select(
         "instrument",
@@ -142,7 +155,7 @@ def rejected_bars(raw: DataFrame, calendar: DataFrame) -> DataFrame:
     )
     superseded = shape(expand_counts(counted, "n_superseded").select("symbol", "trade_date", "r.*"), F.lit("superseded"))
 
-    failed = _checked_latest(raw, calendar).where(F.col("reason").isNotNull())
+    failed = _checked(latest_bars(raw), calendar).where(F.col("reason").isNotNull())
     by_rule = shape(failed, F.col("reason"))
     return bad_symbol.unionByName(superseded).unionByName(by_rule)
 
