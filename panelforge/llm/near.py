@@ -245,9 +245,11 @@ def near_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:
     failed = judged.where("not alike").select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     again = members.join(failed, "doc_id").where("doc_id != other").select(*pair("doc_id", "other")).distinct().join(judged, ["a", "b"], "left_anti")
     links = saved(judged.union(compare(saved(again), texts, least)).where("alike").select("a", "b"))
-    more = saved(linked_classes(members, components(links), texts, least))
-    classes = components(links.union(more))
+    classes = components(links)
+    # Only the classes that turn out to be linked are joined further.
+    joined = components(saved(linked_classes(members, classes, texts, least))).select(F.col("doc_id").alias("class_id"), F.col("class_id").alias("whole_id"))
     named = firsts.select("digest", "first").join(classes, F.col("first") == F.col("doc_id"), "left").select("digest", F.coalesce("class_id", "first").alias("class_id"))
+    named = named.join(joined, "class_id", "left").select("digest", F.coalesce("whole_id", "class_id").alias("class_id"))
     found = sketch.select("doc_id", "digest").join(named, "digest", "left")
     found = found.select("doc_id", F.when(F.col("doc_id").isNotNull(), F.coalesce("class_id", "doc_id")).alias("class_id"))
     sizes = found.groupBy("class_id").agg(F.count("*").alias("class_size")).where("class_size > 1")
