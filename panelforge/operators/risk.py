@@ -1,36 +1,35 @@
 """Covariance risk models over trailing return windows.
 
-For each estimation date the window's return matrix is T x n.  The pair
+For each estimation date the window's return matrix is n x T.  The pair
 table ``cov(i, j)`` is inherently n^2/2 rows per date; the work to build it
 is split into *blocks of instruments*: every (date, block a, block b) group
-holds at most ``2 x block_size`` instruments' windows, and NumPy multiplies
-the two centred blocks (``X_a' X_b / T``) inside the task.  A group is thus
-bounded by the block size, never by the universe, and no per-day pair rows
-are ever emitted.
-
-Ledoit-Wolf shrinkage needs only sums: the trace and the squared Frobenius
-norm come from the pair table, and ``sum_t (sum_i x_ti^2)^2`` is a per-day
-aggregate of the centred returns.
+holds at most two blocks' windows, and NumPy multiplies them inside the task.
+Pairs leave a task in small batches and are never written or exchanged: what
+an estimator needs to know of all pairs is summed up first, and the pairs are
+then made once more for its result.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelforge.functions.arith import finite
-from panelforge.operators.common import broadcast_if_small, materialize
+from panelforge.operators.common import broadcast_if_small, materialize, spread_by_key
 
 INST = "instrument"
 DEFAULT_WINDOW = 240
-BLOCK_SIZE = 256
-
-PAIR_SCHEMA = "asof date, i string, j string, cov double"
+# Instruments of a block: a block of 240 returns each takes 8 MB, and each window is copied once per block.
+BLOCK_SIZE = 4096
+# Pairs that leave a task at once.
+BATCH_PAIRS = 1 << 18
 
 
 def month_end_dates(calendar: DataFrame, year: int) -> DataFrame:
@@ -42,7 +41,7 @@ def month_end_dates(calendar: DataFrame, year: int) -> DataFrame:
 
 
 def window_returns(returns: DataFrame, asof: DataFrame, window: int = DEFAULT_WINDOW) -> DataFrame:
-    """Centred returns of every instrument with ``window`` valid returns in each trailing window.
+    """``(asof, instrument, x)``: the centred returns, latest first, of every instrument with ``window`` valid returns in a trailing window.
 
     Each return row is attached to the (few) estimation dates whose window
     covers it - a range join against a small broadcast table of dates.
@@ -50,62 +49,100 @@ def window_returns(returns: DataFrame, asof: DataFrame, window: int = DEFAULT_WI
     r = returns.where(finite("change")).select(INST, "t", F.col("change").alias("r"))
     dates = broadcast_if_small(asof)
     rows = r.join(dates, (F.col("t") <= F.col("asof_t")) & (F.col("t") > F.col("asof_t") - window))
-    grp = Window.partitionBy("asof", INST)
-    full = rows.withColumn("n", F.count(F.lit(1)).over(grp)).where(F.col("n") == window)
-    return full.select("asof", INST, (F.col("asof_t") - F.col("t")).cast("int").alias("k"), (F.col("r") - F.avg("r").over(grp)).alias("x"))
-
-
-def _pair_block(pdf: pd.DataFrame, window: int) -> pd.DataFrame:
-    asof = pdf["asof"].iloc[0]
-    ba, bb = int(pdf["ba"].iloc[0]), int(pdf["bb"].iloc[0])
-    mats = {}
-    for side in (ba, bb):
-        part = pdf[pdf["blk"] == side]
-        m = part.pivot_table(index="k", columns=INST, values="x", aggfunc="first").reindex(range(window))
-        mats[side] = m
-    a, b = mats[ba], mats[bb]
-    cov = a.to_numpy().T @ b.to_numpy() / window
-    ia = np.asarray(a.columns, dtype=object)
-    ib = np.asarray(b.columns, dtype=object)
-    ii, jj = np.meshgrid(np.arange(len(ia)), np.arange(len(ib)), indexing="ij")
-    left, right = ia[ii.ravel()], ib[jj.ravel()]
-    vals = cov.ravel()
-    if ba == bb:
-        keep = left <= right
-        left, right, vals = left[keep], right[keep], vals[keep]
-    lo = np.where(left <= right, left, right)
-    hi = np.where(left <= right, right, left)
-    return pd.DataFrame({"asof": asof, "i": lo, "j": hi, "cov": vals})
+    past = F.sort_array(F.collect_list(F.struct((F.col("asof_t") - F.col("t")).alias("k"), "r")))
+    full = rows.groupBy("asof", INST).agg(past.alias("past"), F.avg("r").alias("mean")).where(F.size("past") == window)
+    return full.select("asof", INST, F.transform("past", lambda p: p["r"] - F.col("mean")).alias("x"))
+
+
+def _series(centred: DataFrame) -> DataFrame:
+    """Centred returns as ``window_returns`` gives them, also from one row (asof, instrument, k, x) per return."""
+    if "k" not in centred.columns:
+        return centred
+    return centred.groupBy("asof", INST).agg(F.sort_array(F.collect_list(F.struct("k", "x"))).alias("s")).select("asof", INST, F.col("s")["x"].alias("x"))
+
+
+def _n_blocks(series: DataFrame, block_size: int) -> int:
+    most = series.groupBy("asof").count().agg(F.max("count")).first()[0] or 0
+    return max(1, math.ceil(most / block_size))
+
+
+def _matrix(lists: pa.ChunkedArray) -> np.ndarray:
+    return np.concatenate([chunk.flatten().to_numpy(zero_copy_only=False) for chunk in lists.chunks]).reshape(len(lists), -1)
+
+
+def pairs_of(
+    series: DataFrame, vectors: Sequence[str], measure: Callable[[dict, dict], list[tuple[np.ndarray, np.ndarray]]], columns: Sequence[str], block_size: int
+) -> DataFrame:
+    """``(asof, i, j, *columns)`` of every pair of instruments, i <= j, on each date.
+
+    ``series`` has the array columns ``vectors``.  ``measure`` gets them for two
+    sets of instruments, as matrices with a row per instrument, and returns two
+    matrices for each of ``columns``: its values if the row's instrument is
+    ``i``, and if it is ``j``.
+    """
+    blocks = _n_blocks(series, block_size)
+    placed = series.select("asof", INST, *vectors, F.pmod(F.xxhash64(INST), F.lit(blocks)).cast("int").alias("own"), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("other"))
+    placed = placed.select("asof", INST, *vectors, "own", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b"))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        group = pa.Table.from_batches(batches).sort_by(INST)
+        a, b = group["a"][0].as_py(), group["b"][0].as_py()
+        # In the order of names, so that a row's place tells which of two names comes first.
+        places = [np.flatnonzero(group["own"].to_numpy() == side) for side in (a, b)]
+        if not min(map(len, places)):
+            return
+        names = group[INST].combine_chunks()
+        left, right = ({v: _matrix(group[v].take(pa.array(at))) for v in vectors} for at in places)
+        step = max(1, BATCH_PAIRS // len(places[1]))
+        for start in range(0, len(places[0]), step):
+            part = slice(start, start + step)
+            row, column = np.meshgrid(places[0][part], places[1], indexing="ij")
+            turned = row > column
+            kept = ~turned if a == b else np.full(row.shape, True)
+            found = [np.where(turned, back, forth)[kept] for forth, back in measure({v: m[part] for v, m in left.items()}, right)]
+            i, j = (pc.take(names, pa.array(f(row, column)[kept])) for f in (np.minimum, np.maximum))
+            yield pa.RecordBatch.from_arrays([pa.repeat(group["asof"][0], len(i)), i, j, *map(pa.array, found)], ["asof", "i", "j", *columns])
+
+    schema = ", ".join(["asof date, i string, j string", *(f"{c} double" for c in columns)])
+    return spread_by_key(placed, "asof", "a", "b").groupBy("asof", "a", "b").applyInArrow(compare, schema)
 
 
 def pair_covariance(centred: DataFrame, window: int = DEFAULT_WINDOW, block_size: int = BLOCK_SIZE) -> DataFrame:
     """Population covariance of every instrument pair (i <= j) per estimation date."""
-    n_max = centred.groupBy("asof").agg(F.countDistinct(INST).alias("n")).agg(F.max("n")).first()[0] or 0
-    n_blocks = max(1, math.ceil(n_max / block_size))
-    tagged = centred.withColumn("blk", F.pmod(F.xxhash64(INST), F.lit(n_blocks)).cast("int"))
-    other = F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))).alias("other")
-    spread = tagged.select("*", other)
-    spread = spread.select(
-        "asof", INST, "k", "x", "blk", F.least("blk", "other").alias("ba"), F.greatest("blk", "other").alias("bb")
-    )
-    return spread.groupBy("asof", "ba", "bb").applyInPandas(lambda pdf: _pair_block(pdf, window), PAIR_SCHEMA)
+
+    def covariance(a: dict, b: dict) -> list[tuple[np.ndarray, np.ndarray]]:
+        cov = a["x"] @ b["x"].T / window
+        return [(cov, cov)]
+
+    return pairs_of(_series(centred), ["x"], covariance, ["cov"], block_size)
+
+
+def _gram(series: DataFrame, window: int, block_size: int) -> DataFrame:
+    """``(asof, s, t, g)``: the products of all instruments' returns on two days of a window, summed over the instruments."""
+    s, t = (m.ravel() for m in np.meshgrid(np.arange(window), np.arange(window), indexing="ij"))
+
+    def multiply(block: pd.DataFrame) -> pd.DataFrame:
+        x = np.stack(block["x"])
+        return pd.DataFrame({"asof": block["asof"].iloc[0], "s": s, "t": t, "g": (x.T @ x).ravel()})
+
+    block = F.pmod(F.xxhash64(INST), F.lit(_n_blocks(series, block_size))).alias("block")
+    return series.groupBy("asof", block).applyInPandas(multiply, "asof date, s int, t int, g double").groupBy("asof", "s", "t").agg(F.sum("g").alias("g"))
 
 
 def ledoit_wolf(pairs: DataFrame, centred: DataFrame, window: int = DEFAULT_WINDOW) -> DataFrame:
     """Shrink the sample covariance toward ``mu * I`` with the Ledoit-Wolf intensity (clipped to [0, 1]).
 
-    The pairs are materialised, since both the intensity and the result read them.
+    The covariances' trace and sum of squares are those of the T x T products
+    between days, so the intensity needs no pass over the pairs.
     """
-    pairs = materialize(pairs)
-    diag = F.col("i") == F.col("j")
-    stats = pairs.groupBy("asof").agg(
-        F.count_if(diag).alias("n"),
-        F.sum(F.when(diag, F.col("cov"))).alias("trace"),
-        F.sum(F.when(diag, F.col("cov") ** 2).otherwise(2 * F.col("cov") ** 2)).alias("frob"),
+    series = _series(centred)
+    own_day = F.col("s") == F.col("t")
+    sums = _gram(series, window, BLOCK_SIZE).groupBy("asof").agg(
+        (F.sum(F.when(own_day, F.col("g"))) / window).alias("trace"),
+        (F.sum(F.col("g") ** 2) / window**2).alias("frob"),
+        F.sum(F.when(own_day, F.col("g") ** 2)).alias("beta_raw"),
     )
-    per_day = centred.groupBy("asof", "k").agg(F.sum(F.col("x") ** 2).alias("s"))
-    fourth = per_day.groupBy("asof").agg(F.sum(F.col("s") ** 2).alias("beta_raw"))
-    st = stats.join(fourth, "asof")
+    st = materialize(series.groupBy("asof").agg(F.count(F.lit(1)).alias("n")).join(sums, "asof"))
     n, tr, fro, braw = F.col("n"), F.col("trace"), F.col("frob"), F.col("beta_raw")
     mu = tr / n
     beta = (braw / window - fro) / (n * window)
@@ -113,62 +150,27 @@ def ledoit_wolf(pairs: DataFrame, centred: DataFrame, window: int = DEFAULT_WIND
     b = F.least(beta, delta)
     alpha = F.when(b == 0, F.lit(0.0)).otherwise(F.try_divide(b, delta))
     alpha = F.greatest(F.lit(0.0), F.least(F.lit(1.0), alpha))
-    params = broadcast_if_small(st.select("asof", mu.alias("mu"), alpha.alias("alpha")))
+    params = F.broadcast(st.select("asof", mu.alias("mu"), alpha.alias("alpha")))
     j = pairs.join(params, "asof")
     shrunk = (1 - F.col("alpha")) * F.col("cov") + F.when(F.col("i") == F.col("j"), F.col("alpha") * F.col("mu")).otherwise(0.0)
     return j.select("asof", "i", "j", shrunk.alias("cov"), "alpha")
 
 
 # ---------------------------------------------------------------- Ledoit-Wolf toward constant correlation
-MOMENT_SCHEMA = "asof date, i string, j string, cov double, m4 double, ti double, tj double"
-
-
-def _moment_block(pdf: pd.DataFrame, window: int) -> pd.DataFrame:
-    """Covariance and fourth-moment sums of every pair of two instrument blocks (i <= j).
+def pair_moments(centred: DataFrame, window: int = DEFAULT_WINDOW, block_size: int = BLOCK_SIZE) -> DataFrame:
+    """``(asof, i, j, cov, m4, ti, tj, var_i, var_j)`` of every pair (i <= j): what shrinkage needs.
 
-    With centred returns A (T x a) and B (T x b): ``cov = A'B / T``,
-    ``m4 = (A^2)'(B^2) / T``, ``ti = (A^3)'B / T`` and ``tj = A'(B^3) / T``;
-    ``ti`` always belongs to the pair's first instrument ``i``.
+    With centred returns ``x`` and means over the window, ``m4`` is the mean of
+    ``x_i^2 x_j^2``, ``ti`` that of ``x_i^3 x_j`` and ``tj`` that of ``x_i x_j^3``.
     """
-    asof = pdf["asof"].iloc[0]
-    ba, bb = int(pdf["ba"].iloc[0]), int(pdf["bb"].iloc[0])
-    mats = {}
-    for side in (ba, bb):
-        part = pdf[pdf["blk"] == side]
-        mats[side] = part.pivot_table(index="k", columns=INST, values="x", aggfunc="first").reindex(range(window))
-    a, b = mats[ba], mats[bb]
-    xa, xb = a.to_numpy(), b.to_numpy()
-    cov = xa.T @ xb / window
-    m4 = (xa**2).T @ (xb**2) / window
-    ti = (xa**3).T @ xb / window
-    tj = xa.T @ (xb**3) / window
-    ia, ib = np.asarray(a.columns, dtype=object), np.asarray(b.columns, dtype=object)
-    ii, jj = np.meshgrid(np.arange(len(ia)), np.arange(len(ib)), indexing="ij")
-    left, right = ia[ii.ravel()], ib[jj.ravel()]
-    c, m, t1, t2 = cov.ravel(), m4.ravel(), ti.ravel(), tj.ravel()
-    if ba == bb:
-        keep = left <= right
-        left, right, c, m, t1, t2 = left[keep], right[keep], c[keep], m[keep], t1[keep], t2[keep]
-    swap = left > right
-    return pd.DataFrame({
-        "asof": asof, "i": np.where(swap, right, left), "j": np.where(swap, left, right), "cov": c, "m4": m,
-        "ti": np.where(swap, t2, t1), "tj": np.where(swap, t1, t2),
-    })
 
+    def moments(a: dict, b: dict) -> list[tuple[np.ndarray, np.ndarray]]:
+        x, y = a["x"], b["x"].T
+        cov, m4, cubed_x, cubed_y = (p @ q / window for p, q in ((x, y), (x**2, y**2), (x**3, y), (x, y**3)))
+        var_x, var_y = (x**2).sum(1, keepdims=True) / window, (y**2).sum(0, keepdims=True) / window
+        return [(cov, cov), (m4, m4), (cubed_x, cubed_y), (cubed_y, cubed_x), (var_x, var_y), (var_y, var_x)]
 
-def pair_moments(centred: DataFrame, window: int = DEFAULT_WINDOW, block_size: int = BLOCK_SIZE) -> DataFrame:
-    """Per estimation date and pair (i <= j): covariance and the fourth-moment sums shrinkage needs.
-
-    Same block layout as ``pair_covariance``: groups are (date, block, block),
-    bounded by the block size.
-    """
-    n_max = centred.groupBy("asof").agg(F.countDistinct(INST).alias("n")).agg(F.max("n")).first()[0] or 0
-    n_blocks = max(1, math.ceil(n_max / block_size))
-    tagged = centred.withColumn("blk", F.pmod(F.xxhash64(INST), F.lit(n_blocks)).cast("int"))
-    spread = tagged.select("*", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))).alias("other")).select(
-        "asof", INST, "k", "x", "blk", F.least("blk", "other").alias("ba"), F.greatest("blk", "other").alias("bb")
-    )
-    return spread.groupBy("asof", "ba", "bb").applyInPandas(lambda pdf: _moment_block(pdf, window), MOMENT_SCHEMA)
+    return pairs_of(_series(centred), ["x"], moments, ["cov", "m4", "ti", "tj", "var_i", "var_j"], block_size)
 
 
 def ledoit_wolf_constant_correlation(moments: DataFrame, window: int = DEFAULT_WINDOW) -> DataFrame:
@@ -178,98 +180,74 @@ def ledoit_wolf_constant_correlation(moments: DataFrame, window: int = DEFAULT_W
     sample correlation ``r``.  The intensity ``(pi - rho) / gamma / T``,
     clipped to [0, 1], comes from per-pair fourth moments: ``pi`` sums the
     variances of the products ``x_i x_j``, ``rho`` their covariance with the
-    target, ``gamma`` is the squared distance to the target.  Every sum is a
-    per-date aggregate over the pair table; the per-date scalars are joined
-    back (one row per date).
+    target, ``gamma`` is the squared distance to the target.  One pass over the
+    pairs sums up what these need per date, a second makes the result.
     """
-    # The pair table feeds three branches (variances, mean correlation,
-    # sums); it is written once so the block products are not recomputed.
-    moments = materialize(moments)
-    d = moments.where(F.col("i") == F.col("j")).select("asof", F.col("i").alias("k"), F.col("cov").alias("var"))
-    pairs = moments.join(d.withColumnsRenamed({"k": "i", "var": "var_i"}), ["asof", "i"]).join(
-        d.withColumnsRenamed({"k": "j", "var": "var_j"}), ["asof", "j"]
-    )
     off = F.col("i") != F.col("j")
     scale = F.sqrt(F.col("var_i") * F.col("var_j"))
-    rbar = pairs.groupBy("asof").agg(F.avg(F.when(off, F.try_divide(F.col("cov"), scale))).alias("rbar"))
-    # One row per estimation date: a proven small side.
-    pj = pairs.join(F.broadcast(rbar), "asof")
     s = F.col("cov")
     pi = F.col("m4") - s * s
     theta_i = F.col("ti") - F.col("var_i") * s
     theta_j = F.col("tj") - F.col("var_j") * s
-    rho_off = F.col("rbar") * (
-        F.try_divide(F.sqrt(F.col("var_j")), F.sqrt(F.col("var_i"))) * theta_i
-        + F.try_divide(F.sqrt(F.col("var_i")), F.sqrt(F.col("var_j"))) * theta_j
-    )
-    target = F.when(off, F.col("rbar") * scale).otherwise(s)
-    sums = pj.groupBy("asof").agg(
+    theta = F.try_divide(F.sqrt("var_j"), F.sqrt("var_i")) * theta_i + F.try_divide(F.sqrt("var_i"), F.sqrt("var_j")) * theta_j
+    over = lambda value: F.sum(F.when(off, value).otherwise(0.0))
+    sums = materialize(moments.groupBy("asof").agg(
+        F.avg(F.when(off, F.try_divide(s, scale))).alias("rbar"),
         F.sum(F.when(off, 2 * pi).otherwise(pi)).alias("pi"),
-        F.sum(F.when(off, rho_off).otherwise(pi)).alias("rho"),
-        F.sum(F.when(off, 2 * (target - s) ** 2).otherwise(0.0)).alias("gamma"),
-    )
-    kappa = F.try_divide(F.col("pi") - F.col("rho"), F.col("gamma"))
+        F.sum(F.when(off, 0.0).otherwise(pi)).alias("own"),
+        over(theta).alias("theta"),
+        over(scale**2).alias("scales"), over(scale * s).alias("tied"), over(s**2).alias("squares"),
+    ))
+    r = F.col("rbar")
+    gamma = 2 * (r**2 * F.col("scales") - 2 * r * F.col("tied") + F.col("squares"))
+    # A distance this small is rounding: the covariance is its own target.
+    gamma = F.when(gamma > 1e-13 * F.col("squares"), gamma)
+    kappa = F.try_divide(F.col("pi") - F.col("own") - r * F.col("theta"), gamma)
     delta = F.greatest(F.lit(0.0), F.least(F.lit(1.0), kappa / window))
-    params = sums.select("asof", F.coalesce(delta, F.lit(0.0)).alias("alpha"))
-    out = pj.join(F.broadcast(params), "asof")
+    # One row per estimation date.
+    out = moments.join(F.broadcast(sums.select("asof", "rbar", F.coalesce(delta, F.lit(0.0)).alias("alpha"))), "asof")
+    target = F.when(off, r * scale).otherwise(s)
     shrunk = F.col("alpha") * target + (1 - F.col("alpha")) * s
     return out.select("asof", "i", "j", shrunk.alias("cov"), "alpha")
 
 
 # ---------------------------------------------------------------- principal-component risk model
-def _block_gram(pdf: pd.DataFrame, window: int) -> pd.DataFrame:
-    x = pdf.pivot_table(index="k", columns=INST, values="x", aggfunc="first").reindex(range(window)).fillna(0.0).to_numpy()
-    g = x @ x.T
-    s, t = np.meshgrid(np.arange(window), np.arange(window), indexing="ij")
-    return pd.DataFrame({"asof": pdf["asof"].iloc[0], "s": s.ravel(), "t": t.ravel(), "g": g.ravel()})
-
-
 def _top_eigen(pdf: pd.DataFrame, window: int, n_factors: int) -> pd.DataFrame:
     k = np.zeros((window, window))
     k[pdf["s"].to_numpy(), pdf["t"].to_numpy()] = pdf["g"].to_numpy() / window
     vals, vecs = np.linalg.eigh(k)
     order = np.argsort(vals)[::-1][:n_factors]
-    rows = []
-    for j, idx in enumerate(order):
-        lam = float(max(vals[idx], 0.0))
-        for t in range(window):
-            rows.append((pdf["asof"].iloc[0], j, t, float(vecs[t, idx]), lam))
-    return pd.DataFrame(rows, columns=["asof", "factor", "k", "u", "factor_var"])
+    return pd.DataFrame({"asof": pdf["asof"].iloc[0], "factor": range(len(order)), "u": list(vecs.T[order]), "factor_var": np.maximum(vals[order], 0.0)})
 
 
-def pca_risk_model(centred: DataFrame, window: int = DEFAULT_WINDOW, n_factors: int = 5, block_size: int = BLOCK_SIZE) -> DataFrame:
-    """Principal-component risk model per estimation date: exposures, factor and specific variance.
+def _dot(a: Column, b: Column) -> Column:
+    return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda done, v: done + v)
+
+
+def principal_components(series: DataFrame, window: int, n_factors: int, block_size: int = BLOCK_SIZE) -> DataFrame:
+    """``(asof, factor, u, factor_var)``: each date's leading components, ``u`` over the days of the window.
 
     The eigenproblem is solved in its dual, T x T form: ``X X' / T`` is a sum
     over instrument blocks (each block a bounded group), so its size depends
-    on the window length, never on the universe.  Exposures are then
-    ``X' u_j / sqrt(T lambda_j)`` - a join of every return row with the
-    (small, broadcast) eigenvectors and an aggregate per instrument - and the
-    specific variance is each instrument's variance minus what the factors
-    explain.
+    on the window length, never on the universe.
     """
-    n_max = centred.groupBy("asof").agg(F.countDistinct(INST).alias("n")).agg(F.max("n")).first()[0] or 0
-    n_blocks = max(1, math.ceil(n_max / block_size))
-    blocks = centred.withColumn("blk", F.pmod(F.xxhash64(INST), F.lit(n_blocks)).cast("int"))
-    gram = blocks.groupBy("asof", "blk").applyInPandas(
-        lambda pdf: _block_gram(pdf, window), "asof date, s int, t int, g double"
-    ).groupBy("asof", "s", "t").agg(F.sum("g").alias("g"))
-    eig = gram.groupBy("asof").applyInPandas(
-        lambda pdf: _top_eigen(pdf, window, n_factors), "asof date, factor int, k int, u double, factor_var double"
-    )
-    eig = broadcast_if_small(materialize(eig))
-    loads = centred.join(eig, ["asof", "k"]).groupBy("asof", INST, "factor").agg(
-        F.sum(F.col("x") * F.col("u")).alias("xu"), F.first("factor_var").alias("factor_var")
-    )
-    expo = loads.select(
-        "asof", INST, "factor", F.try_divide(F.col("xu"), F.sqrt(F.col("factor_var") * window)).alias("exposure"), "factor_var"
-    )
-    total = centred.groupBy("asof", INST).agg((F.sum(F.col("x") ** 2) / window).alias("var"))
-    explained = expo.groupBy("asof", INST).agg(F.sum(F.col("exposure") ** 2 * F.col("factor_var")).alias("expl"))
-    spec = total.join(explained, ["asof", INST], "left").select(
-        "asof", INST, (F.col("var") - F.coalesce(F.col("expl"), F.lit(0.0))).alias("specific_var")
-    )
-    return expo.join(spec, ["asof", INST]).select("asof", INST, "factor", "exposure", "factor_var", "specific_var")
+    schema = "asof date, factor int, u array<double>, factor_var double"
+    return materialize(_gram(series, window, block_size).groupBy("asof").applyInPandas(lambda pdf: _top_eigen(pdf, window, n_factors), schema))
+
+
+def pca_risk_model(centred: DataFrame, window: int = DEFAULT_WINDOW, n_factors: int = 5, block_size: int = BLOCK_SIZE) -> DataFrame:
+    """Principal-component risk model per estimation date: exposures, factor and specific variance.
+
+    Exposures are ``X' u_j / sqrt(T lambda_j)``, from a join of every window
+    with its date's few components; the specific variance is each instrument's
+    variance minus what the factors explain.
+    """
+    series = _series(centred)
+    parts = F.broadcast(principal_components(series, window, n_factors, block_size).groupBy("asof").agg(F.sort_array(F.collect_list(F.struct("factor", "u", "factor_var"))).alias("parts")))
+    load = lambda p: F.struct(p["factor"].alias("factor"), F.try_divide(_dot(F.col("x"), p["u"]), F.sqrt(p["factor_var"] * window)).alias("exposure"), p["factor_var"].alias("factor_var"))
+    rows = series.join(parts, "asof").select("asof", INST, (_dot(F.col("x"), F.col("x")) / window).alias("var"), F.transform("parts", load).alias("loads"))
+    explained = F.aggregate("loads", F.lit(0.0), lambda done, p: done + F.coalesce(p["exposure"] ** 2 * p["factor_var"], F.lit(0.0)))
+    return rows.withColumn("specific_var", F.col("var") - explained).select("asof", INST, F.inline("loads"), "specific_var").select("asof", INST, "factor", "exposure", "factor_var", "specific_var")
 
 
 # ---------------------------------------------------------------- POET: low rank plus thresholded residuals
@@ -294,38 +272,35 @@ def poet(centred: DataFrame, window: int = DEFAULT_WINDOW, n_factors: int = 3, t
     """POET covariance (Fan, Liao and Mincheva, 2013): principal-component part plus thresholded residual covariance.
 
     The top ``n_factors`` components come from ``pca_risk_model`` (dual, T x T
-    eigenproblem).  Residual returns subtract each instrument's rank-K fit
-    (a join with the broadcast eigenvectors, K rows per return); their pair
-    covariance uses the blocked product of ``pair_covariance``.  Residual
+    eigenproblem).  Residual returns subtract each instrument's rank-K fit.
+    Blocks of instruments then meet with residuals and loadings, so that a
+    pair has its residual covariance and low-rank part at once.  Residual
     correlations off the diagonal are thresholded at
     ``thresh * (1/sqrt(p) + sqrt(log(p) / T))`` and scaled back.
     """
-    model = pca_risk_model(centred, window, n_factors, block_size)
-    # Exposures feed three branches; writing them once avoids re-solving the eigenproblem.
-    expo = materialize(model.select("asof", INST, "factor", "exposure", "factor_var"))
-    # Factor series: sqrt(T * lambda_j) * u_j[k], rebuilt from the exposures (one row per date, factor and k).
-    xu = centred.join(expo, ["asof", INST]).groupBy("asof", "factor", "k").agg(F.sum(F.col("x") * F.col("exposure")).alias("f"))
-    fit = expo.join(xu, ["asof", "factor"]).groupBy("asof", INST, "k").agg(F.sum(F.col("exposure") * F.col("f")).alias("fit"))
-    resid = centred.join(fit, ["asof", INST, "k"], "left").select(
-        "asof", INST, "k", (F.col("x") - F.coalesce(F.col("fit"), F.lit(0.0))).alias("x")
-    )
-    su = pair_covariance(resid, window, block_size)
-    loads = expo.groupBy("asof", INST).agg(
-        F.sort_array(F.collect_list(F.struct("factor", (F.col("exposure") * F.sqrt("factor_var")).alias("l")))).alias("ls")
-    ).select("asof", INST, F.col("ls")["l"].alias("l"))
-    diag = su.where(F.col("i") == F.col("j")).select("asof", F.col("i").alias(INST), F.col("cov").alias("su"))
-    per_inst = diag.join(loads, ["asof", INST], "left")
-    p = diag.groupBy("asof").agg(F.count(F.lit(1)).alias("p"))
-    left = per_inst.select("asof", F.col(INST).alias("i"), F.col("su").alias("su_i"), F.col("l").alias("l_i"))
-    right = per_inst.select("asof", F.col(INST).alias("j"), F.col("su").alias("su_j"), F.col("l").alias("l_j"))
-    pairs = su.join(left, ["asof", "i"]).join(right, ["asof", "j"]).join(F.broadcast(p), "asof")
-    low = F.aggregate(F.zip_with("l_i", "l_j", lambda a, b: a * b), F.lit(0.0), lambda acc, v: acc + v)
-    low = F.coalesce(low, F.lit(0.0))
+    series = _series(centred)
+    parts = principal_components(series, window, n_factors, block_size).where(F.col("factor_var") > 0)
+    parts = parts.groupBy("asof").agg(F.sort_array(F.collect_list(F.struct("factor", "u"))).alias("parts"))
+    # x'u for each component; their fit is the sum of (x'u) u, and their share of a covariance the product of both x'u, over T.
+    scored = series.join(F.broadcast(parts), "asof", "left").select("asof", INST, "x", F.coalesce("parts", F.array().cast("array<struct<factor:int,u:array<double>>>")).alias("parts"))
+    scored = scored.withColumn("xu", F.transform("parts", lambda p: _dot(F.col("x"), p["u"])))
+    less = lambda rest, p: F.zip_with(rest, p["parts"]["u"], lambda v, u: v - p["xu"] * u)
+    resid = scored.select("asof", INST, F.aggregate(F.arrays_zip("parts", "xu"), F.col("x"), less).alias("x"), F.concat("xu", F.array(F.lit(0.0))).alias("xu"))
+    # Both products of the pairs need the residuals, which are written once.
+    resid = materialize(resid)
+
+    def products(a: dict, b: dict) -> list[tuple[np.ndarray, np.ndarray]]:
+        cov, low = (a[v] @ b[v].T / window for v in ("x", "xu"))
+        own_a, own_b = ((m["x"] ** 2).sum(1) / window for m in (a, b))
+        return [(cov, cov), (low, low), (own_a[:, None], own_b[None, :]), (own_b[None, :], own_a[:, None])]
+
+    su = pairs_of(resid, ["x", "xu"], products, ["cov", "low", "su_i", "su_j"], block_size)
+    pairs = su.join(F.broadcast(resid.groupBy("asof").agg(F.count(F.lit(1)).alias("p"))), "asof")
     tau = thresh * (1 / F.sqrt(F.col("p")) + F.sqrt(F.log(F.col("p")) / window))
     scale = F.sqrt(F.col("su_i") * F.col("su_j"))
     r = F.try_divide(F.col("cov"), scale)
     off = F.coalesce(_threshold(r, tau, method), F.lit(0.0)) * scale
-    cov = low + F.when(F.col("i") == F.col("j"), F.col("cov")).otherwise(off)
+    cov = F.col("low") + F.when(F.col("i") == F.col("j"), F.col("cov")).otherwise(off)
     return pairs.select("asof", "i", "j", cov.alias("cov"))
 
 
@@ -521,8 +496,8 @@ def oas(pairs: DataFrame, window: int = DEFAULT_WINDOW, published: bool = False)
     the form of Chen et al. (2010): ``((1 - 2/p) tr(S^2) + tr(S)^2) /
     ((n + 1 - 2/p)(tr(S^2) - tr(S)^2 / p))``, clipped to at most 1.
     """
-    pairs = materialize(pairs)
     diag = F.col("i") == F.col("j")
+    # A row per date; the pairs are made again for the result, as they take far more room than time.
     stats = pairs.groupBy("asof").agg(
         F.count_if(diag).alias("p"),
         F.sum(F.when(diag, F.col("cov"))).alias("trace"),
@@ -534,7 +509,7 @@ def oas(pairs: DataFrame, window: int = DEFAULT_WINDOW, published: bool = False)
         alpha = F.least(F.lit(1.0), F.try_divide((1 - 2 / p) * tr_s2 + tr2, (window + 1 - 2 / p) * (tr_s2 - tr2 / p)))
     else:
         alpha = F.try_divide((1 - 2 / p) * (tr_s2 + tr2), (window + 1 - 2 / p) * (tr_s2 + tr2 / p))
-    params = broadcast_if_small(stats.select("asof", (tr / p).alias("mu"), F.coalesce(alpha, F.lit(0.0)).alias("alpha")))
+    params = F.broadcast(materialize(stats).select("asof", (tr / p).alias("mu"), F.coalesce(alpha, F.lit(0.0)).alias("alpha")))
     j = pairs.join(params, "asof")
     shrunk = (1 - F.col("alpha")) * F.col("cov") + F.when(diag, F.col("alpha") * F.col("mu")).otherwise(0.0)
     return j.select("asof", "i", "j", shrunk.alias("cov"), "alpha")

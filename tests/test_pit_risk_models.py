@@ -6,10 +6,11 @@ import datetime as dt
 
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from panelforge.operators import models, pit, risk
-from panelforge.operators.common import calendar_index
+from panelforge.operators.common import calendar_index, materialize
 
 D = dt.date
 
@@ -213,3 +214,32 @@ def test_poet_matches_direct_formula(spark):
         assert len(got) == x.shape[1] * (x.shape[1] + 1) // 2
         for r in got.itertuples():
             assert abs(r.cov - want[int(r.i[1:]), int(r.j[1:])]) < 1e-10
+
+
+ESTIMATES = {
+    "constant_correlation": lambda df, t: risk.ledoit_wolf_constant_correlation(risk.pair_moments(df, t), t),
+}
+
+
+@pytest.mark.parametrize("name", ESTIMATES)
+def test_pairs_are_neither_stored_nor_exchanged(spark, monkeypatch, name):
+    df, x = _returns(spark, n_inst=40)
+    stored = []
+
+    def watched(rows):
+        kept = materialize(rows)
+        stored.append(kept.count())
+        return kept
+
+    monkeypatch.setattr(risk, "materialize", watched)
+    got = ESTIMATES[name](df, x.shape[0])
+    assert got.count() == 40 * 41 // 2
+    assert max(stored, default=0) <= 40
+    # A join of pairs with rows per instrument would exchange them, unless the instruments happen to be few.
+    small = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = got.select("*")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", small)
+    assert "SortMergeJoin" not in plan[: plan.index("FlatMapGroupsIn")]
