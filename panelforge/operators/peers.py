@@ -10,10 +10,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelforge.functions.arith import finite
-from panelforge.operators.common import broadcast_if_small, materialize
+from panelforge.operators.common import broadcast_if_small, materialize, spread_by_key
 
 INST = "instrument"
-BLOCK_SIZE = 256
+# Instruments of a block, and how many of them meet another block at once.
+BLOCK_SIZE = 4096
+STRIP = 256
+# Trading days whose dates share a copy of the returns before them.
+PERIOD = 120
 # A variance below this share of the mean square is rounding.
 FLAT = 1e-12
 
@@ -36,10 +40,30 @@ def shared_correlation(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.nda
 
 def _closest(names: np.ndarray, peers: np.ndarray, corr: np.ndarray, days: np.ndarray, k: int) -> pd.DataFrame:
     """The ``k`` greatest entries of each row of ``corr``; ``peers`` are in ascending order, so ties go by name."""
-    best = np.argsort(-corr, axis=1, kind="stable")[:, :k]
-    row = np.repeat(np.arange(len(names)), best.shape[1])
-    found = pd.DataFrame({INST: names[row], "peer": peers[best.ravel()], "corr": corr[row, best.ravel()], "n_days": days[row, best.ravel()]})
-    return found[found["corr"] > -np.inf]
+    least = np.partition(corr, -k, axis=1)[:, -k, None] if corr.shape[1] > k else -np.inf
+    row, column = np.nonzero((corr >= least) & (corr > -np.inf))
+    order = np.lexsort((column, -corr[row, column], row))
+    row, column = row[order], column[order]
+    first = np.arange(len(row)) - np.searchsorted(row, row) < k
+    row, column = row[first], column[first]
+    return pd.DataFrame({INST: names[row], "peer": peers[column], "corr": corr[row, column], "n_days": days[row, column]})
+
+
+def _best_of_blocks(left: tuple, right: tuple, k: int, least_days: int, same: bool) -> pd.DataFrame:
+    """The ``k`` closest peers of each instrument of two blocks in the other one; a block is (names, returns by day and name)."""
+    left, right = ((names[full], x[:, full]) for names, x in (left, right) for full in [(~np.isnan(x)).sum(0) >= least_days])
+    (names, x), (others, y) = left, right
+    found, back = [], []
+    for start in range(0, len(names) if len(others) else 0, STRIP):
+        part = names[start : start + STRIP]
+        corr, days = shared_correlation(x[:, start : start + STRIP], y)
+        corr[(days < least_days) | np.isnan(corr) | (part[:, None] == others[None, :])] = -np.inf
+        found.append(_closest(part, others, corr, days, k))
+        if not same:
+            back.append(_closest(others, part, corr.T, days.T, k))
+    if back:
+        found.append(pd.concat(back).sort_values([INST, "corr", "peer"], ascending=[True, False, True]).groupby(INST).head(k))
+    return pd.concat(found) if found else pd.DataFrame({INST: [], "peer": [], "corr": [], "n_days": []})
 
 
 def peer_graph(changes: DataFrame, dates: DataFrame, k: int = 10, window: int = 240, least_days: int = 120, block_size: int = BLOCK_SIZE) -> DataFrame:
@@ -47,37 +71,39 @@ def peer_graph(changes: DataFrame, dates: DataFrame, k: int = 10, window: int =
 
     ``changes`` has (instrument, t, change) and ``dates`` (asof, asof_t).  A
     pair is compared over the days on which both have a return, at least
-    ``least_days``.  Instruments are dealt into blocks; a task multiplies two
-    blocks and passes on only the ``k`` best of each instrument, so neither
-    tasks nor exchanges grow with the number of pairs.
+    ``least_days``.  Instruments are dealt into blocks; a task takes two blocks
+    with their returns before the dates of one period, multiplies them strip by
+    strip and passes on only the ``k`` best of each instrument.
     """
-    past = changes.where(finite("change")).select(INST, "t", "change")
-    inside = (F.col("t") <= F.col("asof_t")) & (F.col("t") > F.col("asof_t") - window)
-    series = past.join(broadcast_if_small(dates), inside).groupBy("asof", INST).agg(
-        F.collect_list((F.col("asof_t") - F.col("t")).cast("int")).alias("k"), F.collect_list("change").alias("r"), F.count(F.lit(1)).alias("n")
-    )
-    series = materialize(series.where(F.col("n") >= least_days).drop("n"))
-    most = series.groupBy("asof").count().agg(F.max("count")).first()[0] or 0
+    period = lambda t: F.floor(t / PERIOD).cast("int")
+    ends = dates.groupBy(period(F.col("asof_t")).alias("period")).agg(F.collect_list("asof").alias("asof"), F.collect_list("asof_t").alias("asof_t"))
+    ends = broadcast_if_small(materialize(ends))
+    past = changes.where(finite("change")).select(INST, "t", "change", F.explode(F.sequence(period(F.col("t")), period(F.col("t") + window - 1))).alias("period"))
+    # Days count from the first that a window of the period can hold.
+    day = (F.col("t") - F.col("period") * PERIOD + window - 1).cast("short")
+    series = past.join(ends.select("period"), "period").groupBy("period", INST).agg(F.collect_list(day).alias("day"), F.collect_list("change").alias("r"))
+    series = materialize(series.where(F.size("r") >= least_days))
+    most = series.groupBy("period").count().agg(F.max("count")).first()[0] or 0
     blocks = max(1, math.ceil(most / block_size))
     placed = series.withColumn("own", F.pmod(F.xxhash64(INST), F.lit(blocks)).cast("int")).withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    placed = placed.select("asof", INST, "k", "r", "own", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b"))
+    placed = placed.join(ends, "period").select("period", "asof", "asof_t", INST, "day", "r", "own", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b"))
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values(INST)
-        a, b = group["a"].iloc[0], group["b"].iloc[0]
+        a, b, since = group["a"].iloc[0], group["b"].iloc[0], group["period"].iloc[0] * PERIOD
         sides = []
         for side in (a, b):
             part = group[group["own"] == side]
-            x = np.full((window, len(part)), np.nan)
-            for column, (at, change) in enumerate(zip(part["k"], part["r"])):
+            x = np.full((PERIOD + window - 1, len(part)), np.nan)
+            for column, (at, change) in enumerate(zip(part["day"], part["r"])):
                 x[at, column] = change
             sides.append((part[INST].to_numpy(), x))
-        (left, x), (right, y) = sides
-        corr, days = shared_correlation(x, y)
-        corr[(days < least_days) | np.isnan(corr) | (left[:, None] == right[None, :])] = -np.inf
-        found = [_closest(left, right, corr, days, k)] + ([] if a == b else [_closest(right, left, corr.T, days.T, k)])
-        return pd.concat(found).assign(asof=group["asof"].iloc[0])[["asof", INST, "peer", "corr", "n_days"]]
+        found = []
+        for asof, t in zip(group["asof"].iloc[0], group["asof_t"].iloc[0]):
+            left, right = ((names, x[t - since : t - since + window]) for names, x in sides)
+            found.append(_best_of_blocks(left, right, k, least_days, a == b).assign(asof=asof))
+        return pd.concat(found)[["asof", INST, "peer", "corr", "n_days"]]
 
-    met = placed.groupBy("asof", "a", "b").applyInPandas(compare, f"asof date, {INST} string, peer string, corr double, n_days long")
+    met = spread_by_key(placed, "period", "a", "b").groupBy("period", "a", "b").applyInPandas(compare, f"asof date, {INST} string, peer string, corr double, n_days long")
     place = F.row_number().over(Window.partitionBy("asof", INST).orderBy(F.desc("corr"), "peer"))
     return met.withColumn("place", place).where(F.col("place") <= k).select("asof", INST, "place", "peer", "corr", "n_days")

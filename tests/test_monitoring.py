@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelforge.operators import drift, peers, premia, replay
-from panelforge.operators.common import calendar_index
+from panelforge.operators.common import calendar_index, materialize
 from panelforge.operators.factors import compute_features
 from panelforge.plans import monitoring
 from panelforge.plans.daily import calendar
@@ -86,6 +86,29 @@ def test_peers_match_pairwise_correlation(spark, block_size):
         assert rows["n_days"].tolist() == [int((x[name].notna() & x[p].notna()).sum()) for p in rows["peer"]]
 
 
+def test_dates_of_a_period_share_their_returns(spark, monkeypatch):
+    x = pd.DataFrame(np.random.default_rng(8).normal(size=(40, 7)), columns=list("ABCDEFG"))
+    changes = spark.createDataFrame([(c, t, float(v)) for c in x for t, v in enumerate(x[c])], "instrument string, t int, change double")
+    stored = []
+
+    def watched(rows):
+        kept = materialize(rows)
+        stored.append(kept.agg(F.sum(F.size("r"))).first()[0] if "r" in kept.columns else 0)
+        return kept
+
+    monkeypatch.setattr(peers, "materialize", watched)
+    monkeypatch.setattr(peers, "STRIP", 2, raising=False)
+    dates = spark.createDataFrame([(D[0] + DAY * t, t) for t in range(29, 39)], "asof date, asof_t int")
+    found = peers.peer_graph(changes, dates, 2, 30, 15, 3).toPandas().set_index(["asof", "instrument", "place"])
+    assert len(found) == 10 * 7 * 2
+    for t in range(29, 39):
+        corr = x[t - 29 : t + 1].corr()
+        for name in x:
+            best = corr[name].drop(name).sort_values(ascending=False)[:2]
+            assert [found.loc[(D[0] + DAY * t, name, place), "peer"] for place in (1, 2)] == list(best.index)
+    assert sum(stored) <= x.size
+
+
 def test_features_see_only_bars_loaded_by_then(spark):
     r, bars, days = random.Random(4), [], trade_days("2024-01-02", 64)
     for symbol in ("600001", "000002", "300003", "400004"):
