@@ -18,7 +18,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelforge.functions.arith import finite
@@ -315,7 +315,21 @@ def _project_simplex(v: np.ndarray) -> np.ndarray:
     return np.maximum(v - theta, 0.0)
 
 
-def _long_only(cov: np.ndarray, mu: np.ndarray, risk_aversion: float, iters: int = 20_000) -> np.ndarray:
+class _Products:
+    """The covariance ``a a' + ridge`` without its n x n matrix; ``a`` has a column per day."""
+
+    def __init__(self, a: np.ndarray, ridge: float):
+        self.a, self.ridge = a, ridge
+
+    def __matmul__(self, w: np.ndarray) -> np.ndarray:
+        return self.a @ (w @ self.a) + self.ridge * w
+
+    def largest(self) -> float:
+        """The largest eigenvalue."""
+        return np.linalg.norm(self.a, 2) ** 2 + self.ridge
+
+
+def _long_only(cov: np.ndarray | _Products, mu: np.ndarray, risk_aversion: float, iters: int = 20_000) -> np.ndarray:
     """Minimum of ``w'Cw - (2/risk_aversion) mu'w`` on the simplex (mu = 0: minimum variance).
 
     Projected gradients with momentum, which starts anew whenever it points uphill; it
@@ -324,9 +338,10 @@ def _long_only(cov: np.ndarray, mu: np.ndarray, risk_aversion: float, iters: int
     n = len(mu)
     w = ahead = np.full(n, 1.0 / n)
     pace = 1.0
-    step = 1.0 / (2 * np.linalg.eigvalsh(cov).max() + 1e-12)
+    largest = cov.largest() if isinstance(cov, _Products) else np.linalg.eigvalsh(cov).max()
+    step = 1.0 / (2 * largest + 1e-12)
     for _ in range(iters):
-        w_new = _project_simplex(ahead - step * (2 * cov @ ahead - (2.0 / risk_aversion) * mu))
+        w_new = _project_simplex(ahead - step * (2 * (cov @ ahead) - (2.0 / risk_aversion) * mu))
         if np.abs(w_new - ahead).sum() < 1e-12:
             return w_new
         if (ahead - w_new) @ (w_new - w) > 0:
@@ -337,15 +352,39 @@ def _long_only(cov: np.ndarray, mu: np.ndarray, risk_aversion: float, iters: int
     return w
 
 
-def _risk_parity(cov: np.ndarray, iters: int = 1000) -> np.ndarray:
-    """Equal risk contributions ``w_i (C w)_i``: cyclical coordinate descent on the log-barrier form.
+def _risk_parity(a: np.ndarray, ridge: float, iters: int = 1000) -> np.ndarray:
+    """Equal risk contributions ``w_i (C w)_i`` for ``C = a a' + ridge``, scaled to sum to one.
 
-    Minimises ``w'Cw / 2 - sum(log w_i) / n`` (convex for positive-definite C),
-    whose minimiser has equal contributions; each coordinate update is the
-    positive root of a quadratic.  The result is scaled to sum to one.
+    They minimise ``w'Cw / 2 - sum(log w_i) / n``.  With more names than days,
+    Newton's method finds ``v = a'w``, a number per day, from which each weight
+    follows as the positive root of a quadratic.  Otherwise the weights
+    themselves are improved one by one.
     """
-    n = cov.shape[0]
+    n, days = a.shape
     b = 1.0 / n
+    if n > days and ridge > 0:
+
+        def weights(v: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            c = a @ v
+            root = np.sqrt(c * c + 4 * ridge * b)
+            return np.where(c > 0, 2 * b / (root + np.abs(c)), (root + np.abs(c)) / (2 * ridge)), root
+
+        v = np.full(n, 1.0 / np.sqrt((a * a).sum() + n * ridge)) @ a
+        w, root = weights(v)
+        for _ in range(iters):
+            rest = v - w @ a
+            move = -np.linalg.solve(np.eye(days) + (a * (w / root)[:, None]).T @ a, rest)
+            size, slope = 1.0, abs(rest @ move)
+            while size > 1e-10:
+                w, root = weights(v + size * move)
+                if abs((v + size * move - w @ a) @ move) <= 0.9 * slope:
+                    break
+                size /= 2
+            v = v + size * move
+            if np.abs(size * move).max() < 1e-13 * max(1.0, np.abs(v).max()):
+                break
+        return w / w.sum()
+    cov = a @ a.T + ridge * np.eye(n)
     w = np.full(n, 1.0 / np.sqrt(np.trace(cov)))
     for _ in range(iters):
         prev = w.copy()
@@ -358,24 +397,22 @@ def _risk_parity(cov: np.ndarray, iters: int = 1000) -> np.ndarray:
 
 
 def _weights_group(pdf: pd.DataFrame, window: int, risk_aversion: float, ridge: float) -> pd.DataFrame:
-    m = pdf.pivot_table(index="k", columns=INST, values="r", aggfunc="first").reindex(range(window))
-    m = m.loc[:, m.notna().sum() == window]
-    names = list(m.columns)
-    if not names:
+    """Weights of one model and day, from each name's returns: a list ``r``, or a row per return and its place ``k``."""
+    if "k" in pdf:
+        pdf = pdf.sort_values("k").groupby(["model", "trade_date", INST], as_index=False).agg({"r": list})
+    pdf = pdf[pdf["r"].map(len) == window].sort_values(INST)
+    if pdf.empty:
         return pd.DataFrame(columns=["model", "trade_date", INST, "method", "weight"])
-    x = m.to_numpy()
-    cov = np.cov(x, rowvar=False, bias=False).reshape(len(names), len(names)) + ridge * np.eye(len(names))
-    mu = x.mean(axis=0)
+    x = np.stack(pdf["r"])
+    mu = x.mean(axis=1)
+    # The covariance is a product of this matrix, which has far fewer columns than a market has names.
+    a = (x - mu[:, None]) / np.sqrt(window - 1)
     plans = {
-        "min_variance": _long_only(cov, np.zeros(len(names)), risk_aversion),
-        "mean_variance": _long_only(cov, mu, risk_aversion),
-        "risk_parity": _risk_parity(cov),
+        "min_variance": _long_only(_Products(a, ridge), np.zeros(len(x)), risk_aversion),
+        "mean_variance": _long_only(_Products(a, ridge), mu, risk_aversion),
+        "risk_parity": _risk_parity(a, ridge),
     }
-    rows = []
-    for method, w in plans.items():
-        for name, wi in zip(names, w):
-            rows.append((pdf["model"].iloc[0], pdf["trade_date"].iloc[0], name, method, float(wi)))
-    return pd.DataFrame(rows, columns=["model", "trade_date", INST, "method", "weight"])
+    return pd.concat([pdf[["model", "trade_date", INST]].assign(method=method, weight=w) for method, w in plans.items()])
 
 
 def optimal_weights(
@@ -384,14 +421,16 @@ def optimal_weights(
     """Long-only minimum-variance, mean-variance and risk-parity weights per (model, date).
 
     ``picks`` holds (model, trade_date, t, instrument), at most a market's names
-    per day; each pick is joined to its own trailing ``window`` returns, and
-    one grouped Arrow UDF per (model, date) solves the three small problems.
+    per day.  A day's trailing ``window`` returns are one list per instrument,
+    and one grouped Arrow UDF per (model, date) solves the three problems.
     """
-    r = returns.where(finite("change")).select(INST, F.col("t").alias("rt"), F.col("change").alias("r"))
-    span = picks.select("model", "trade_date", INST, F.explode(F.sequence(F.col("t") - window + 1, F.col("t"))).alias("rt"), "t")
-    rows = span.join(r, [INST, "rt"]).select("model", "trade_date", INST, (F.col("t") - F.col("rt")).alias("k"), "r")
+    wanted = picks.groupBy(INST, "t").agg(F.collect_set(F.struct("model", "trade_date")).alias("books"))
+    past = Window.partitionBy(INST).orderBy("t").rangeBetween(1 - window, 0)
+    r = returns.where(finite("change")).select(INST, "t", "change").join(wanted, [INST, "t"], "left")
+    r = r.select(INST, "books", F.collect_list("change").over(past).alias("r")).where(F.col("books").isNotNull() & (F.size("r") == window))
+    rows = r.select(F.inline("books"), INST, "r")
     schema = "model string, trade_date date, instrument string, method string, weight double"
-    return rows.groupBy("model", "trade_date").applyInPandas(
+    return spread_by_key(rows, "model", "trade_date").groupBy("model", "trade_date").applyInPandas(
         lambda pdf: _weights_group(pdf, window, risk_aversion, ridge), schema
     )
 

@@ -243,3 +243,15 @@ def test_pairs_are_neither_stored_nor_exchanged(spark, monkeypatch, name):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", small)
     assert "SortMergeJoin" not in plan[: plan.index("FlatMapGroupsIn")]
+
+
+def test_weights_of_a_whole_market_need_no_covariance_matrix(spark):
+    # Made-up returns of 3,000 names, whose covariance matrix would take 72 MB and minutes to solve.
+    x = np.random.default_rng(4).normal(0, 0.02, size=(3000, 20))
+    names = [f"N{i:04}" for i in range(len(x))]
+    group = pd.DataFrame({"model": "m", "trade_date": D(2024, 2, 1), "instrument": names, "r": list(x)})
+    out = risk._weights_group(group, 20, 1.0, 1e-8).set_index(["method", "instrument"])["weight"]
+    w = out["risk_parity"].loc[names].to_numpy()
+    a = (x - x.mean(1)[:, None]) / np.sqrt(19)
+    shares = w * (a @ (w @ a) + 1e-8 * w)
+    assert abs(w.sum() - 1) < 1e-9 and np.allclose(shares, shares.mean(), rtol=1e-5)
