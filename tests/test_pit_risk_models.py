@@ -218,6 +218,7 @@ def test_poet_matches_direct_formula(spark):
 
 ESTIMATES = {
     "constant_correlation": lambda df, t: risk.ledoit_wolf_constant_correlation(risk.pair_moments(df, t), t),
+    "poet": lambda df, t: risk.poet(df, t),
 }
 
 
