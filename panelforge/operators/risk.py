@@ -122,7 +122,7 @@ def _gram(series: DataFrame, window: int, block_size: int) -> DataFrame:
     s, t = (m.ravel() for m in np.meshgrid(np.arange(window), np.arange(window), indexing="ij"))
 
     def multiply(block: pd.DataFrame) -> pd.DataFrame:
-        x = np.stack(block["x"])
+        x = np.stack(block.sort_values(INST)["x"])
         return pd.DataFrame({"asof": block["asof"].iloc[0], "s": s, "t": t, "g": (x.T @ x).ravel()})
 
     block = F.pmod(F.xxhash64(INST), F.lit(_n_blocks(series, block_size))).alias("block")

@@ -247,6 +247,14 @@ def test_pairs_are_neither_stored_nor_exchanged(spark, monkeypatch, name):
     assert "SortMergeJoin" not in plan[: plan.index("FlatMapGroupsIn")]
 
 
+def test_a_window_is_one_row(spark):
+    changes = [("A", t, float(t * t)) for t in range(6)] + [("B", t, float(t)) for t in range(1, 6)] + [("C", t, 1.0) for t in range(4)]
+    changes = spark.createDataFrame(changes, "instrument string, t int, change double")
+    dates = spark.createDataFrame([(D(2024, 1, 31), 3), (D(2024, 2, 29), 5)], "asof date, asof_t int")
+    got = {(r.asof.month, r.instrument): r.x for r in risk.window_returns(changes, dates, 4).collect()}
+    assert got == {(1, "A"): [5.5, 0.5, -2.5, -3.5], (1, "C"): [0.0] * 4, (2, "A"): [11.5, 2.5, -4.5, -9.5], (2, "B"): [1.5, 0.5, -0.5, -1.5]}
+
+
 def test_weights_of_a_whole_market_need_no_covariance_matrix(spark):
     # Made-up returns of 3,000 names, whose covariance matrix would take 72 MB and minutes to solve.
     x = np.random.default_rng(4).normal(0, 0.02, size=(3000, 20))
