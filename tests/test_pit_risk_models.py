@@ -220,6 +220,7 @@ ESTIMATES = {
     "constant_correlation": lambda df, t: risk.ledoit_wolf_constant_correlation(risk.pair_moments(df, t), t),
     "poet": lambda df, t: risk.poet(df, t),
     "oas": lambda df, t: risk.oas(risk.pair_covariance(df, t), t),
+    "identity": lambda df, t: risk.ledoit_wolf(risk.pair_covariance(df, t), df, t),
 }
 
 
