@@ -121,3 +121,10 @@ def test_piecewise_forward_return_equals_dense_grid(spark, sf0001):
     assert (m.fwd_ret.isna() == m.fwd_ret_d.isna()).all()
     ok = m.fwd_ret.notna()
     assert np.allclose(m.fwd_ret[ok], m.fwd_ret_d[ok], rtol=1e-9, atol=1e-12)
+
+
+def test_quotes_are_spread_over_a_fixed_number_of_partitions(spark):
+    # Partitions sized by adaptive execution would be few, and each would sort more quotes as the feed grows.
+    events = spark.createDataFrame([], "instrument string, ts timestamp_ntz, tick_id string, bid1 double, ask1 double")
+    plan = ticks.book_forward_return(events)._jdf.queryExecution().executedPlan().toString()
+    assert "REPARTITION_BY_NUM" in plan
