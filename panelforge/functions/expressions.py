@@ -362,17 +362,18 @@ def ts_ema(x, n: float, part=INST, order: str = ORDER, tolerance: float = 1e-18)
     """Normalised exponential mean; missing rows still decay the weights of older ones.
 
     For ``n > 0`` the weight of a valid value ``k`` rows back is ``(1 - a)^k``
-    with ``a = ema_alpha(n)``, divided by the sum of the valid weights.  Rows
-    whose weight falls below ``tolerance`` are left out, so the frame is
-    bounded (about 400 rows for ``n = 20``) and the mean is folded over the
-    frame's values inside the JVM.  In a long gap old
-    values leave the frame; where gaps occur, keep the mean of valid rows only
-    and carry it on with ``ts_ffill``, as missing rows don't change it.  ``n = 0`` uses a span of the rows so far
-    over the whole history, counting missing values as 0.
+    with ``a = ema_alpha(n)``, divided by the sum of the valid weights.  Rows are
+    summed up in blocks, so long that a weight falls below ``tolerance`` within
+    one (about 400 rows for ``n = 20``): a running sum of the row's own block and
+    the total of the block before it, which costs the same for every ``n``.  In a
+    long gap old values are left behind; where gaps occur, keep the mean of valid
+    rows only and carry it on with ``ts_ffill``, as missing rows don't change it.
+    ``n = 0`` uses a span of the rows so far over the whole history, counting
+    missing values as 0.
     """
-    v = F.struct(_c(x).alias("v"))
+    x = _c(x)
     if n == 0:
-        vals = F.collect_list(v).over(rolling(0, part, order))
+        vals = F.collect_list(F.struct(x.alias("v"))).over(rolling(0, part, order))
         a = 1 - 2.0 / (1 + F.size(vals))
         acc = F.aggregate(
             vals,
@@ -382,18 +383,23 @@ def ts_ema(x, n: float, part=INST, order: str = ORDER, tolerance: float = 1e-18)
             ),
         )
         return acc["num"] / acc["den"]
-    a = ema_alpha(n)
-    keep = max(1, int(math.ceil(math.log(tolerance) / math.log(1 - a))) + 1) if a < 1 else 1
-    vals = F.collect_list(v).over(rolling(keep, part, order))
-    acc = F.aggregate(
-        vals,
-        F.struct(F.lit(0.0).alias("num"), F.lit(0.0).alias("den")),
-        lambda s, e: F.struct(
-            (s["num"] * (1 - a) + F.coalesce(e["v"], F.lit(0.0))).alias("num"),
-            (s["den"] * (1 - a) + F.when(e["v"].isNotNull(), 1.0).otherwise(0.0)).alias("den"),
-        ),
-    )
-    return F.when(acc["den"] > 0, acc["num"] / acc["den"])
+    rest = 1 - ema_alpha(n)
+    if rest <= 0:
+        return x.cast("double")
+    length = int(math.ceil(math.log(tolerance) / math.log(rest))) + 1
+    part = [part] if isinstance(part, str) else list(part)
+    row = F.row_number().over(series(part, order)) - 1
+    block, place = F.floor(row / length), row % length
+    own = Window.partitionBy(*part, block).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = Window.partitionBy(*part).orderBy(block).rangeBetween(-1, -1)
+    # Weights grow from a block's start, so that one sum serves all of its rows.
+    weight = F.when(x.isNotNull(), F.pow(F.lit(1 / rest), place))
+
+    def total(values: Column) -> Column:
+        return F.coalesce(F.sum(values).over(own), F.lit(0.0)) + F.coalesce(F.sum(values).over(before), F.lit(0.0)) * rest**length
+
+    weights = total(weight)
+    return F.when(weights > 0, total(x * weight) / weights)
 
 
 def join_benchmark(panel, bench, value: str, name: str = "bench", order: str = ORDER):

@@ -145,3 +145,13 @@ def test_ts_beta_is_cov_over_var(spark):
     s, b = pd.Series(r), pd.Series(m)
     want = (s.rolling(10, min_periods=1).cov(b) / b.rolling(10, min_periods=1).var()).to_numpy()
     np.testing.assert_allclose(got, want, rtol=1e-9, equal_nan=True)
+
+
+def test_exponential_mean_sums_blocks_instead_of_every_rows_past(spark):
+    rng = np.random.default_rng(3)
+    x = [None if v < 0.1 else float(v) for v in rng.random(1000)]
+    df = spark.createDataFrame([("A", t, v) for t, v in enumerate(x)], "instrument string, t int, x double").select("t", X.ts_ema("x", 20).alias("value"))
+    assert "collect_list" not in df._jdf.queryExecution().analyzed().toString()
+    expected = pd.Series(x, dtype="float64").ewm(span=20, min_periods=1).mean()
+    found = [r["value"] for r in df.orderBy("t").collect()]
+    assert all((f is None and pd.isna(e)) or abs(f - e) < 1e-12 for f, e in zip(found, expected))
