@@ -21,7 +21,14 @@ C, O, H, L, V, VW = "adj_close", "adj_open", "adj_high", "adj_low", "adj_volume"
 WINDOWS = (5, 10, 20, 30, 60)
 
 
-def evaluate(panel: DataFrame, formulas: dict[str, Column]) -> DataFrame:
+def evaluate(panel: DataFrame, formulas: dict[str, Column], staged: dict[str, Column] | None = None) -> DataFrame:
+    """The formulas of every row.
+
+    ``staged`` names values over windows that formulas use.  A division reads
+    both of its sides several times, and Spark would compute a window anew for each.
+    """
+    if staged:
+        panel = panel.select("*", *[v.alias(k) for k, v in staged.items()])
     return panel.select(INST, "trade_date", *[f.alias(k) for k, f in formulas.items()])
 
 
@@ -50,16 +57,31 @@ def extreme_age_columns(windows=WINDOWS) -> dict[str, Column]:
     return out
 
 
-def volume_columns(windows=WINDOWS) -> dict[str, Column]:
-    """Volume level and dispersion, return-weighted volume dispersion, and shares of rising and falling volume."""
+def volume_values(windows=WINDOWS) -> dict[str, Column]:
+    """The values over windows that ``volume_columns`` divides."""
     out = {}
     dv = F.col(V) - X.ts_ref(V, 1)
     weighted = F.abs(_ret()) * F.col(V)
     for n in windows:
-        out[f"vma{n}"] = div(X.ts_mean(V, n), F.col(V) + EPS)
-        out[f"vstd{n}"] = div(X.ts_std(V, n), F.col(V) + EPS)
-        out[f"wvma{n}"] = div(X.ts_std(weighted, n), X.ts_mean(weighted, n) + EPS)
-        up, down, total = X.ts_sum(X.op_greater(dv, 0), n), X.ts_sum(X.op_greater(-dv, 0), n), X.ts_sum(F.abs(dv), n)
+        out[f"_mean{n}"], out[f"_std{n}"] = X.ts_mean(V, n), X.ts_std(V, n)
+        out[f"_weighted_mean{n}"], out[f"_weighted_std{n}"] = X.ts_mean(weighted, n), X.ts_std(weighted, n)
+        out[f"_up{n}"], out[f"_down{n}"] = X.ts_sum(X.op_greater(dv, 0), n), X.ts_sum(X.op_greater(-dv, 0), n)
+        out[f"_total{n}"] = X.ts_sum(F.abs(dv), n)
+    return out
+
+
+def volume_columns(windows=WINDOWS, staged: bool = False) -> dict[str, Column]:
+    """Volume level and dispersion, return-weighted volume dispersion, and shares of rising and falling volume.
+
+    ``staged`` formulas take ``volume_values`` from columns.
+    """
+    out = {}
+    over = {k: F.col(k) if staged else v for k, v in volume_values(windows).items()}
+    for n in windows:
+        up, down, total = over[f"_up{n}"], over[f"_down{n}"], over[f"_total{n}"]
+        out[f"vma{n}"] = div(over[f"_mean{n}"], F.col(V) + EPS)
+        out[f"vstd{n}"] = div(over[f"_std{n}"], F.col(V) + EPS)
+        out[f"wvma{n}"] = div(over[f"_weighted_std{n}"], over[f"_weighted_mean{n}"] + EPS)
         out[f"vsump{n}"] = div(up, total + EPS)
         out[f"vsumn{n}"] = div(down, total + EPS)
         out[f"vsumd{n}"] = div(up - down, total + EPS)

@@ -18,7 +18,7 @@ def factor_extreme_age(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def factor_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    return families.evaluate(panel(spark, data_dir), families.volume_columns())
+    return families.evaluate(panel(spark, data_dir), families.volume_columns(staged=True), families.volume_values())
 
 
 def factors_360(spark: SparkSession, data_dir: str) -> DataFrame:

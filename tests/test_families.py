@@ -6,6 +6,7 @@ import datetime
 
 import numpy as np
 import pandas as pd
+import pytest
 
 from panelforge.operators import families
 
@@ -52,3 +53,13 @@ def test_roi_compounds_returns(spark):
     want = np.exp(np.log1p(r).rolling(5, min_periods=1).sum()) - 1
     np.testing.assert_allclose(got["roi5"], want, equal_nan=True, rtol=1e-10)
     np.testing.assert_allclose(got["fwd1"], close.shift(-1) / close - 1, equal_nan=True)
+
+
+@pytest.mark.parametrize("formulas, values", [(families.volume_columns, families.volume_values)])
+def test_staged_formulas_compute_each_window_once(spark, formulas, values):
+    df, _, _ = _panel(spark)
+    size = (5,) if formulas is families.volume_columns else 5
+    plain, staged = families.evaluate(df, formulas(size)), families.evaluate(df, formulas(size, staged=True), values(size))
+    windows = lambda found: found._jdf.queryExecution().optimizedPlan().toString().count("windowspecdefinition(")
+    assert windows(staged) < windows(plain)
+    assert staged.orderBy("trade_date").collect() == plain.orderBy("trade_date").collect()
