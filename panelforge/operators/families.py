@@ -88,15 +88,18 @@ def volume_columns(windows=WINDOWS, staged: bool = False) -> dict[str, Column]:
     return out
 
 
-def lags_360(depth: int = 60) -> dict[str, Column]:
-    """Lags ``depth - 1 .. 0`` of close, open, high, low and VWAP over today's close, and of volume over today's volume."""
-    out = {}
-    for name, col in (("close", C), ("open", O), ("high", H), ("low", L), ("vwap", VW)):
-        for k in range(depth - 1, -1, -1):
-            out[f"{name}{k}"] = div(X.ts_ref(col, k) if k else F.col(col), F.col(C))
-    for k in range(depth - 1, -1, -1):
-        out[f"volume{k}"] = div(X.ts_ref(V, k) if k else F.col(V), F.col(V) + EPS)
-    return out
+def values_360(depth: int = 60) -> dict[str, Column]:
+    """The earlier values that ``lags_360`` divides."""
+    fields = {"close": C, "open": O, "high": H, "low": L, "vwap": VW, "volume": V}
+    return {f"_{name}{k}": X.ts_ref(col, k) if k else F.col(col) for name, col in fields.items() for k in range(depth - 1, -1, -1)}
+
+
+def lags_360(depth: int = 60, staged: bool = False) -> dict[str, Column]:
+    """Lags ``depth - 1 .. 0`` of close, open, high, low and VWAP over today's close, and of volume over today's volume.
+
+    ``staged`` formulas take ``values_360`` from columns.
+    """
+    return {k[1:]: div(F.col(k) if staged else v, F.col(V) + EPS if k.startswith("_volume") else F.col(C)) for k, v in values_360(depth).items()}
 
 
 def roi_band_columns(windows=(5, 10, 20)) -> dict[str, Column]:

@@ -22,7 +22,7 @@ def factor_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def factors_360(spark: SparkSession, data_dir: str) -> DataFrame:
-    return families.evaluate(panel(spark, data_dir), families.lags_360())
+    return families.evaluate(panel(spark, data_dir), families.lags_360(staged=True), families.values_360())
 
 
 def factors_roi_bands(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,7 +55,7 @@ def test_roi_compounds_returns(spark):
     np.testing.assert_allclose(got["fwd1"], close.shift(-1) / close - 1, equal_nan=True)
 
 
-@pytest.mark.parametrize("formulas, values", [(families.volume_columns, families.volume_values)])
+@pytest.mark.parametrize("formulas, values", [(families.volume_columns, families.volume_values), (families.lags_360, families.values_360)])
 def test_staged_formulas_compute_each_window_once(spark, formulas, values):
     df, _, _ = _panel(spark)
     size = (5,) if formulas is families.volume_columns else 5
