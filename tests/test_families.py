@@ -63,3 +63,12 @@ def test_staged_formulas_compute_each_window_once(spark, formulas, values):
     windows = lambda found: found._jdf.queryExecution().optimizedPlan().toString().count("windowspecdefinition(")
     assert windows(staged) < windows(plain)
     assert staged.orderBy("trade_date").collect() == plain.orderBy("trade_date").collect()
+
+
+def test_exponential_averages_do_not_gather_earlier_rows(spark):
+    df, close, _ = _panel(spark)
+    found = families.evaluate(df, families.average_columns())
+    assert "collect_list" not in found._jdf.queryExecution().analyzed().toString()
+    expected = close.ewm(span=20, min_periods=1).mean()
+    got = [r["ema20"] for r in found.orderBy("trade_date").collect()]
+    assert all((g is None and np.isnan(c)) or abs(g - e) < 1e-9 for g, e, c in zip(got, expected, close))
