@@ -230,3 +230,13 @@ def test_scan_bar_files_symbol_from_file_name(spark, tmp_path):
     assert got == [("000001", D(2024, 1, 2), 5.0, 0), ("000001", D(2024, 1, 3), None, 10), ("600017", D(2024, 1, 2), 1.0, 100)]
     assert "amount" not in df.columns
     assert scans.scan_bar_files(spark, str(tmp_path), include=["close"]).columns == ["symbol", "close"]
+
+
+def test_trend_signal_follows_the_means_of_a_long_series(spark):
+    x = [10 + np.sin(t / 40) for t in range(600)]
+    df = spark.createDataFrame([("A", D(2020, 1, 1) + dt.timedelta(t), t, float(v)) for t, v in enumerate(x)], "instrument string, trade_date date, t int, adj_close double")
+    found = reshape.trend_signal(df)
+    assert "collect_list" not in found._jdf.queryExecution().analyzed().toString()
+    mean = lambda n: pd.Series(x).ewm(span=n).mean()
+    expected = np.sign(mean(10) - mean(20)).tolist()
+    assert [r["signal"] for r in found.orderBy("trade_date").collect()][2:] == expected[1:-1]
