@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
@@ -10,6 +12,7 @@ from panelforge.operators import signals, ticks
 from panelforge.plans import signals as signal_jobs
 from panelforge.plans import ticks as tick_jobs
 from panelforge.sources.tables import read_table
+from panelforge.streaming import ticks as tick_stream
 
 
 def _pairs(spark):
@@ -87,6 +90,18 @@ def test_stream_intensity_equals_batch(spark, sf0001):
     assert stream.exceptAll(batch).count() == 0 and batch.exceptAll(stream).count() == 0
 
 
+def test_stream_intensity_keeps_each_event_in_one_count(spark, tmp_path):
+    # Made-up events for the test, the first one sent twice.
+    at = [datetime.datetime(2024, 3, 1, 10, 0, s) for s in (1, 1, 4, 27)]
+    rows = [(i, "A", t, t, kind) for i, t, kind in zip((1, 1, 2, 3), at, "TTOC")]
+    spark.createDataFrame(rows, "tick_id long, instrument string, ts timestamp_ntz, recv_ts timestamp_ntz, kind string").write.parquet(str(tmp_path / "ticks"))
+    got = tick_stream.stream_intensity(spark, str(tmp_path / "ticks"), root=str(tmp_path / "run")).collect()
+    assert spark.read.parquet(str(tmp_path / "run" / "intensity")).count() == 2
+    start = datetime.datetime(2024, 3, 1, 9, 59, 10)
+    want = {start + datetime.timedelta(seconds=10 * k): (int(k < 6), int(k < 6), int(k > 1)) for k in range(8)}
+    assert {r.window_start: (r.n_trade, r.n_order, r.n_cancel) for r in got} == want
+
+
 def _dense_forward_return(events, horizon_s=60):
     """Brute force: materialise every grid second, carry the mid forward, shift by the horizon."""
     from pyspark.sql import Window
