@@ -135,3 +135,10 @@ def test_rsi_needs_a_full_window(spark):
     out = indicators.ta_rsi(df, 14).where(F.col("instrument") == "X1").orderBy("trade_date").toPandas()
     assert out.rsi.iloc[:14].isna().all()
     assert out.rsi.dropna().between(0, 100).all()
+
+
+def test_each_window_value_is_computed_once(spark):
+    df, _ = _panel(spark)
+    for family in (factors.factor_trend, factors.factor_range, factors.factor_price_volume, factors.factor_up_down, factors.compute_features):
+        plan = family(df)._jdf.queryExecution().optimizedPlan().toString()
+        assert 0 < plan.count("windowspecdefinition(") <= 8, family.__name__
