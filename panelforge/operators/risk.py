@@ -129,20 +129,24 @@ def _gram(series: DataFrame, window: int, block_size: int) -> DataFrame:
     return series.groupBy("asof", block).applyInPandas(multiply, "asof date, s int, t int, g double").groupBy("asof", "s", "t").agg(F.sum("g").alias("g"))
 
 
-def ledoit_wolf(pairs: DataFrame, centred: DataFrame, window: int = DEFAULT_WINDOW) -> DataFrame:
-    """Shrink the sample covariance toward ``mu * I`` with the Ledoit-Wolf intensity (clipped to [0, 1]).
-
-    The covariances' trace and sum of squares are those of the T x T products
-    between days, so the intensity needs no pass over the pairs.
-    """
-    series = _series(centred)
+def _traces(series: DataFrame, window: int) -> DataFrame:
+    """``(asof, n, trace, frob, beta_raw)``: the covariances' trace and sum of squares, and the sum of squares of each day's own product."""
     own_day = F.col("s") == F.col("t")
     sums = _gram(series, window, BLOCK_SIZE).groupBy("asof").agg(
         (F.sum(F.when(own_day, F.col("g"))) / window).alias("trace"),
         (F.sum(F.col("g") ** 2) / window**2).alias("frob"),
         F.sum(F.when(own_day, F.col("g") ** 2)).alias("beta_raw"),
     )
-    st = materialize(series.groupBy("asof").agg(F.count(F.lit(1)).alias("n")).join(sums, "asof"))
+    return series.groupBy("asof").agg(F.count(F.lit(1)).alias("n")).join(sums, "asof")
+
+
+def ledoit_wolf(pairs: DataFrame, centred: DataFrame, window: int = DEFAULT_WINDOW) -> DataFrame:
+    """Shrink the sample covariance toward ``mu * I`` with the Ledoit-Wolf intensity (clipped to [0, 1]).
+
+    The covariances' trace and sum of squares are those of the T x T products
+    between days, so the intensity needs no pass over the pairs.
+    """
+    st = materialize(_traces(_series(centred), window))
     n, tr, fro, braw = F.col("n"), F.col("trace"), F.col("frob"), F.col("beta_raw")
     mu = tr / n
     beta = (braw / window - fro) / (n * window)
@@ -525,23 +529,29 @@ def rolling_factor_risk(
     )
 
 
-def oas(pairs: DataFrame, window: int = DEFAULT_WINDOW, published: bool = False) -> DataFrame:
+def oas(pairs: DataFrame, window: int = DEFAULT_WINDOW, published: bool = False, centred: DataFrame | None = None) -> DataFrame:
     """Oracle-approximating shrinkage of the sample covariance toward ``mu * I``.
 
     With ``p`` instruments, ``n = window`` observations, ``tr(S)^2`` and
-    ``tr(S^2)`` (both sums over the pair table), the default intensity is
+    ``tr(S^2)``, the default intensity is
     ``(1 - 2/p)(tr(S^2) + tr(S)^2) / ((n + 1 - 2/p)(tr(S^2) + tr(S)^2 / p))``,
     not clipped.  ``published=True`` uses
     the form of Chen et al. (2010): ``((1 - 2/p) tr(S^2) + tr(S)^2) /
     ((n + 1 - 2/p)(tr(S^2) - tr(S)^2 / p))``, clipped to at most 1.
+
+    Both traces come from the ``centred`` returns of the pairs, whose products
+    between days need no pass over the pairs; without them, from the pairs.
     """
     diag = F.col("i") == F.col("j")
-    # A row per date; the pairs are made again for the result, as they take far more room than time.
-    stats = pairs.groupBy("asof").agg(
-        F.count_if(diag).alias("p"),
-        F.sum(F.when(diag, F.col("cov"))).alias("trace"),
-        F.sum(F.when(diag, F.col("cov") ** 2).otherwise(2 * F.col("cov") ** 2)).alias("tr_s2"),
-    )
+    if centred is not None:
+        stats = _traces(_series(centred), window).select("asof", F.col("n").alias("p"), "trace", F.col("frob").alias("tr_s2"))
+    else:
+        # A row per date; the pairs are made again for the result, as they take far more room than time.
+        stats = pairs.groupBy("asof").agg(
+            F.count_if(diag).alias("p"),
+            F.sum(F.when(diag, F.col("cov"))).alias("trace"),
+            F.sum(F.when(diag, F.col("cov") ** 2).otherwise(2 * F.col("cov") ** 2)).alias("tr_s2"),
+        )
     p, tr, tr_s2 = F.col("p").cast("double"), F.col("trace"), F.col("tr_s2")
     tr2 = tr * tr
     if published:

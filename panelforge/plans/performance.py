@@ -105,7 +105,7 @@ def benchmark_bins(spark: SparkSession, data_dir: str, index: str = "IDX300") ->
 def cov_oas(spark: SparkSession, data_dir: str, year: int = 2024, window: int = risk.DEFAULT_WINDOW) -> DataFrame:
     """Oracle-approximating shrinkage of the month-end sample covariance."""
     centred = model_jobs.centred_returns(spark, data_dir, year, window)
-    return risk.oas(risk.pair_covariance(centred, window), window)
+    return risk.oas(risk.pair_covariance(centred, window), window, centred=centred)
 
 
 def active_risk(spark: SparkSession, data_dir: str, index: str = "IDX300", k: int = 10) -> DataFrame:

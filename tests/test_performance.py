@@ -138,6 +138,17 @@ def test_oas_intensity_matches_numpy(spark):
     assert abs(pub - min(((1 - 2 / p) * tr_s2 + tr2) / ((n + 1 - 2 / p) * (tr_s2 - tr2 / p)), 1.0)) < 1e-12
 
 
+def test_oas_intensity_needs_no_pass_over_the_pairs(spark):
+    days, rng = 12, np.random.default_rng(6)
+    x = rng.normal(size=(5, days))
+    x = x - x.mean(axis=1, keepdims=True)
+    centred = spark.createDataFrame([(_day(0), f"I{i}", v.tolist()) for i, v in enumerate(x)], "asof date, instrument string, x array<double>")
+    pairs = risk.pair_covariance(centred, days)
+    want = risk.oas(pairs, days).first().alpha
+    one = risk.oas(pairs.where("i = 'I1' and j = 'I3'"), days, centred=centred).collect()
+    assert len(one) == 1 and abs(one[0].alpha - want) < 1e-12
+
+
 def test_portfolio_returns_add_fees_back(spark):
     value = spark.createDataFrame(
         [("P", _day(0), 100.0), ("P", _day(1), 103.0), ("P", _day(2), 101.0)], "portfolio string, trade_date date, total double"
