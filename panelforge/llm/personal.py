@@ -18,6 +18,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelforge.llm.common import saved
+
 KINDS = ("email", "ip", "card", "phone")
 # The well-formed patterns. Possessive repeats and the look-behinds change no match; they keep long runs of characters linear.
 RULES = {
@@ -75,7 +77,8 @@ def spans(text: Column, pattern: str) -> Column:
         span = F.struct(start.alias("start"), stop.alias("stop"), x["match"].alias("match"), F.right(x["gap"], F.lit(CONTEXT)).alias("before"))
         return F.struct(stop.alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
 
-    return F.aggregate(pairs, F.struct(F.lit(0).alias("at"), none.alias("spans")), step, lambda done: done["spans"])
+    # Most texts have no match, and are then read once only.
+    return F.when(F.size(found) == 0, none).otherwise(F.aggregate(pairs, F.struct(F.lit(0).alias("at"), none.alias("spans")), step, lambda done: done["spans"]))
 
 
 def passes_luhn(digits: Column) -> Column:
@@ -125,13 +128,16 @@ def training_spans(docs: DataFrame) -> DataFrame:
     rewritten span are left out, as they may well be personal, unless they are of
     another kind or a card's number with a wrong check digit.
     """
-    parts = []
     text = F.col("text")
+    # Patterns cost far more than what they find, so every text is read once for all kinds.
+    by_rule, proposed = {k: f"{k}_rules" for k in KINDS}, {k: f"{k}_proposed" for k in PROPOSALS}
+    read = saved(docs.select("doc_id", *(rule_spans(text, k).alias(c) for k, c in by_rule.items()), *(spans(text, PROPOSALS[k]).alias(c) for k, c in proposed.items())))
+    parts = []
     for kind, pattern in PROPOSALS.items():
-        rewritten = F.transform(rule_spans(text, kind), lambda x: F.transform(F.array(*(make(x["match"]) for make in MISSED[kind])), lambda s: F.struct(s.alias("match"), x["before"].alias("before"))))
-        personal = docs.select("doc_id", F.explode(F.flatten(rewritten)).alias("x")).where(F.col("x.match").rlike(f"^(?:{pattern})$") & ~F.col("x.match").startswith("+"))
-        others = F.concat(*(rule_spans(text, k) for k in KINDS if k != kind))
-        found = docs.select("doc_id", rule_spans(text, kind).alias("rules"), others.alias("others"), F.explode(spans(text, pattern)).alias("x")).where(~_meets(F.col("x"), F.col("rules")))
+        rewritten = F.transform(by_rule[kind], lambda x: F.transform(F.array(*(make(x["match"]) for make in MISSED[kind])), lambda s: F.struct(s.alias("match"), x["before"].alias("before"))))
+        personal = read.select("doc_id", F.explode(F.flatten(rewritten)).alias("x")).where(F.col("x.match").rlike(f"^(?:{pattern})$") & ~F.col("x.match").startswith("+"))
+        others = F.concat(*(c for k, c in by_rule.items() if k != kind))
+        found = read.select("doc_id", F.col(by_rule[kind]).alias("rules"), others.alias("others"), F.explode(proposed[kind]).alias("x")).where(~_meets(F.col("x"), F.col("rules")))
         unsure = ~_meets(F.col("x"), F.col("others")) & (valid("card", F.col("x.match")) if kind == "card" else F.lit(True))
         found = found.withColumn("form", F.when(unsure, _form(kind, F.col("x.match"))))
         rest = found.join(personal.select(_form(kind, F.col("x.match")).alias("form")).distinct(), "form", "left_anti")
@@ -152,31 +158,30 @@ def tree_score(model: GBTClassificationModel, values: dict[str, Column]) -> Colu
     return reduce(lambda a, b: a + b, (walk(tree._call_java("rootNode")) * weight for tree, weight in zip(model.trees, model.treeWeights)))
 
 
-def fit(docs: DataFrame, sample: int = 4_000, precision: float = 0.95, trees: int = 10, seed: int = 5) -> tuple[GBTClassificationModel, float] | None:
-    """Fit the classifier on about ``sample`` documents and calibrate its threshold.
+def fit(docs: DataFrame, precision: float = 0.95, trees: int = 10, seed: int = 5) -> tuple[GBTClassificationModel, float] | None:
+    """Fit the classifier on the proposed spans of all documents and calibrate its threshold on them.
 
-    The proposed spans of a fifth of these documents are held out.  The threshold is the lowest
-    margin from which on they reach ``precision``.  None if the sample holds no spans of
-    either label.
+    For the threshold, each half of the documents is judged by trees fitted on the
+    other half.  It is the lowest margin from which on the spans reach ``precision``.
+    None if the documents hold no spans of either label.
     """
-    total = docs.count()
-    share = min(1.0, sample / max(total, 1))
-    chosen = docs.where(F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 20)) < int(share * (1 << 20))).select("doc_id", "text")
-    rows = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(training_spans(chosen.where("text is not null").repartition(8))).select("label", "features", "doc_id")
-    rows = rows.withColumn("held_out", F.pmod(F.xxhash64(F.lit(seed + 1), "doc_id"), F.lit(5)) == 0).cache()
-    labels = {(r["label"], r["held_out"]) for r in rows.select("label", "held_out").distinct().collect()}
-    if {(0.0, False), (1.0, False)} - labels:
+    rows = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(training_spans(docs.where("text is not null").select("doc_id", "text"))).select("label", "features", "doc_id")
+    rows = saved(rows.select("label", "features", (F.pmod(F.xxhash64(F.lit(seed + 1), "doc_id"), F.lit(2)) == 0).alias("half")))
+    labels = {(r["label"], r["half"]): r["count"] for r in rows.groupBy("label", "half").count().collect()}
+    if {label for label, _ in labels} != {0.0, 1.0}:
         return None
-    model = GBTClassifier(maxIter=trees, maxDepth=3, seed=seed).fit(rows.where(~F.col("held_out")))
-    scored = model.transform(rows.where("held_out")).select("label", (F.floor(vector_to_array("rawPrediction")[1] * 1000) / 1000).alias("margin"))
-    counts = scored.groupBy("margin").agg(F.sum("label").alias("right"), F.count("*").alias("n")).orderBy(F.desc("margin")).collect()
-    rows.unpersist()
+    # Spans are few and small. Trees exchange sums between all partitions at every level, so nearly empty ones would only cost files.
+    rows = rows.coalesce(max(docs.sparkSession.sparkContext.defaultParallelism, sum(labels.values()) // 100_000))
+    trained = lambda some: GBTClassifier(maxIter=trees, maxDepth=3, seed=seed).fit(some)
+    judged = [trained(rows.where(F.col("half") != half)).transform(rows.where(F.col("half") == half)) for half in (False, True) if {(0.0, not half), (1.0, not half)} <= set(labels)]
     threshold, right, n = float("inf"), 0.0, 0
-    for row in counts:
-        right, n = right + row["right"], n + row["n"]
-        if right >= precision * n:
-            threshold = row["margin"]
-    return model, threshold
+    if judged:
+        scored = reduce(DataFrame.union, judged).select("label", (F.floor(vector_to_array("rawPrediction")[1] * 1000) / 1000).alias("margin"))
+        for row in scored.groupBy("margin").agg(F.sum("label").alias("right"), F.count("*").alias("n")).orderBy(F.desc("margin")).collect():
+            right, n = right + row["right"], n + row["n"]
+            if right >= precision * n:
+                threshold = row["margin"]
+    return trained(rows), threshold
 
 
 def find_personal_data(docs: DataFrame, fitted: tuple[GBTClassificationModel, float] | None) -> DataFrame:

@@ -211,6 +211,17 @@ def test_personal_data_classifier(spark):
     assert {k: len(v[0]) for k, v in by_id(personal.find_personal_data(asked, fitted), "spans").items()} == {1: 1, 2: 0}
 
 
+def test_personal_data_learns_from_every_text(spark):
+    """A few numbers among many texts are enough to learn from, wherever they are."""
+    # All numbers are made up for the test.
+    r = random.Random(8)
+    number = lambda: f"({r.randint(100, 999)}) 555-{r.randint(1000, 9999)}"
+    rows = [(i, f"please call +1 {number()} today" if i % 2_000 == 7 else f"order no {r.randint(10**8, 10**9)} was sent") for i in range(40_000)]
+    fitted = personal.fit(spark.createDataFrame(rows, "doc_id long, text string"))
+    asked = spark.createDataFrame([(1, "please call 1 (222) 555-1234 today"), (2, "order no 123456789 was sent")], "doc_id long, text string")
+    assert {k: len(v[0]) for k, v in by_id(personal.find_personal_data(asked, fitted), "spans").items()} == {1: 1, 2: 0}
+
+
 def test_personal_data_in_missed_forms(spark):
     """Forms that the rules miss are found, also where most numbers and addresses have them."""
     # All numbers and addresses are made up for the test.
